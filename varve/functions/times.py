@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def calendar_day(day: dt.date) -> Column:
+def calendar_day(day: dt.date | None) -> Column:
     """A date literal. Unlike ``lit``, it does not pass through Java's hybrid calendar, which lacks some days."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.lit(day and day.isoformat()).cast("date")
 
 
 def wall_clock(moment: dt.date | dt.datetime) -> Column:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.ingest.runlog import ATTEMPT_ORDER
 from varve.lake.keyed import KeyedTable, by_month
+from varve.lake.paths import SNAPSHOT
 from varve.operators.latest import latest_rows
 
-_SNAPSHOT = ["database_name", "table_name", "snapshot_date"]
 _OUTCOME = ["attempt_id", "run_id", "started_at", "status", "row_count"]
 
 
@@ -20,8 +21,8 @@ class Manifest:
     def upsert(self, attempts: DataFrame) -> None:
         """A record replaces the stored one, whole, only if its attempt is later."""
         self._table.upsert(
-            attempts.select(*_SNAPSHOT, *_OUTCOME),
-            lambda stored, new: latest_rows(stored.unionByName(new), _SNAPSHOT, ["started_at", "attempt_id"]),
+            attempts.select(*SNAPSHOT, *_OUTCOME),
+            lambda stored, new: latest_rows(stored.unionByName(new), SNAPSHOT, ATTEMPT_ORDER),
         )
 
     def read(self) -> DataFrame:

@@ -20,6 +20,9 @@ from varve.runtime.storage import as_literal_glob
 
 WRITTEN, SKIPPED_EMPTY, FAILED = "written", "skipped_empty", "failed"
 
+# The columns by which one attempt is later than another.
+ATTEMPT_ORDER = ["started_at", "attempt_id"]
+
 LOG_SCHEMA = (
     "attempt_id bigint, run_id bigint, database_name string, table_name string, snapshot_date date, "
     "started_at timestamp_ntz, status string, duration_ms bigint, row_count bigint, error_message string, "

@@ -10,8 +10,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from varve.runtime.storage import Footer, Storage, as_literal_glob
@@ -25,7 +24,7 @@ MARKER = "_SUCCESS"
 CLASH_PREFIX = "snapshot_"
 
 # Footer properties in which Spark records a file's schema and its use of the hybrid calendar.
-_SCHEMA_PROPERTY = "org.apache.spark.sql.parquet.row.metadata"
+SCHEMA_PROPERTY = "org.apache.spark.sql.parquet.row.metadata"
 _LEGACY_PROPERTY = "org.apache.spark.legacyDateTime"
 
 
@@ -40,26 +39,6 @@ def date_part_names(prefix: str = "") -> list[str]:
     return [prefix + part for part in DATE_PARTS]
 
 
-def date_parts(day: Column, prefix: str = "") -> dict[str, Column]:
-    """The zero-padded folder values of a date, by partition column."""
-    text = day.cast("string")
-    values = F.substring(text, 1, 4), F.substring(text, 6, 2), F.substring(text, 9, 2)
-    return dict(zip(date_part_names(prefix), values))
-
-
-def snapshot_folder(database: Column, table: Column, day: Column, layer: str = RAW_LAYER) -> Column:
-    """A snapshot's folder from the lake root, with a trailing slash."""
-    parts = [F.concat(F.lit(f"{name}="), value) for name, value in date_parts(day).items()]
-    return F.concat_ws("/", F.lit(layer), database, table, *parts, F.lit(""))
-
-
-def folder_of_file(uri: Column) -> Column:
-    """The folder, from the lake root, of the data file whose URI a scan reports."""
-    folder = F.substring_index(F.substring_index(uri, "/", -7), "/", 6)
-    decoded = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    return F.concat(F.when(uri.contains("%"), decoded).otherwise(folder), F.lit("/"))
-
-
 class Lake:
     """One layer of a lake under ``root``, which may be any URI that Hadoop understands."""
 
@@ -171,7 +150,7 @@ class Snapshot:
     @cached_property
     def schema(self) -> StructType:
         """The columns in the files; the date stands only in the folder names."""
-        if recorded := self._footer.properties.get(_SCHEMA_PROPERTY):
+        if recorded := self._footer.properties.get(SCHEMA_PROPERTY):
             stored = StructType.fromJson(json.loads(recorded))
         else:
             stored = self.table.lake.spark.read.parquet(as_literal_glob(self.sample_file)).schema

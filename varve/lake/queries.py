@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve import erp
-from varve.functions.times import utc_text
+from varve.functions.times import calendar_day, utc_text
 from varve.functions.totals import exact_sum
 from varve.functions.variants import with_variants_as_text
 from varve.lake.catalog import register_history
-from varve.lake.layout import DATE_PARTS, Lake, date_parts, folder_of_file, snapshot_folder
+from varve.lake.inventory import list_files, stored_schemas
+from varve.lake.layout import DATE_PARTS, Lake
+from varve.lake.paths import SNAPSHOT, date_parts, folder_of_file, snapshot_folder
 from varve.lake.reader import read_as_of, read_history, stored_day_numbers
 from varve.lake.upkeep import apply_retention
 from varve.lake.writer import FileFormat, write_history, write_snapshot
@@ -144,12 +146,19 @@ def history_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*history.columns, "row_guid", "discount_rate", "notes")
 
 
+def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of every snapshot of the partners, found by listing the lake and reading its footers."""
+    table = erp.laid_out(exported_table(spark, data_dir, "partner_history"), "partners")
+    write_snapshot(exported_table(spark, data_dir, "partners"), table, erp.RUN_DATE)
+    return stored_schemas(table.lake, list_files(table.lake)).select(*SNAPSHOT, F.inline("stored_columns"))
+
+
 def catalog_register(spark: SparkSession, data_dir: str, catalog_database: str | None = None) -> DataFrame:
     """What the receivables show by name in the catalog, before and after their newest snapshot arrives."""
     workspace = Workspace(spark)
     history = exported_table(spark, data_dir, "receivable_history")
     table = erp.table_for(history, "receivables", Lake(spark, workspace.path("lake")))
-    is_newest = F.col("snapshot_date") == F.lit(Timeline.of(history).as_of())
+    is_newest = F.col("snapshot_date") == calendar_day(Timeline.of(history).as_of())
 
     def after_adding(snapshots: DataFrame, stage: str) -> DataFrame:
         write_history(snapshots, table)

@@ -139,7 +139,7 @@ def _scan(alike: list[Snapshot], schema: StructType, date_column: str, file_colu
     reader = table.lake.spark.read.schema(stored)
     if table.is_streamed:
         # Only a read from the root consults the sink's log of committed files.
-        rows = reader.parquet(table.root).where(day.isin([snapshot.date for snapshot in alike]))
+        rows = reader.parquet(table.root).where(day.cast("string").isin([str(one.date) for one in alike]))
     else:
         folders = [as_literal_glob(snapshot.path) for snapshot in alike]
         rows = reader.options(basePath=table.root, pathGlobFilter=DATA_FILES).parquet(*folders)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from varve.functions.names import column
-from varve.functions.times import as_utc_instant
+from varve.functions.times import as_utc_instant, calendar_day
 from varve.functions.types import SchemaConflict
-from varve.lake.layout import MARKER, LakeTable, Snapshot, date_parts
+from varve.lake.layout import MARKER, LakeTable, Snapshot
+from varve.lake.paths import date_parts
 from varve.runtime.sessions import concurrently, in_session, with_settings
 
 # The session settings behind each calendar. Spark has no per-write options for them.
@@ -104,7 +105,7 @@ def write_snapshot(
         if mode == "append":
             _require_same_columns(present, rows)
 
-    seen = _save(rows, table, F.lit(day), rows.columns, prefix, file_format, mode, F.count(F.lit(1)))
+    seen = _save(rows, table, calendar_day(day), rows.columns, prefix, file_format, mode, F.count(F.lit(1)))
     if not seen:
         return None
     path = table.path(day, prefix)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.names import column
+from varve.functions.times import calendar_day
 from varve.operators.latest import Record
 from varve.operators.skew import lookup
 from varve.operators.timeline import Timeline
@@ -54,7 +55,8 @@ def totals_as_of(
     requests = literal_table(facts.sparkSession, chosen, "as_of date, facts_date date, dimensions_date date")
 
     def snapshots(history: DataFrame, record: Record, timeline: Timeline, name: str) -> DataFrame:
-        wanted = history.where(F.col("snapshot_date").isin(sorted({*map(timeline.as_of, days)} - {None})))
+        dates = [calendar_day(date) for date in sorted({*map(timeline.as_of, days)} - {None})]
+        wanted = history.where(F.col("snapshot_date").isin(dates))
         return record.once_per_snapshot(wanted).withColumnRenamed("snapshot_date", name)
 
     summands = {"record_count": F.lit(1), **measures}

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.times import calendar_day
 from varve.operators.latest import Record
 from varve.operators.timeline import Timeline
 
@@ -35,7 +36,7 @@ def diff(before: DataFrame, after: DataFrame, record: Record) -> DataFrame:
 
 def diff_since_last_snapshot(history: DataFrame, current: DataFrame, record: Record) -> DataFrame:
     """The ``diff`` from the newest snapshot, which alone is read, to the source's ``current`` rows."""
-    newest = history.where(F.col("snapshot_date") == F.lit(Timeline.of(history).as_of()))
+    newest = history.where(F.col("snapshot_date") == calendar_day(Timeline.of(history).as_of()))
     return diff(record.once_per_snapshot(newest), current, record)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.names import column
+from varve.functions.times import calendar_day
 from varve.lake.keyed import KeyedTable, by_hash
 from varve.operators.latest import Record, latest_rows
 
@@ -57,8 +58,8 @@ class CurrentState:
         merged = self.read().join(incoming, list(record.keys), "full").select(
             *record.key_columns,
             *(F.when(is_present, new[name]).otherwise(column(name)).alias(name) for name in record.attributes),
-            F.coalesce("first_seen", F.lit(day)).alias("first_seen"),
-            F.when(is_present, F.lit(day)).otherwise(F.col("last_seen")).alias("last_seen"),
+            F.coalesce("first_seen", calendar_day(day)).alias("first_seen"),
+            F.when(is_present, calendar_day(day)).otherwise(F.col("last_seen")).alias("last_seen"),
             (~is_present).alias("is_deleted"),
         )
         self._table.commit(merged)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from varve.functions.times import wall_clock
 from varve.ingest.runlog import FAILED, WRITTEN
+from varve.lake.paths import TABLE
 from varve.operators.skew import with_key_aggregates
-from varve.reports.attempts import TABLE, distinct_attempts, has_status, row_count_series
+from varve.reports.attempts import distinct_attempts, has_status, row_count_series
 from varve.runtime.workspace import Workspace
 from varve.sources.catalog import in_schema
 from varve.sources.dialects import SQL_SERVER

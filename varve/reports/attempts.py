@@ -9,13 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.ingest.runlog import WRITTEN
+from varve.ingest.runlog import ATTEMPT_ORDER, WRITTEN
+from varve.lake.paths import SNAPSHOT
 from varve.operators.latest import latest_rows
 
-TABLE = ["database_name", "table_name"]
-SNAPSHOT = [*TABLE, "snapshot_date"]
-ATTEMPT_ORDER = ["started_at", "attempt_id"]
-
 
 def has_status(status: str) -> Column:
     return F.col("status") == status

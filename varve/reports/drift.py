@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.names import ascii_lower
 from varve.functions.types import widest_type_name
-from varve.reports.attempts import SNAPSHOT, TABLE
+from varve.lake.paths import SNAPSHOT, TABLE
 
 
 def drift_events(schemas: DataFrame) -> DataFrame:
@@ -30,15 +30,9 @@ def drift_events(schemas: DataFrame) -> DataFrame:
             F.col("stored_columns").alias("after"),
         )
         .where(F.col("before") != F.col("after"))
-        .withColumns({side: _complete_entries(F.col(side)) for side in ("before", "after")})
     )
-    old, new = F.col("old_type"), F.col("new_type")
-    change_type = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("retyped")
-    return (
-        changed.withColumn("column_name", F.explode(F.array_union("before.name", "after.name")))
-        .withColumns({"old_type": _type_of_column("before"), "new_type": _type_of_column("after")})
-        .where(~old.eqNullSafe(new))
-        .select(*SNAPSHOT, "column_name", "previous_date", change_type.alias("change_type"), old, new)
+    return _column_changes(changed).select(
+        *SNAPSHOT, "column_name", "previous_date", "change_type", "old_type", "new_type"
     )
 
 
@@ -72,6 +66,34 @@ def merged_schemas(schemas: DataFrame) -> DataFrame:
     )
 
 
+def pending_changes(source_columns: DataFrame, schemas: DataFrame) -> DataFrame:
+    """The columns that the next run will add, drop or retype, so that readers can be warned beforehand.
+
+    ``source_columns``, with each column's ``lake_type``, is held against each table's newest readable snapshot,
+    dated ``last_snapshot``. Tables that either side lacks are left out. A type that Spark cannot map, and that
+    will therefore fail the copy, shows as ``unmapped``.
+    """
+    entry = F.struct("ordinal", "column_name", F.coalesce("lake_type", F.lit("unmapped")).alias("stored_type"))
+    coming = source_columns.groupBy(*TABLE).agg(F.sort_array(F.collect_list(entry)).alias("after"))
+    stored = _readable(schemas).groupBy(*TABLE).agg(
+        F.max("snapshot_date").alias("last_snapshot"), F.max_by("stored_columns", "snapshot_date").alias("before")
+    )
+    return _column_changes(stored.join(coming, TABLE))
+
+
+def _column_changes(pairs: DataFrame) -> DataFrame:
+    """Replace the lists ``before`` and ``after`` by one row for each column that differs between them."""
+    old, new = F.col("old_type"), F.col("new_type")
+    change_type = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("retyped")
+    return (
+        pairs.withColumns({side: _complete_entries(F.col(side)) for side in ("before", "after")})
+        .withColumn("column_name", F.explode(F.array_union("before.name", "after.name")))
+        .withColumns({"old_type": _type_of_column("before"), "new_type": _type_of_column("after")})
+        .where(~old.eqNullSafe(new))
+        .select(*pairs.drop("before", "after").columns, "column_name", change_type.alias("change_type"), old, new)
+    )
+
+
 def _readable(schemas: DataFrame) -> DataFrame:
     return schemas.where(F.col("stored_columns").isNotNull())
 

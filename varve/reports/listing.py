@@ -1,8 +1,4 @@
-"""What a listing of the lake shows.
-
-A listing has one row per file: ``file_path`` from the lake root, ``size_bytes`` and ``modified_at``. An
-object store's inventory has this shape, and so has ``varve.lake.inventory.list_files``.
-"""
+"""What a listing of the lake shows. ``files`` is a result of ``varve.lake.paths.classified_files``."""
 
 from __future__ import annotations
 
@@ -11,46 +7,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.lake.layout import MARKER, RAW_LAYER
-from varve.reports.attempts import SNAPSHOT, TABLE
-
-_SNAPSHOT_FOLDER = rf"\A{RAW_LAYER}/[^/]+/[^/]+/year=[0-9]{{4}}/month=[0-9]{{2}}/day=[0-9]{{2}}/"
-_DATA, _MARKER = "data", "marker"
-
-
-def classified_files(listing: DataFrame) -> DataFrame:
-    """Add the snapshot that each file's path names, and its ``kind``: data, marker or what is wrong with it."""
-    segment = F.col("segments")
-    year, month, day = (F.substring_index(F.get(segment, place), "=", -1) for place in (3, 4, 5))
-    date = F.when(year != "0000", F.concat_ws("-", year, month, day).try_cast("date"))
-    rest = F.get(segment, 6)
-    has_data_name = rest.startswith("part-") & rest.endswith(".parquet") & ~rest.contains("/")
-    kind = (
-        F.when(~F.col("file_path").rlike(_SNAPSHOT_FOLDER), "outside_layout")
-        .when(date.isNull(), "impossible_date")
-        .when(rest.startswith("_temporary/"), "temporary")
-        .when(has_data_name, F.when(F.col("size_bytes") > 0, _DATA).otherwise("empty_data_file"))
-        .when(rest == MARKER, _MARKER)
-        .otherwise("foreign_file")
-    )
-    # Emitting the fields through a generator keeps later filters from splitting the path again for each.
-    parsed = F.stack(F.lit(1), F.get(segment, 1), F.get(segment, 2), date, kind)
-    split = listing.select("*", F.stack(F.lit(1), F.split("file_path", "/", 7)).alias("segments"))
-    return split.select(*listing.columns, parsed.alias(*SNAPSHOT, "kind"))
+from varve.lake.paths import COMMIT_MARKER, DATA, SNAPSHOT, TABLE
+from varve.lake.upkeep import retention_decisions
 
 
-def snapshot_folders(listing: DataFrame, small_file_bytes: int = 2**20) -> DataFrame:
+def snapshot_folders(files: DataFrame, small_file_bytes: int = 2**20) -> DataFrame:
     """Per well-formed folder: its data files' ``file_count``, ``byte_count`` and ``small_files``.
 
-    ``committed_at`` is the time of its marker, null if it has none. It also works on a stream.
+    ``marker_path`` and its time, ``committed_at``, are null if it has no marker. It also works on a stream.
     """
-    is_data = F.col("kind") == _DATA
+    is_data = F.col("kind") == DATA
     return (
-        classified_files(listing)
-        .where(F.col("kind").isin(_DATA, _MARKER))
+        files.where(F.col("kind").isin(DATA, COMMIT_MARKER))
         .groupBy(*SNAPSHOT)
         .agg(
             F.max(F.when(~is_data, F.col("modified_at"))).alias("committed_at"),
+            F.max(F.when(~is_data, F.col("file_path"))).alias("marker_path"),
             F.count_if(is_data).alias("file_count"),
             F.sum(F.when(is_data, F.col("size_bytes")).otherwise(0)).alias("byte_count"),
             F.count_if(is_data & (F.col("size_bytes") < small_file_bytes)).alias("small_files"),
@@ -58,20 +30,20 @@ def snapshot_folders(listing: DataFrame, small_file_bytes: int = 2**20) -> DataF
     )
 
 
-def stored_snapshots(listing: DataFrame) -> DataFrame:
+def stored_snapshots(files: DataFrame) -> DataFrame:
     """The ``snapshot_folders`` that hold data."""
-    return snapshot_folders(listing).where(F.col("file_count") > 0)
+    return snapshot_folders(files).where(F.col("file_count") > 0)
 
 
-def stray_files(listing: DataFrame) -> DataFrame:
+def stray_files(files: DataFrame) -> DataFrame:
     """The files that would break or mislead a reader, each with its ``reason``. Nothing is deleted."""
-    stray = classified_files(listing).where(~F.col("kind").isin(_DATA, _MARKER))
+    stray = files.where(~F.col("kind").isin(DATA, COMMIT_MARKER))
     return stray.select("file_path", "size_bytes", F.col("kind").alias("reason"))
 
 
-def storage_growth(listing: DataFrame) -> DataFrame:
+def storage_growth(files: DataFrame) -> DataFrame:
     """Snapshots, files and bytes per database and month, with a running total; a null database stands for all."""
-    monthly = stored_snapshots(listing).withColumn("month_start", F.trunc("snapshot_date", "month"))
+    monthly = stored_snapshots(files).withColumn("month_start", F.trunc("snapshot_date", "month"))
     per_database = ["database_name", "month_start"]
     totals = monthly.groupingSets([per_database, ["month_start"]], *per_database).agg(
         F.count("*").alias("snapshot_count"),
@@ -81,7 +53,25 @@ def storage_growth(listing: DataFrame) -> DataFrame:
     return totals.withColumn("bytes_to_date", F.sum("byte_count").over(to_date))
 
 
-def restore_points(listing: DataFrame) -> DataFrame:
+def expired_snapshots(files: DataFrame, keep_recent: int = 8) -> DataFrame:
+    """The ``folder`` and size of every snapshot that retention lets go, for the storage's expiry tooling.
+
+    Only committed snapshots are judged, so a half-written one never takes the place of a sound one.
+    """
+    committed = stored_snapshots(files).where(F.isnotnull("committed_at"))
+    expired = retention_decisions(committed, keep_recent).where(F.col("decision") == "removed")
+    folder = F.concat(F.substring_index("marker_path", "/", 6), F.lit("/"))
+    return expired.select(*SNAPSHOT, folder.alias("folder"), "file_count", "byte_count")
+
+
+def fragmented_snapshots(files: DataFrame, target_file_bytes: int = 128 * 2**20) -> DataFrame:
+    """The snapshots worth compacting: they have at least twice the ``files_needed`` at the target size."""
+    needed = F.ceil(F.col("byte_count") / target_file_bytes).alias("files_needed")
+    sized = stored_snapshots(files).select(*SNAPSHOT, "file_count", "byte_count", needed)
+    return sized.where(F.col("file_count") >= 2 * F.col("files_needed"))
+
+
+def restore_points(files: DataFrame) -> DataFrame:
     """Per database and snapshot date, what restoring it to that date would mix.
 
     ``fresh_tables`` have a snapshot of that date, ``carried_tables`` only an earlier one, and ``oldest_date``
@@ -92,7 +82,7 @@ def restore_points(listing: DataFrame) -> DataFrame:
     day, never = F.col("snapshot_date"), F.date_add(F.lit(dt.date.max), 1)
     per_table = Window.partitionBy(*TABLE).orderBy(day)
     dates = (
-        stored_snapshots(listing)
+        stored_snapshots(files)
         .select(
             "database_name",
             day,

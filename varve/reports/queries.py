@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varve import erp
+from varve.lake.paths import classified_files
 from varve.reports import drift, listing, runs
-from varve.sources.catalog import in_schema, populated_objects
+from varve.sources.catalog import in_schema, populated_objects, typed_columns
 from varve.sources.files import exported_table, exported_tables
 
 
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration, rows, throughput and Parquet size of every snapshot that was written."""
-    return runs.snapshot_metrics(*exported_tables(spark, data_dir, "ingest_log", "lake_files"))
+    return runs.snapshot_metrics(exported_table(spark, data_dir, "ingest_log"), _lake_files(spark, data_dir))
 
 
 def ingest_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,28 +44,44 @@ def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly snapshots that the lake lacks, with what the log says about each."""
-    log, files = exported_tables(spark, data_dir, "ingest_log", "lake_files")
+    log, files = exported_table(spark, data_dir, "ingest_log"), _lake_files(spark, data_dir)
     return runs.missing_weeks(log, files, erp.FIRST_RUN_DATE, erp.LAST_RUN_DATE)
 
 
 def lake_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lost, unlogged and uncommitted snapshots."""
-    return runs.reconcile(*exported_tables(spark, data_dir, "ingest_log", "lake_files"))
+    return runs.reconcile(exported_table(spark, data_dir, "ingest_log"), _lake_files(spark, data_dir))
 
 
 def database_restore_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each date, whether the lake holds a whole database of that day or would mix in older snapshots."""
-    return listing.restore_points(exported_table(spark, data_dir, "lake_files"))
+    return listing.restore_points(_lake_files(spark, data_dir))
 
 
 def lake_storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each database, and all together, add to the lake per month."""
-    return listing.storage_growth(exported_table(spark, data_dir, "lake_files"))
+    return listing.storage_growth(_lake_files(spark, data_dir))
 
 
 def lake_stray_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that do not belong in the lake's layout."""
-    return listing.stray_files(exported_table(spark, data_dir, "lake_files"))
+    return listing.stray_files(_lake_files(spark, data_dir))
+
+
+def lake_expired_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders, across all tables, that retention lets go, and the space that they hold."""
+    return listing.expired_snapshots(_lake_files(spark, data_dir))
+
+
+def lake_fragmented_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots, across all tables, that are worth compacting."""
+    return listing.fragmented_snapshots(_lake_files(spark, data_dir))
+
+
+def pending_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the next run will add, drop or retype."""
+    columns, schemas = exported_tables(spark, data_dir, "info_columns", "snapshot_schemas")
+    return drift.pending_changes(typed_columns(columns), schemas)
 
 
 def schema_drift_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +92,7 @@ def schema_drift_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one schema under which each table's history can be registered, and the columns that prevent it."""
     return drift.merged_schemas(exported_table(spark, data_dir, "snapshot_schemas"))
+
+
+def _lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classified_files(exported_table(spark, data_dir, "lake_files"))

@@ -9,19 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.names import ascii_lower
-from varve.functions.times import compact_stamp
+from varve.functions.times import calendar_day, compact_stamp
 from varve.functions.totals import sum_or_zero
-from varve.ingest.runlog import FAILED, SKIPPED_EMPTY, WRITTEN
+from varve.ingest.runlog import ATTEMPT_ORDER, FAILED, SKIPPED_EMPTY, WRITTEN
+from varve.lake.paths import SNAPSHOT, TABLE
 from varve.operators.latest import latest_rows
-from varve.reports.attempts import (
-    ATTEMPT_ORDER,
-    SNAPSHOT,
-    TABLE,
-    distinct_attempts,
-    has_status,
-    latest_attempts,
-    row_count_series,
-)
+from varve.reports.attempts import distinct_attempts, has_status, latest_attempts, row_count_series
 from varve.reports.listing import stored_snapshots
 
 # The known causes of a failed copy, by a phrase in its error message. The first phrase found decides.
@@ -32,12 +25,12 @@ KNOWN_CAUSES = {
 }
 
 
-def snapshot_metrics(log: DataFrame, listing: DataFrame) -> DataFrame:
+def snapshot_metrics(log: DataFrame, files: DataFrame) -> DataFrame:
     """Duration, rows and throughput of each snapshot's latest written attempt, with its files and bytes."""
     duration = F.col("duration_ms")
     return (
         latest_attempts(log.where(has_status(WRITTEN)), SNAPSHOT, "duration_ms", "row_count")
-        .join(stored_snapshots(listing), SNAPSHOT, "left")
+        .join(stored_snapshots(files), SNAPSHOT, "left")
         .select(
             *SNAPSHOT,
             compact_stamp(F.col("started_at")).alias("run_stamp"),
@@ -123,9 +116,9 @@ def unusual_row_counts(log: DataFrame, lookback: int = 5, factor: int = 2) -> Da
 
 def freshness(populated: DataFrame, log: DataFrame, today: dt.date, max_age_days: int = 7) -> DataFrame:
     """For each table in ``populated`` (with its ``catalog_rows``): how old and how far off its last snapshot is."""
-    written = log.where(has_status(WRITTEN) & (F.col("snapshot_date") <= today))
+    written = log.where(has_status(WRITTEN) & (F.col("snapshot_date") <= calendar_day(today)))
     last = latest_rows(written.select(*SNAPSHOT, *ATTEMPT_ORDER, "row_count"), TABLE, ["snapshot_date", *ATTEMPT_ORDER])
-    age = F.datediff(F.lit(today), "snapshot_date")
+    age = F.datediff(calendar_day(today), "snapshot_date")
     return populated.join(last, TABLE, "left").select(
         *TABLE,
         "catalog_rows",
@@ -137,7 +130,7 @@ def freshness(populated: DataFrame, log: DataFrame, today: dt.date, max_age_days
     )
 
 
-def missing_weeks(log: DataFrame, listing: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def missing_weeks(log: DataFrame, files: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """The weeks, from that of ``first`` to that of ``last``, in which a logged table has no data in the lake.
 
     A table is due from the week it first appears in the log. ``last_status`` tells why a week is missing:
@@ -146,12 +139,12 @@ def missing_weeks(log: DataFrame, listing: DataFrame, first: dt.date, last: dt.d
     week = [*TABLE, "week_start"]
     monday = F.trunc("snapshot_date", "week")
     attempted = latest_attempts(log.withColumn("week_start", monday), week, "status")
-    stored = stored_snapshots(listing).select(*TABLE, monday.alias("week_start"))
+    stored = stored_snapshots(files).select(*TABLE, monday.alias("week_start"))
 
-    first_due, last_due = F.col("first_due"), F.trunc(F.lit(last), "week")
+    first_due, last_due = F.col("first_due"), F.trunc(calendar_day(last), "week")
     return (
         log.groupBy(*TABLE)
-        .agg(F.trunc(F.greatest(F.min("snapshot_date"), F.lit(first)), "week").alias("first_due"))
+        .agg(F.trunc(F.greatest(F.min("snapshot_date"), calendar_day(first)), "week").alias("first_due"))
         .where(first_due <= last_due)
         .select(*TABLE, F.explode(F.sequence(first_due, last_due, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
         .join(stored, week, "anti")
@@ -160,7 +153,7 @@ def missing_weeks(log: DataFrame, listing: DataFrame, first: dt.date, last: dt.d
     )
 
 
-def reconcile(log: DataFrame, listing: DataFrame) -> DataFrame:
+def reconcile(log: DataFrame, files: DataFrame) -> DataFrame:
     """Snapshots on which log and lake disagree: ``lost``, ``unlogged`` or, lacking a marker, ``uncommitted``."""
     logged = log.where(has_status(WRITTEN)).groupBy(*SNAPSHOT).agg(F.count_distinct("attempt_id").alias("written_attempts"))
     counts = ["written_attempts", "file_count", "byte_count"]
@@ -170,7 +163,7 @@ def reconcile(log: DataFrame, listing: DataFrame) -> DataFrame:
         .when(F.isnull("committed_at"), "uncommitted")
     )
     return (
-        logged.join(stored_snapshots(listing), SNAPSHOT, "full")
+        logged.join(stored_snapshots(files), SNAPSHOT, "full")
         .select(*SNAPSHOT, finding.alias("finding"), *counts)
         .where(F.col("finding").isNotNull())
         .fillna(0, counts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,10 +24,12 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     if all(spark.conf.get(key) == value for key, value in settings.items()):
         return spark
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A session may list options that came too late to apply to the running application. Spark refuses those.
+        with contextlib.suppress(AnalysisException):
             session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from varve.functions.names import ascii_lower
 from varve.functions.types import lake_type
 from varve.lake.layout import DATE_PARTS
+from varve.lake.paths import TABLE
 from varve.sources.base import SourceTable
 from varve.sources.dialects import SQL_SERVER, Dialect
 
-TABLE = ["database_name", "table_name"]
 DEFAULT_SCHEMA = SQL_SERVER.default_schema
 
 # The index ids of a heap and of a clustered index. Every other index counts the same rows again.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from varve.functions.names import column
-from varve.lake.layout import LakeTable, date_parts
+from varve.lake.layout import LakeTable
+from varve.lake.paths import date_parts
 
 
 def land(stream: DataFrame, table: LakeTable, time_column: str, compression: str = "snappy") -> DataStreamWriter:

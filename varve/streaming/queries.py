@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from varve import erp
 from varve.functions.totals import exact_sum
+from varve.lake.paths import classified_files
 from varve.lake.reader import read_history
 from varve.operators.current import LastKnownValues
 from varve.runtime.workspace import Workspace
@@ -43,7 +44,7 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_partition_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot folders that file notifications have shown to be complete."""
     register = PartitionRegister(spark, Workspace(spark).path("register"))
-    replay(exported_table(spark, data_dir, "lake_files"), register.follow)
+    replay(exported_table(spark, data_dir, "lake_files"), lambda stream: register.follow(classified_files(stream)))
     return register.read()
 
 

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from varve.functions.times import hour_start
 from varve.functions.totals import sum_or_zero
-from varve.ingest.runlog import FAILED, WRITTEN
+from varve.ingest.runlog import ATTEMPT_ORDER, FAILED, WRITTEN
 from varve.lake.keyed import KeyedTable, by_hash, by_month
+from varve.lake.paths import SNAPSHOT, TABLE
 from varve.operators.latest import latest_rows
 from varve.operators.skew import with_key_aggregates
-from varve.reports.attempts import ATTEMPT_ORDER, SNAPSHOT, TABLE, has_status
+from varve.reports.attempts import has_status
 from varve.reports.listing import snapshot_folders
 from varve.runtime.sessions import literal_table
 
@@ -50,7 +51,7 @@ class PartitionRegister(_RunningTotals):
         super().__init__(spark, root, SNAPSHOT, by_month("snapshot_date"))
 
     def follow(self, notifications: DataFrame) -> DataStreamWriter:
-        """``notifications`` are the rows of a lake listing, one for each file."""
+        """``notifications`` are ``classified_files``, one row for each file."""
         complete = snapshot_folders(notifications).where((F.col("file_count") > 0) & F.isnotnull("committed_at"))
         return upsert_each_batch(complete.select(*SNAPSHOT, "committed_at", "file_count", "byte_count"), self._replace)
 
