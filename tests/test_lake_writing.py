@@ -13,7 +13,7 @@ from tests.support import bag, files_under, local_path, rows_of
 from varve import FileFormat, Lake, read_as_of, read_history, write_history, write_snapshot
 from varve.functions.times import utc_text
 from varve.functions.types import SchemaConflict
-from varve.lake.layout import folder_of_file
+from varve.lake.paths import folder_of_file
 from varve.lake.reader import snapshot_sizes, stored_day_numbers
 
 MONDAY, NEXT_MONDAY = dt.date(2025, 9, 1), dt.date(2025, 9, 8)
@@ -51,8 +51,10 @@ def test_a_rerun_replaces_its_own_day_only(spark, lake):
     assert files_under(same_day_of_month.path) == untouched
 
 
+@pytest.mark.parametrize("like_object_store", [False, True])
 @pytest.mark.parametrize("mode", ["overwrite", "append"])
-def test_empty_and_failing_writes_change_nothing(spark, lake, mode):
+def test_empty_and_failing_writes_change_nothing(spark, lake, mode, like_object_store):
+    lake.storage.renames_by_copying = like_object_store
     table = lake.table("erp", "t")
     before = files_under(write_snapshot(spark.range(5), table, MONDAY).path)
 
@@ -65,6 +67,17 @@ def test_empty_and_failing_writes_change_nothing(spark, lake, mode):
     assert not local_path(table.path(NEXT_MONDAY)).exists()
 
 
+def test_on_an_object_store_a_snapshot_counts_only_once_it_is_marked(spark, lake):
+    lake.storage.renames_by_copying = True
+    table = lake.table("erp", "t")
+    write_snapshot(spark.range(1), table, MONDAY)
+    FileFormat().writer(spark.range(5, 7)).save(table.path(NEXT_MONDAY))
+    assert rows_of(read_as_of(table)) == bag((0, MONDAY))
+
+    write_snapshot(spark.range(9, 10), table, NEXT_MONDAY)
+    assert rows_of(read_as_of(table)) == bag((9, NEXT_MONDAY))
+
+
 def test_append_keeps_duplicates_and_existing_files(spark, lake):
     table = lake.table("erp", "t")
     before = files_under(write_snapshot(spark.range(2), table, MONDAY).path)
@@ -169,7 +182,7 @@ def test_a_backfill_spreads_a_dominant_date_over_several_tasks(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     table = Lake(session, str(tmp_path)).table("erp", "t")
     day = F.when(F.col("id") < 10, F.lit(MONDAY)).otherwise(F.lit(NEXT_MONDAY))
-    write_history(session.range(200_000, numPartitions=8).withColumn("snapshot_date", day), table)
+    write_history(session.range(200_000, numPartitions=8).withColumn("snapshot_date", day), table, rebalance=True)
 
     files = dict(snapshot_sizes(table).select("snapshot_date", "file_count").collect())
     assert files[MONDAY] == 1 and files[NEXT_MONDAY] >= 4

@@ -22,12 +22,6 @@ def wall_clock(moment: dt.date | dt.datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def as_utc_instant(time: Column) -> Column:
-    """The instant at which a UTC clock shows the wall-clock ``time``."""
-    seconds = F.extract(F.lit("SECOND"), time)
-    return F.make_timestamp(*_down_to_hour(time), F.minute(time), seconds, F.lit("UTC"))
-
-
 def utc_text(instant: Column) -> Column:
     """An instant on a UTC clock, as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
     micros = F.unix_micros(instant)
@@ -37,13 +31,9 @@ def utc_text(instant: Column) -> Column:
 
 
 def hour_start(time: Column) -> Column:
-    return F.make_timestamp_ntz(*_down_to_hour(time), F.lit(0), F.lit(0))
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
 
 
 def compact_stamp(time: Column) -> Column:
     """A wall-clock time as ``yyyyMMdd_HHmmss``."""
     return F.translate(F.substring_index(time.cast("string"), ".", 1), " -:", "_")
-
-
-def _down_to_hour(time: Column) -> list[Column]:
-    return [F.year(time), F.month(time), F.day(time), F.hour(time)]

@@ -87,7 +87,8 @@ class LakeTable:
     def snapshots(self, first: dt.date | None = None, last: dt.date | None = None) -> list[Snapshot]:
         """The snapshots dated ``first`` to ``last``, both included, oldest first.
 
-        A snapshot is a well-formed dated folder with a data file in it.
+        A snapshot is a well-formed dated folder with a data file in it. On an object store, where a folder
+        fills file by file, it must also have its marker.
         """
         folders = self._dated_folders(first or dt.date.min, last or dt.date.max)
         return list(self._holding_data(sorted(folders)))
@@ -127,11 +128,14 @@ class LakeTable:
                         yield date, prefix
 
     def _holding_data(self, folders: Iterable[tuple[dt.date, str]]) -> Iterator[Snapshot]:
+        storage = self.lake.storage
+        needs_marker = storage.renames_by_copying and not self.is_streamed
         for date, prefix in folders:
             path = self.path(date, prefix)
-            files = self.lake.storage.filled_files(path)
-            if name := next((name for name in files if fnmatch.fnmatchcase(name, DATA_FILES)), None):
-                yield Snapshot(self, date, prefix, f"{path}/{name}")
+            if needs_marker and not storage.exists(f"{path}/{MARKER}"):
+                continue
+            if sample_file := next(_data_files(storage, path), None):
+                yield Snapshot(self, date, prefix, sample_file)
 
 
 @dataclass(frozen=True)
@@ -158,7 +162,10 @@ class Snapshot:
 
     @property
     def codec(self) -> str | None:
-        return self._footer.codec
+        """Spark may write one file without rows, which names none, so the others are asked as well."""
+        storage = self.table.lake.storage
+        codecs = (storage.footer(file).codec for file in _data_files(storage, self.path))
+        return self._footer.codec or next(filter(None, codecs), None)
 
     @property
     def uses_legacy_calendar(self) -> bool:
@@ -169,6 +176,10 @@ class Snapshot:
         return self.table.lake.storage.footer(self.sample_file)
 
 
+def _data_files(storage: Storage, folder: str) -> Iterator[str]:
+    return (f"{folder}/{name}" for name in storage.filled_files(folder) if fnmatch.fnmatchcase(name, DATA_FILES))
+
+
 def _real_date(year: int, month: int, day: int) -> dt.date | None:
     try:
         return dt.date(year, month, day)

@@ -1,22 +1,23 @@
 """Writing dated snapshots.
 
-A snapshot is replaced through Spark's dynamic partition overwrite: the new files are staged first and take
-the day's place only when every task has succeeded. A failed or empty write therefore leaves the old
-snapshot as it was, and no write can touch another date.
+New files take a day's place only when every task has succeeded. A failed or empty write therefore leaves the
+lake as it was, and no write can touch another date. Old files are only ever replaced by Spark's own commit,
+through dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from varve.functions.names import column
-from varve.functions.times import as_utc_instant, calendar_day
+from varve.functions.times import calendar_day
 from varve.functions.types import SchemaConflict
 from varve.lake.layout import MARKER, LakeTable, Snapshot
 from varve.lake.paths import date_parts
@@ -66,11 +67,19 @@ class FileFormat:
         return with_settings(spark, _CALENDAR_SETTINGS[self.calendar])
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the types that this format keeps them in."""
+        """``rows`` in this format's session, and in the types that it keeps them in."""
+        rows = in_session(rows, self.session(rows.sparkSession))
         if self.calendar != "legacy":
             return rows
         wall_clocks = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
-        return rows.withColumns({name: as_utc_instant(column(name)) for name in wall_clocks})
+        return rows.withColumns({name: column(name).cast(TimestampType()) for name in wall_clocks})
+
+    def writer(self, stored_rows: DataFrame) -> DataFrameWriter:
+        """It writes no marker, since Spark would put one at the table's root or into a folder without rows."""
+        writer = stored_rows.write.format("parquet").option("compression", self.compression)
+        if self.max_rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.max_rows_per_file)
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
 @dataclass(frozen=True)
@@ -98,92 +107,105 @@ def write_snapshot(
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
-    rows = file_format.as_stored(rows)
-    prefix = table.folder_prefix(rows.columns)
+    _require_not_streamed(table)
+    rows, prefix = file_format.as_stored(rows), table.folder_prefix(rows.columns)
     for present in table.snapshots(day, day):
         _require_same_folder(present, prefix)
         if mode == "append":
             _require_same_columns(present, rows)
 
-    seen = _save(rows, table, calendar_day(day), rows.columns, prefix, file_format, mode, F.count(F.lit(1)))
-    if not seen:
+    path, seen = table.path(day, prefix), Observation()
+    counted = rows.observe(seen, F.count("*").alias("rows"))
+    if table.lake.storage.exists(path):
+        _dated_writer(counted, calendar_day(day), rows.columns, prefix, file_format).save(table.root, mode=mode)
+    else:
+        _write_new_folder(file_format.writer(counted), seen, table, path)
+    if not seen.get["rows"]:
         return None
-    path = table.path(day, prefix)
+
     _mark_complete(table, path)
     usage = table.lake.storage.usage(path)
     folder = path.removeprefix(f"{table.lake.root}/") + "/"
-    return Written(path, folder, seen, len(rows.columns), usage.files - 1, usage.bytes)
+    return Written(path, folder, seen.get["rows"], len(rows.columns), usage.files - 1, usage.bytes)
 
 
 def write_history(
     history: DataFrame,
     table: LakeTable,
     file_format: FileFormat = FileFormat(),
+    *,
     date_column: str = "snapshot_date",
+    rebalance: bool = False,
 ) -> list[dt.date]:
     """Store many snapshots in one job, each row under its ``date_column``, and return the dates written.
 
-    Only those dates are replaced. Rebalancing gives a small date one file and spreads a large one over as
-    many tasks as its size calls for.
+    Only those dates are replaced. Nothing is shuffled, which suits an export that lists one snapshot after
+    the other. Where every task would see every date, ``rebalance`` gives a small date one file and a large
+    one as many as its size calls for.
     """
-    prefix = table.folder_prefix(history.columns)
-    if renamed := {snapshot.date: snapshot for snapshot in table.snapshots() if snapshot.prefix != prefix}:
-        if clash := history.select(column(date_column)).where(column(date_column).isin(*renamed)).first():
-            _require_same_folder(renamed[clash[0]], prefix)
-    balanced = history.hint("rebalance", column(date_column))
-    return replace_snapshots(balanced, table, file_format, date_column, prefix)
+    day, prefix = column(date_column), table.folder_prefix(history.columns)
+    if older := {str(snapshot.date): snapshot for snapshot in table.snapshots() if snapshot.prefix != prefix}:
+        if clash := history.where(day.cast("string").isin(*older)).select(day.cast("string")).first():
+            _require_same_folder(older[clash[0]], prefix)
+    rows = history.hint("rebalance", day) if rebalance else history
+    return replace_snapshots(rows, table, file_format, date_column, prefix)
 
 
 def replace_snapshots(
     history: DataFrame, table: LakeTable, file_format: FileFormat, date_column: str, prefix: str
 ) -> list[dt.date]:
-    """Replace the dates that occur in ``history``, keeping the partitioning that the caller gave it."""
-    day = F.coalesce(column(date_column).cast("date"), F.raise_error(f"{date_column} must not be null"))
-    rows = file_format.as_stored(history.withColumn(date_column, day))
-    day, names = column(date_column), [name for name in rows.columns if name != date_column]
-    dates = sorted(_save(rows, table, day, names, prefix, file_format, "overwrite", F.collect_set(day)))
+    """Replace the folders, named with ``prefix``, of the dates that occur in ``history``."""
+    _require_not_streamed(table)
+    day, seen = column(date_column).cast("date"), Observation()
+    rows = file_format.as_stored(history).observe(seen, F.collect_set(day).alias("dates"))
+    names = [name for name in rows.columns if name != date_column]
+    checked = F.coalesce(day, F.raise_error(f"{date_column} must not be null"))
+    _dated_writer(rows, checked, names, prefix, file_format).save(table.root, mode="overwrite")
+
+    dates = sorted(seen.get["dates"])
     paths = [table.path(date, prefix) for date in dates]
     concurrently(table.lake.spark, lambda path: _mark_complete(table, path), paths, _MARKERS_AT_ONCE)
     return dates
 
 
-def _save(
-    rows: DataFrame,
-    table: LakeTable,
-    day: Column,
-    names: list[str],
-    prefix: str,
-    file_format: FileFormat,
-    mode: str,
-    measure: Column,
-):
-    """Write the columns ``names`` under ``day`` and return the aggregate ``measure`` of what was written."""
-    if table.is_streamed:
-        raise ValueError(f"{table.root} is written by a stream, whose log would not know these files")
-    seen, parts = Observation(), date_parts(day, prefix)
-    writer = (
-        in_session(rows, file_format.session(rows.sparkSession))
-        .observe(seen, measure.alias("measure"))
-        .select(*map(column, names), *(value.alias(name) for name, value in parts.items()))
-        .write.mode(mode)
-        .partitionBy(*parts)
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", file_format.compression)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    )
-    if file_format.max_rows_per_file:
-        writer = writer.option("maxRecordsPerFile", file_format.max_rows_per_file)
-    writer.parquet(table.root)
-    return seen.get["measure"]
+def _dated_writer(
+    rows: DataFrame, day: Column, names: list[str], prefix: str, file_format: FileFormat
+) -> DataFrameWriter:
+    """A writer of the columns ``names`` that touches only the folders which ``day`` takes as values."""
+    parts = date_parts(day, prefix)
+    dated = rows.select(*map(column, names), *(value.alias(name) for name, value in parts.items()))
+    return file_format.writer(dated).partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
+
+
+def _write_new_folder(writer: DataFrameWriter, seen: Observation, table: LakeTable, path: str) -> None:
+    """With nothing to replace, a plain write will do, and it takes a third less time than a partitioned one.
+
+    The folder is written aside and renamed into place. An object store would copy it, so there it is written
+    in place and readers wait for its marker.
+    """
+    storage, keep = table.lake.storage, False
+    folder = storage.claim(path if storage.renames_by_copying else f"{table.root}/_staging-{uuid.uuid4().hex}")
+    try:
+        writer.save(folder.root, mode="append")
+        if seen.get["rows"]:
+            folder.publish(path)
+            keep = True
+    finally:
+        if not keep:
+            folder.remove(folder.root)
 
 
 def _mark_complete(table: LakeTable, path: str) -> None:
-    """Spark would put its marker at the table's root; readers of a snapshot look for it in the folder."""
     marker = f"{path}/{MARKER}"
     if not table.lake.storage.exists(marker):
         table.lake.storage.write_text(marker)
 
 
+def _require_not_streamed(table: LakeTable) -> None:
+    if table.is_streamed:
+        raise ValueError(f"{table.root} is written by a stream, whose log would not know other files")
+
+
 def _require_same_folder(present: Snapshot, prefix: str) -> None:
     if present.prefix != prefix:
         raise SchemaConflict(

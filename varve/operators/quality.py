@@ -27,20 +27,22 @@ def deduplicate(history: DataFrame, record: Record, clean: LakeTable, quarantine
     snapshot the ``stored_rows`` and how they divide into ``kept_rows``, ``stale_versions`` and
     ``exact_copies``.
     """
-    in_snapshot, version = [*record.keys, "snapshot_date"], column(record.version)
-    counted = latest_rows(history, [*in_snapshot, record.version], [], F.count("*").alias(_COPIES))
-    judged = with_key_aggregates(counted, in_snapshot, [F.max(version).alias(_NEWEST)], spread_by=record.version)
-    judged = Workspace(history.sparkSession).store(judged)
+    in_snapshot = [*record.keys, "snapshot_date"]
+    one_version = [*in_snapshot, record.version]
+    counted = latest_rows(history, one_version, [], F.count("*").alias(_COPIES))
+    newest = history.groupBy(*map(column, in_snapshot)).agg(
+        F.max(column(record.version)).alias(record.version), F.lit(True).alias(_NEWEST)
+    )
+    # Both sides are unique on the join's key, and the wide one is already partitioned by it.
+    judged = Workspace(history.sparkSession).store(counted.join(newest, one_version, "left"))
 
     originals = [column(name) for name in history.columns]
-    is_kept = version == F.col(_NEWEST)
+    is_kept = F.isnotnull(_NEWEST)
     removed = F.col(_COPIES) - is_kept.cast("int")
     reason = F.when(is_kept, EXACT_COPY).otherwise(STALE_VERSION)
-    write_history(judged.where(is_kept).select(*originals), clean)
-    write_history(
-        judged.where(removed > 0).select(*originals, reason.alias("reason"), removed.alias("removed_rows")),
-        quarantine,
-    )
+    set_aside = judged.where(removed > 0).select(*originals, reason.alias("reason"), removed.alias("removed_rows"))
+    write_history(set_aside, quarantine, rebalance=True)
+    write_history(judged.where(is_kept).select(*originals), clean, rebalance=True)
     return judged.groupBy("snapshot_date").agg(
         F.sum(_COPIES).alias("stored_rows"),
         F.count_if(is_kept).alias("kept_rows"),

@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The URI schemes of object stores, which have no real folders and rename by copying every file.
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss")
+
 
 class Usage(NamedTuple):
     files: int
@@ -37,6 +40,7 @@ class Storage:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(root).getFileSystem(self._conf)
         self.root: str = self.qualify(root)
+        self.renames_by_copying = self.root.partition(":")[0] in _OBJECT_STORES
 
     def qualify(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme and without a trailing slash."""
@@ -112,9 +116,18 @@ class OwnedFolder:
         return f"{self.storage.qualify(path)}/".startswith(f"{self.root}/")
 
     def move(self, source: str, target: str) -> None:
-        if not self.storage._fs.rename(self._own(source), self._own(target)):
+        """Move something of this folder to a place that is still free."""
+        if self.storage.exists(target):
+            raise FileExistsError(target)
+        self.storage.make_folder(target.rpartition("/")[0])
+        if not self.storage._fs.rename(self._own(source), self.storage._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def publish(self, path: str) -> None:
+        """Put the whole folder at ``path``, unless it is there already."""
+        if self.storage.qualify(path) != self.root:
+            self.move(self.root, path)
+
     def remove(self, path: str) -> None:
         self.storage._fs.delete(self._own(path), True)
 
