@@ -122,7 +122,8 @@ def _histories(pick: random.Random) -> dict[str, list[tuple]]:
 
 
 def _catalogs(pick: random.Random) -> dict[str, list[tuple]]:
-    named = {(pick.choice(DATABASES), pick.choice(["dbo", "dbo", "DBO", "old"]), pick.choice(NAMES)) for _ in range(120)}
+    schemas = ["dbo", "dbo", "DBO", "old"]
+    named = {(pick.choice(DATABASES), pick.choice(schemas), pick.choice(NAMES)) for _ in range(120)}
     named |= {("erp_main", "dbo", name) for name in ("stock_moves", "partners", "custom_fields")}
     named |= {("big", "dbo", f"link_{number}") for number in range(60)}
     tables = [(key, *names, RECORDED[0]) for key, names in zip(pick.sample(range(-50, 250), len(named)), sorted(named))]
@@ -184,5 +185,7 @@ def _runs_and_lake(pick: random.Random) -> dict[str, list[tuple]]:
         entries = [(pick.choice([None, "a", "A", "É", "é", kinds[0]]), pick.choice(kinds)) for _ in range(4)]
         return pick.choice([None, [], entries, entries, [None, *entries], [("a", "int")]])
 
-    schemas = [(*table, day, stored_columns()) for table in sorted(set(tables)) for day in pick.sample(SNAPSHOT_DATES, 6)]
+    schemas = [
+        (*table, day, stored_columns()) for table in sorted(set(tables)) for day in pick.sample(SNAPSHOT_DATES, 6)
+    ]
     return {"ingest_log": log + log[:50] + log[:1] * 300, "lake_files": files, "snapshot_schemas": schemas}

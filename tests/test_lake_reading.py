@@ -104,7 +104,8 @@ def test_registering_again_picks_up_snapshots_and_columns(spark, table, frame, d
     write_snapshot(frame("id bigint, `unit price` float", (2**40, 0.5)), table, dt.date(2026, 3, 2))
     stored = files_under(table.root)
     registered = spark.table(register_history(table, database))
-    assert rows_of(registered.where("year = 2026"), "id", "unit price") == bag((2, None), (7, None), (7, None), (2**40, 0.5))
+    this_year = rows_of(registered.where("year = 2026"), "id", "unit price")
+    assert this_year == bag((2, None), (7, None), (7, None), (2**40, 0.5))
     assert files_under(table.root) == stored
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, files_under, rows_of
 from varve import FileFormat, Lake, read_as_of, read_history, register_history, write_history, write_snapshot
 from varve.lake.keyed import KeyedTable
-from varve.lake.reader import snapshot_sizes
+from varve.lake.summaries import snapshot_sizes
 from varve.lake.upkeep import apply_retention, compact, retention_plan
 from varve.runtime.workspace import Workspace
 
@@ -27,7 +27,7 @@ def test_compaction_keeps_rows_schema_codec_and_calendar(spark, lake):
         return [(one.schema, FileFormat.of(one), rows_of(read_as_of(table, one.date))) for one in table.snapshots()]
 
     before = contents()
-    assert compact(table) == MONDAYS[:2]
+    assert compact(table) == dict.fromkeys(MONDAYS[:2], 8)
     assert contents() == before
     assert rows_of(snapshot_sizes(table), "file_count") == bag((1,), (1,))
 
@@ -41,7 +41,7 @@ def test_compaction_keeps_the_row_limit_even_for_identical_rows(spark, lake, fil
     size = snapshot_sizes(table).first()
     assert size.row_count == 950 and size.largest_file_rows <= 100 and size.file_count < 20
     compacted = files_under(table.root)
-    assert compact(table, max_rows_per_file=100) == [] and files_under(table.root) == compacted
+    assert compact(table, max_rows_per_file=100) == {} and files_under(table.root) == compacted
 
 
 def test_retention_keeps_recent_and_monthly_snapshots(spark, frame):
@@ -96,3 +96,4 @@ def test_an_unfinished_commit_is_never_seen(spark, tmp_path, frame):
     restarted = KeyedTable(spark, str(tmp_path), F.col("id"))
     restarted.commit(frame("id int, value int", (2, 1)))
     assert rows_of(restarted.read()) == bag((1, 1), (2, 1))
+    assert [folder.rpartition("/")[2] for folder in restarted.superseded()] == ["version=2", "version=9"]

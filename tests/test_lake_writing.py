@@ -14,7 +14,8 @@ from varve import FileFormat, Lake, read_as_of, read_history, write_history, wri
 from varve.functions.times import utc_text
 from varve.functions.types import SchemaConflict
 from varve.lake.paths import folder_of_file
-from varve.lake.reader import snapshot_sizes, stored_day_numbers
+from varve.lake.reader import stored_day_numbers
+from varve.lake.summaries import snapshot_sizes
 
 MONDAY, NEXT_MONDAY = dt.date(2025, 9, 1), dt.date(2025, 9, 8)
 

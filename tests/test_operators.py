@@ -60,7 +60,8 @@ def test_deduplication_accounts_for_every_row(spark, tmp_path, history):
 
     assert rows_of(counts.where(F.col("snapshot_date") == WEEKS[4])) == bag((WEEKS[4], 4, 1, 1, 2))
     assert rows_of(read_history(clean, WEEKS[4])) == bag(("a", 1, 3, 5, WEEKS[4]))
-    assert rows_of(read_history(quarantine), "v", "reason", "removed_rows") == bag((2, "stale_version", 1), (3, "exact_copy", 2))
+    set_aside = rows_of(read_history(quarantine), "v", "reason", "removed_rows")
+    assert set_aside == bag((2, "stale_version", 1), (3, "exact_copy", 2))
 
 
 def test_current_state_marks_deletions_and_returns(spark, tmp_path, history, frame):

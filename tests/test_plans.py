@@ -50,13 +50,15 @@ def test_cuts_tell_apart_ids_that_doubles_cannot(spark):
 
 
 def test_a_frequent_value_is_found_among_many_rare_ones(spark):
-    rows = spark.range(100_000, numPartitions=7).select(F.when(F.col("id") % 50 == 0, -1).otherwise(F.col("id")).alias("a.b"))
+    value = F.when(F.col("id") % 50 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(100_000, numPartitions=7).select(value.alias("a.b"))
     assert frequent_values(rows, ["a.b"]).collect() == [("a.b", "-1", 2000)]
 
 
 def test_later_durations_do_not_influence_predictions(log_and_columns):
     log, columns = log_and_columns
-    altered = log.withColumn("duration_ms", F.col("duration_ms") * F.when(F.col("snapshot_date") < CUTOFF, 1).otherwise(9))
+    slowdown = F.when(F.col("snapshot_date") < CUTOFF, 1).otherwise(9)
+    altered = log.withColumn("duration_ms", F.col("duration_ms") * slowdown)
     honest, other = (
         dict(predicted_durations(rows, columns, CUTOFF).drop("duration_ms").collect()) for rows in (log, altered)
     )
@@ -68,7 +70,10 @@ def test_an_attempts_own_and_later_outcomes_do_not_influence_its_risk(log_and_co
     moment = log.where("status = 'written' AND snapshot_date = '2026-02-09'").agg(F.max("started_at")).first()[0]
     is_earlier = F.col("started_at") < wall_clock(moment)
     altered = log.withColumns(
-        {"status": F.when(is_earlier, F.col("status")).otherwise("failed"), "row_count": F.when(is_earlier, F.col("row_count"))}
+        {
+            "status": F.when(is_earlier, F.col("status")).otherwise("failed"),
+            "row_count": F.when(is_earlier, F.col("row_count")),
+        }
     )
     started_by_then = log.where(F.col("started_at") <= wall_clock(moment))
     honest, other = (

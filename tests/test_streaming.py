@@ -78,15 +78,20 @@ def test_landing_adds_late_rows_and_ignores_orphaned_files(spark, lake, deliver)
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path, deliver, deliver_twice):
     state = LastKnownValues(spark, str(tmp_path / "state"), Record(("id",), ("value",)))
     schema = "id int, snapshot_date date, row_version int, value string"
-    deliver(lambda stream: upsert_each_batch(stream, state.upsert), schema, (1, NEXT_DAY, 1, None))
-    deliver_twice(lambda stream: upsert_each_batch(stream, state.upsert), schema, (1, DAY, 9, "old"), (2, DAY, 1, "gone"))
+
+    def follow(stream):
+        return upsert_each_batch(stream, state.upsert)
+
+    deliver(follow, schema, (1, NEXT_DAY, 1, None))
+    deliver_twice(follow, schema, (1, DAY, 9, "old"), (2, DAY, 1, "gone"))
 
     assert rows_of(state.read()) == bag((1, 1, None, DAY, NEXT_DAY, False), (2, 1, "gone", DAY, DAY, True))
 
 
 def test_a_folder_is_registered_once_it_has_data_and_a_marker(spark, tmp_path, deliver, deliver_twice):
     register = PartitionRegister(spark, str(tmp_path / "register"))
-    schema, folder = "file_path string, size_bytes bigint, modified_at timestamp_ntz", "bronze/erp/t/year=2026/month=03/day=02"
+    schema = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
+    folder = "bronze/erp/t/year=2026/month=03/day=02"
 
     def follow(stream):
         return register.follow(classified_files(stream))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,9 @@ from pyspark.sql.types import TimestampType
 
 from varve.functions.names import column
 from varve.lake.layout import LakeTable, Snapshot
-from varve.lake.reader import read_snapshots
+from varve.lake.reader import read_history, read_snapshots
 from varve.lake.writer import FileFormat, Written, write_snapshot
+from varve.runtime.sessions import literal_table
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,25 @@ class IncrementalCopy:
         increment = self.table.snapshot_as_of(day)
         return increment and (self._saved_cursor(increment) or self._greatest_stored(increment))
 
+    def summary(self, run_dates: Sequence[dt.date], event_column: str) -> DataFrame:
+        """Per run date: its ``row_count``, its ``back_dated_rows`` and the ``cursor_after`` it.
+
+        A row is back-dated if its ``event_column`` is not beyond the run's cursor. A cursor on that column
+        would have missed it, and figures for earlier periods change because of it.
+        """
+        stored = read_history(self.table, date_column="run_date")
+        kind = stored.schema[self.cursor_column].dataType
+        cursors = [(day, self.cursor(day - dt.timedelta(days=1)), self.cursor(day)) for day in run_dates]
+        runs = literal_table(stored.sparkSession, cursors, "run_date date, cursor_before string, cursor_after string")
+        is_back_dated = column(event_column) <= F.col("cursor_before").cast(kind)
+        counts = (
+            stored.join(F.broadcast(runs), "run_date")
+            .groupBy("run_date")
+            .agg(F.count("*").alias("row_count"), F.count_if(is_back_dated).alias("back_dated_rows"))
+        )
+        reported = runs.join(counts, "run_date", "left").fillna(0)
+        return reported.select(*counts.columns, F.col("cursor_after").cast(kind))
+
     def _saved_cursor(self, increment: Snapshot) -> str | None:
         storage, path = self.table.lake.storage, self._cursor_path(increment.date)
         try:

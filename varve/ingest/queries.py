@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-import operator
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve import erp
-from varve.functions.names import column
 from varve.functions.times import wall_clock
 from varve.functions.totals import exact_sum
 from varve.ingest.job import run_ingest
 from varve.ingest.manifest import Manifest
-from varve.ingest.runlog import WRITTEN, read_run_log
-from varve.lake.layout import LakeTable
-from varve.lake.reader import read_as_of, read_snapshots
+from varve.ingest.outcomes import latest_outcomes
+from varve.ingest.runlog import read_run_log
+from varve.lake.summaries import snapshot_totals
 from varve.lake.writer import FileFormat
 from varve.runtime.sessions import literal_table
 from varve.runtime.workspace import Workspace
@@ -41,36 +38,9 @@ def ingest_file_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same run on an export without a catalog, with each table's rows, ids and nulls as stored."""
     lake = erp.new_lake(spark)
     source = FileSource(data_dir, SHARED_TABLES)
-    report = run_ingest(spark, source, "shared", lake.root, erp.RUN_DATE, file_format=FileFormat(), tables_at_once=8)
-    written = [lake.table("shared", attempt.table_name) for attempt in report.attempts if attempt.status == WRITTEN]
-    counts = ["row_count", "distinct_ids", "null_cells"]
-    return (
-        read_run_log(lake)
-        .select("table_name", "status", "folder")
-        .join(stored_contents(spark, written), "table_name", "left")
-        .select("table_name", "status", *counts, "folder")
-        .fillna(0, counts)
-    )
-
-
-def stored_contents(spark: SparkSession, tables: list[LakeTable]) -> DataFrame:
-    """Of each table's newest snapshot: its rows, the distinct values of its first column, and its null cells."""
-
-    def cells(table: LakeTable) -> DataFrame:
-        rows = read_as_of(table).drop("snapshot_date")
-        nulls = reduce(operator.add, (column(name).isNull().cast("int") for name in rows.columns))
-        return rows.select(F.lit(table.name), column(rows.columns[0]).cast("string"), nulls)
-
-    no_cells = literal_table(spark, [], "table_name string, id string, nulls int")
-    return (
-        reduce(DataFrame.union, map(cells, tables), no_cells)
-        .groupBy("table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.sum("nulls").alias("null_cells"),
-        )
-    )
+    run_ingest(spark, source, "shared", lake.root, erp.RUN_DATE, file_format=FileFormat(), tables_at_once=8)
+    outcomes = latest_outcomes(lake, "shared")
+    return outcomes.select("table_name", "status", "row_count", "distinct_ids", "null_cells", "folder")
 
 
 def ingest_weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +48,10 @@ def ingest_weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = erp.laid_out(exported_table(spark, data_dir, "partner_history"), "partners")
     run_ingest(spark, FileSource(data_dir, ["partners"]), erp.HEAD_OFFICE, table.lake.root, erp.RUN_DATE)
 
-    snapshots = table.snapshots()
-    widths = [(snapshot.date, len(snapshot.schema)) for snapshot in snapshots]
+    widths = [(snapshot.date, len(snapshot.schema)) for snapshot in table.snapshots()]
+    partners, credit = F.count_distinct("partner_id"), exact_sum("credit_limit", 4)
     return (
-        read_snapshots(table, snapshots)
-        .groupBy("snapshot_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("partner_id").alias("partner_count"),
-            exact_sum("credit_limit", 4).alias("credit_total"),
-        )
+        snapshot_totals(table, partners.alias("partner_count"), credit.alias("credit_total"))
         .join(literal_table(spark, widths, "snapshot_date date, column_count int"), "snapshot_date")
         .select("snapshot_date", "row_count", "partner_count", "column_count", "credit_total")
     )

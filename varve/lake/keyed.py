@@ -14,7 +14,7 @@ from varve.runtime.sessions import literal_table
 from varve.runtime.storage import OwnedFolder, Storage, as_literal_glob
 
 _PART = "table_part"
-_COMMIT_FILE = "_schema.json"
+_COMMIT_FILE = "_commit.json"
 
 
 def by_month(name: str) -> Column:
@@ -27,45 +27,43 @@ def by_hash(parts: int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(parts))
 
 
-class _State(NamedTuple):
-    schema: StructType | None
-    folders: dict[int, str]
-    last_version: int
-
-
 class KeyedTable:
     """A stored table that is split into parts by ``part_of``, an integer expression over its key.
 
-    Each change writes the parts it touches to a new ``version=N`` folder and then commits it by adding the
-    schema file. Readers take each part from the newest committed version, so a job that dies at any point
-    leaves the table as it was, on object stores too. One job may write at a time.
+    Each change writes the parts it touches to a new ``version=N`` folder, and is then committed by a small
+    file that says which version holds each part. A job that dies at any point leaves the table as it was, on
+    object stores too. One job may write at a time.
 
     Versions that this object wrote are removed one commit after their last part was replaced, which lets a
-    running read finish. Those of earlier runs stay.
+    running read finish. Those of earlier runs stay; ``superseded`` lists them for the storage's own tooling.
     """
 
     def __init__(self, spark: SparkSession, root: str, part_of: Column):
         self._spark = spark
         self._storage = Storage(spark, root)
         self._part_of = part_of
-        self._own_versions: list[OwnedFolder] = []
+        self._own_versions: dict[int, OwnedFolder] = {}
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        state = self._state()
-        if state.schema is None:
+        latest = self._latest_commit()
+        if latest is None:
             raise FileNotFoundError(f"nothing has been committed to {self._storage.root}")
-        folders = [folder for part, folder in state.folders.items() if parts is None or part in parts]
+        folders = [
+            as_literal_glob(f"{self._folder(version)}/{_PART}={part}")
+            for part, version in latest.holders.items()
+            if parts is None or part in parts
+        ]
         if not folders:
-            return literal_table(self._spark, [], state.schema)
-        return self._spark.read.schema(state.schema).parquet(*map(as_literal_glob, folders))
+            return literal_table(self._spark, [], latest.schema)
+        return self._spark.read.schema(latest.schema).parquet(*folders)
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``changes`` touch by ``merge(their stored rows, changes)``.
 
         The first call creates the table with the columns of ``changes``, even if they have no rows.
         """
-        if self._state().schema is None:
-            self._seal(self._new_version(), changes.schema)
+        if self._latest_commit() is None:
+            self._seal(_Commit(self._new_version(), changes.schema, {}))
         changes.persist()
         try:
             if touched := changes.agg(F.collect_set(self._part_of)).first()[0]:
@@ -75,37 +73,52 @@ class KeyedTable:
 
     def commit(self, rows: DataFrame) -> None:
         """Replace, all at once, every part that occurs in ``rows``. Their schema may add or widen columns."""
-        being_read = self._state().folders.values()
-        superseded = [own for own in self._own_versions if not any(map(own.holds, being_read))]
-        version = self._new_version()
+        latest, version = self._latest_commit(), self._new_version()
+        holders = latest.holders if latest else {}
         balanced = rows.withColumn(_PART, self._part_of).hint("rebalance", _PART)
-        balanced.write.mode("append").partitionBy(_PART).parquet(version.root)
-        self._seal(version, rows.schema)
-        for old in superseded:
-            old.remove(old.root)
-            self._own_versions.remove(old)
-
-    def _new_version(self) -> OwnedFolder:
-        version = self._storage.claim(f"{self._storage.root}/version={self._state().last_version + 1}")
-        self._own_versions.append(version)
+        balanced.write.mode("append").partitionBy(_PART).parquet(self._folder(version))
+        written = self._numbered(self._folder(version), _PART)
+        self._seal(_Commit(version, rows.schema, holders | dict.fromkeys(written, version)))
+
+        for unused in self._own_versions.keys() - {version, *holders.values()}:
+            self._own_versions.pop(unused).remove(self._folder(unused))
+
+    def superseded(self) -> list[str]:
+        """The version folders that no new read needs."""
+        latest = self._latest_commit()
+        older = [version for version in self._versions() if latest and version < latest.version]
+        return [self._folder(version) for version in older if version not in latest.holders.values()]
+
+    def _new_version(self) -> int:
+        version = max(self._versions(), default=0) + 1
+        self._own_versions[version] = self._storage.claim(self._folder(version))
         return version
 
-    def _seal(self, version: OwnedFolder, schema: StructType) -> None:
-        draft = f"{version.root}/{_COMMIT_FILE}.draft"
-        self._storage.write_text(draft, schema.toNullable().json())
-        version.move(draft, f"{version.root}/{_COMMIT_FILE}")
-
-    def _state(self) -> _State:
-        versions = sorted(_numbers(self._storage.names(self._storage.root), "version"))
-        folders, schema_file = {}, None
-        for version in (f"{self._storage.root}/version={number}" for number in versions):
-            names = self._storage.names(version)
-            if _COMMIT_FILE in names:
-                folders |= {part: f"{version}/{_PART}={part}" for part in _numbers(names, _PART)}
-                schema_file = f"{version}/{_COMMIT_FILE}"
-        schema = schema_file and StructType.fromJson(json.loads(self._storage.read_text(schema_file)))
-        return _State(schema, folders, max(versions, default=0))
-
-
-def _numbers(names: list[str], label: str) -> list[int]:
-    return [int(name.removeprefix(f"{label}=")) for name in names if name.startswith(f"{label}=")]
+    def _seal(self, commit: _Commit) -> None:
+        path = f"{self._folder(commit.version)}/{_COMMIT_FILE}"
+        record = {"schema": commit.schema.toNullable().jsonValue(), "holders": list(commit.holders.items())}
+        self._storage.write_text(f"{path}.draft", json.dumps(record))
+        self._own_versions[commit.version].move(f"{path}.draft", path)
+
+    def _latest_commit(self) -> _Commit | None:
+        for version in reversed(self._versions()):
+            if self._storage.exists(path := f"{self._folder(version)}/{_COMMIT_FILE}"):
+                record = json.loads(self._storage.read_text(path))
+                return _Commit(version, StructType.fromJson(record["schema"]), dict(record["holders"]))
+        return None
+
+    def _versions(self) -> list[int]:
+        return self._numbered(self._storage.root, "version")
+
+    def _folder(self, version: int) -> str:
+        return f"{self._storage.root}/version={version}"
+
+    def _numbered(self, folder: str, label: str) -> list[int]:
+        names = self._storage.names(folder)
+        return sorted(int(name.removeprefix(f"{label}=")) for name in names if name.startswith(f"{label}="))
+
+
+class _Commit(NamedTuple):
+    version: int
+    schema: StructType
+    holders: dict[int, int]

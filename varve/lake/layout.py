@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from varve.runtime.storage import Footer, Storage, as_literal_glob
+from varve.runtime.storage import Footer, Storage, as_literal_glob, overlapped
 
 RAW_LAYER = "bronze"
 DATE_PARTS = ("year", "month", "day")
@@ -91,12 +91,16 @@ class LakeTable:
         fills file by file, it must also have its marker.
         """
         folders = self._dated_folders(first or dt.date.min, last or dt.date.max)
-        return list(self._holding_data(sorted(folders)))
+        return list(filter(None, overlapped(self._snapshot_in, sorted(folders))))
 
     def snapshot_as_of(self, day: dt.date | None = None) -> Snapshot | None:
         """The newest snapshot on or before ``day``, by default the newest of all."""
         folders = self._dated_folders(dt.date.min, day or dt.date.max)
-        return next(self._holding_data(sorted(folders, reverse=True)), None)
+        return next(filter(None, map(self._snapshot_in, sorted(folders, reverse=True))), None)
+
+    def folder_dates(self) -> list[dt.date]:
+        """The dates that have a folder, whether or not it holds a snapshot."""
+        return sorted(date for date, _ in self._dated_folders(dt.date.min, dt.date.max))
 
     def folder_prefix(self, columns: Iterable[str]) -> str:
         """The prefix that keeps new date folders apart from ``columns``. A table never drops its prefix."""
@@ -127,15 +131,12 @@ class LakeTable:
                     if date and first <= date <= last:
                         yield date, prefix
 
-    def _holding_data(self, folders: Iterable[tuple[dt.date, str]]) -> Iterator[Snapshot]:
-        storage = self.lake.storage
-        needs_marker = storage.renames_by_copying and not self.is_streamed
-        for date, prefix in folders:
-            path = self.path(date, prefix)
-            if needs_marker and not storage.exists(f"{path}/{MARKER}"):
-                continue
-            if sample_file := next(_data_files(storage, path), None):
-                yield Snapshot(self, date, prefix, sample_file)
+    def _snapshot_in(self, folder: tuple[dt.date, str]) -> Snapshot | None:
+        storage, path = self.lake.storage, self.path(*folder)
+        if storage.renames_by_copying and not storage.exists(f"{path}/{MARKER}") and not self.is_streamed:
+            return None
+        sample_file = next(_data_files(storage, path), None)
+        return Snapshot(self, *folder, sample_file) if sample_file else None
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,7 @@ class Snapshot:
     @cached_property
     def schema(self) -> StructType:
         """The columns in the files; the date stands only in the folder names."""
-        if recorded := self._footer.properties.get(SCHEMA_PROPERTY):
+        if recorded := self._footer.get(SCHEMA_PROPERTY):
             stored = StructType.fromJson(json.loads(recorded))
         else:
             stored = self.table.lake.spark.read.parquet(as_literal_glob(self.sample_file)).schema
@@ -169,7 +170,7 @@ class Snapshot:
 
     @property
     def uses_legacy_calendar(self) -> bool:
-        return _LEGACY_PROPERTY in self._footer.properties
+        return self._footer.get(_LEGACY_PROPERTY) is not None
 
     @cached_property
     def _footer(self) -> Footer:

@@ -14,13 +14,14 @@ from varve.functions.totals import exact_sum
 from varve.functions.variants import with_variants_as_text
 from varve.lake.catalog import register_history
 from varve.lake.inventory import list_files, stored_schemas
-from varve.lake.layout import DATE_PARTS, Lake
+from varve.lake.layout import DATE_PARTS, Lake, LakeTable
 from varve.lake.paths import SNAPSHOT, date_parts, folder_of_file, snapshot_folder
-from varve.lake.reader import read_as_of, read_history, stored_day_numbers
-from varve.lake.upkeep import apply_retention
+from varve.lake.reader import history_schema, read_as_of, read_history, stored_day_numbers
+from varve.lake.summaries import snapshot_sizes, snapshot_totals
+from varve.lake.upkeep import apply_retention, compact
 from varve.lake.writer import FileFormat, write_history, write_snapshot
 from varve.operators.timeline import Timeline
-from varve.runtime.sessions import concurrently
+from varve.runtime.sessions import concurrently, literal_table
 from varve.runtime.workspace import Workspace
 from varve.sources.files import exported_table
 
@@ -177,11 +178,45 @@ def snapshot_retention(spark: SparkSession, data_dir: str, keep_recent: int = 8)
     workspace = Workspace(spark)
     history = exported_table(spark, data_dir, "receivable_history")
     table = erp.laid_out(history, "receivables", Lake(spark, workspace.path("lake")))
-
-    def stored_rows(name: str) -> DataFrame:
-        return read_history(table).groupBy("snapshot_date").agg(F.count("*").alias(name))
-
-    before = workspace.store(stored_rows("rows_before"))
+    before = workspace.store(snapshot_totals(table).withColumnRenamed("row_count", "rows_before"))
     decisions = apply_retention(table, workspace.folder, keep_recent).select("snapshot_date", "decision")
-    after = stored_rows("rows_after")
+    after = snapshot_totals(table).withColumnRenamed("row_count", "rows_after")
     return decisions.join(before, "snapshot_date").join(after, "snapshot_date", "left").fillna(0, ["rows_after"])
+
+
+def ledger_totals(ledger: LakeTable) -> DataFrame:
+    """Per snapshot of a stored stock ledger: its rows, those without a partner, and the quantity moved."""
+    without_partner = F.count_if(F.isnull("partner_id")).alias("null_partner_rows")
+    return snapshot_totals(ledger, without_partner, exact_sum("quantity", 3).alias("quantity_total"))
+
+
+def ledger_repeats(ledger: LakeTable) -> DataFrame:
+    """Per snapshot of a stored stock ledger: its rows against its distinct rows, which shows overlapping loads."""
+    whole_row = history_schema(ledger, ledger.snapshots()).names
+    return (
+        snapshot_totals(ledger, by=whole_row)
+        .groupBy("snapshot_date")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            exact_sum(F.col("quantity") * F.col("row_count"), 3).alias("quantity_total"),
+        )
+    )
+
+
+def compacted_receivables(receivables: LakeTable, max_rows_per_file: int = 1_000_000) -> DataFrame:
+    """Compact a stored history of receivables, and report each snapshot's contents and files."""
+    rewritten = compact(receivables, max_rows_per_file)
+    before = literal_table(receivables.lake.spark, rewritten.items(), "snapshot_date date, files_before bigint")
+    ids, amount = F.count_distinct("receivable_id"), exact_sum("amount", 4)
+    contents = snapshot_totals(receivables, ids.alias("distinct_ids"), amount.alias("amount_total"))
+    return (
+        contents.join(snapshot_sizes(receivables).drop("row_count"), "snapshot_date")
+        .join(before, "snapshot_date", "left")
+        .select(
+            *contents.columns,
+            F.coalesce("files_before", "file_count").alias("files_before"),
+            F.col("file_count").alias("files_after"),
+            "largest_file_rows",
+        )
+    )

@@ -18,7 +18,7 @@ from varve.functions.names import column
 from varve.functions.types import merge_schemas
 from varve.lake.layout import DATA_FILES, LakeTable, Snapshot, date_part_names
 from varve.runtime.sessions import literal_table
-from varve.runtime.storage import as_literal_glob
+from varve.runtime.storage import as_literal_glob, overlapped
 
 # What a read can tell about the file of each row: its URI, its size and the row's place in it.
 _FILE_TYPE = "struct<file_path: string, file_size: bigint, row_index: bigint>"
@@ -67,14 +67,15 @@ def read_snapshots(
     lacks it. Pass ``schema`` to choose other columns or to settle a conflict of types; values are cast to
     it. ``file_column`` adds a struct that describes each row's file.
     """
+    stored_schemas = overlapped(lambda snapshot: snapshot.schema, snapshots)
     if schema is None:
-        schema = history_schema(table, snapshots)
+        schema = merge_schemas(stored_schemas) if snapshots else history_schema(table, [])
     if clash := {date_column, file_column} & {name.lower() for name in schema.names}:
         raise ValueError(f"{table.name} has its own column {clash.pop()!r}; ask for another name")
 
     alike = defaultdict(list)
-    for snapshot in snapshots:
-        alike[snapshot.prefix, snapshot.schema].append(snapshot)
+    for snapshot, stored in zip(snapshots, stored_schemas):
+        alike[snapshot.prefix, stored].append(snapshot)
     scans = [_scan(group, schema, date_column, file_column) for group in alike.values()]
     if scans:
         return reduce(DataFrame.union, scans)
@@ -85,7 +86,7 @@ def read_snapshots(
 def history_schema(table: LakeTable, snapshots: Sequence[Snapshot]) -> StructType:
     """The one schema that covers ``snapshots``; without any, the table's latest."""
     if snapshots:
-        return merge_schemas(snapshot.schema for snapshot in snapshots)
+        return merge_schemas(overlapped(lambda snapshot: snapshot.schema, snapshots))
     if latest := table.snapshot_as_of():
         return latest.schema
     if table.expected_schema is None:
@@ -93,26 +94,6 @@ def history_schema(table: LakeTable, snapshots: Sequence[Snapshot]) -> StructTyp
     return table.expected_schema
 
 
-def snapshot_sizes(table: LakeTable, snapshots: Sequence[Snapshot] | None = None) -> DataFrame:
-    """Per snapshot date: its rows, data files and bytes, and the rows in its fullest file.
-
-    No column is decoded, and the files are listed and opened by the cluster.
-    """
-    chosen = table.snapshots() if snapshots is None else snapshots
-    return (
-        read_snapshots(table, chosen, schema=StructType(), file_column="file")
-        .groupBy("snapshot_date", "file.file_path", "file.file_size")
-        .count()
-        .groupBy("snapshot_date")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("file_count"),
-            F.sum("file_size").alias("byte_count"),
-            F.max("count").alias("largest_file_rows"),
-        )
-    )
-
-
 def stored_day_numbers(table: LakeTable, day: dt.date, date_name: str, keys: Sequence[str]) -> DataFrame:
     """``keys`` and, as ``stored_day``, the raw number that the snapshot's files hold for a date column.
 

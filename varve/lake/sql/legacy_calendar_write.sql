@@ -8,5 +8,6 @@ WITH moved AS (
 )
 SELECT partner_id, day::VARCHAR AS founded_on, strftime(contact, '%Y-%m-%d %H:%M:%S.%f') AS last_contact_at,
        -- The Julian calendar has a leap day in the century years that the Gregorian one skips.
-       (day - DATE '1970-01-01' + if(day < '1582-10-15', march_year // 100 - march_year // 400 - 2, 0))::INT AS stored_day
+       (day - DATE '1970-01-01' + if(day < '1582-10-15', march_year // 100 - march_year // 400 - 2, 0))::INT
+           AS stored_day
 FROM moved

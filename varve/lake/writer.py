@@ -21,7 +21,8 @@ from varve.functions.times import calendar_day
 from varve.functions.types import SchemaConflict
 from varve.lake.layout import MARKER, LakeTable, Snapshot
 from varve.lake.paths import date_parts
-from varve.runtime.sessions import concurrently, in_session, with_settings
+from varve.runtime.sessions import in_session, with_settings
+from varve.runtime.storage import overlapped
 
 # The session settings behind each calendar. Spark has no per-write options for them.
 _CALENDAR_SETTINGS = {
@@ -36,7 +37,6 @@ _CALENDAR_SETTINGS = {
         "spark.sql.session.timeZone": "UTC",
     },
 }
-_MARKERS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -144,8 +144,9 @@ def write_history(
     one as many as its size calls for.
     """
     day, prefix = column(date_column), table.folder_prefix(history.columns)
-    if older := {str(snapshot.date): snapshot for snapshot in table.snapshots() if snapshot.prefix != prefix}:
-        if clash := history.where(day.cast("string").isin(*older)).select(day.cast("string")).first():
+    if prefix:
+        older = {str(snapshot.date): snapshot for snapshot in table.snapshots() if snapshot.prefix != prefix}
+        if clash := history.select(day.cast("string")).where(day.isin(list(older))).first():
             _require_same_folder(older[clash[0]], prefix)
     rows = history.hint("rebalance", day) if rebalance else history
     return replace_snapshots(rows, table, file_format, date_column, prefix)
@@ -163,8 +164,7 @@ def replace_snapshots(
     _dated_writer(rows, checked, names, prefix, file_format).save(table.root, mode="overwrite")
 
     dates = sorted(seen.get["dates"])
-    paths = [table.path(date, prefix) for date in dates]
-    concurrently(table.lake.spark, lambda path: _mark_complete(table, path), paths, _MARKERS_AT_ONCE)
+    overlapped(lambda date: _mark_complete(table, table.path(date, prefix)), dates)
     return dates
 
 

@@ -56,8 +56,9 @@ def _extend_walks(walks: DataFrame) -> DataFrame:
         F.lit(None),
         length + F.col("ended_length"),
     )
+    just_closed = F.isnull("next_target").alias("just_closed")
     return (
-        seen.select("source", continued_and_ended.alias("target", "length"), F.isnull("next_target").alias("just_closed"))
+        seen.select("source", continued_and_ended.alias("target", "length"), just_closed)
         .unionByName(walks.where(~is_open).withColumn("just_closed", F.lit(False)))
         .groupBy("source", "target")
         .agg(

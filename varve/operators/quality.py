@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.names import column
 from varve.lake.layout import LakeTable
 from varve.lake.writer import write_history
 from varve.operators.latest import Record, latest_rows
-from varve.operators.skew import with_key_aggregates
 from varve.operators.timeline import Timeline
 from varve.runtime.workspace import Workspace
 
@@ -87,31 +86,24 @@ def carried_over(history: DataFrame) -> DataFrame:
     """Per snapshot, how many rows pair one to one with an equal row of the previous snapshot.
 
     No key is needed: whole rows are compared. A snapshot ``is_identical`` to the one before if no row came
-    and none went, which may mean that a stale replica was copied.
+    and none went, which may mean that a stale replica was copied. Every row is counted under its own date and
+    under the next, so one aggregate compares all snapshots, and repeats are combined before its shuffle.
     """
+    timeline = Timeline.of(history)
     content = [column(name) for name in history.columns if name != "snapshot_date"]
-    counted = history.groupBy("snapshot_date", *content).agg(F.count("*").alias(_COPIES))
-    over_time = Window.partitionBy(*content).orderBy("snapshot_date")
-    was_present = F.lag("snapshot_date").over(over_time) == F.col("previous_date")
-    carried = F.when(was_present, F.least(_COPIES, F.lag(_COPIES).over(over_time))).otherwise(0)
+    now, before = "_varve_now", "_varve_before"
+    both_dates = F.stack(F.lit(2), "snapshot_date", F.lit(1), F.lit(0), "next_date", F.lit(0), F.lit(1))
     totals = (
-        Timeline.of(history)
-        .with_neighbours(counted)
-        .select("snapshot_date", "previous_date", "next_date", _COPIES, carried.alias("carried"))
-        .groupBy("snapshot_date", "previous_date", "next_date")
-        .agg(F.sum(_COPIES).alias("row_count"), F.sum("carried").alias("carried_rows"))
-    )
-
-    # Each snapshot also hands its size to the next one, which spares a second pass over the rows.
-    own = F.struct("previous_date", "row_count", "carried_rows")
-    handed = F.stack(F.lit(2), "snapshot_date", own, F.lit(None), "next_date", F.lit(None), "row_count")
-    unchanged = (F.col("own.carried_rows") == F.col("own.row_count")) & F.col("own.row_count").eqNullSafe(
-        F.col("previous_rows")
-    )
-    return (
-        totals.select(handed.alias("snapshot_date", "own", "previous_rows"))
-        .where(F.col("snapshot_date").isNotNull())
+        timeline.with_neighbours(history)
+        .select(*content, both_dates.alias("snapshot_date", now, before))
+        .where(F.isnotnull("snapshot_date"))
+        .groupBy("snapshot_date", *content)
+        .agg(F.sum(now).alias(now), F.sum(before).alias(before))
         .groupBy("snapshot_date")
-        .agg(F.max("own").alias("own"), F.max("previous_rows").alias("previous_rows"))
-        .select("snapshot_date", "own.*", unchanged.alias("is_identical"))
+        .agg(
+            F.sum(now).alias("row_count"),
+            F.sum(F.least(now, before)).alias("carried_rows"),
+            F.bool_and(F.col(now) == F.col(before)).alias("is_identical"),
+        )
     )
+    return timeline.with_neighbours(totals).select("snapshot_date", "previous_date", *totals.columns[1:])

@@ -22,8 +22,9 @@ def references(tables: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     # Both ends of a pair are looked up in one salted join, since either may be a hub.
     ends = pairs.select("*", F.stack(F.lit(2), "source", "target", "target", "source").alias("object_id", "other"))
     known = tables.select("object_id", F.lit(True).alias("is_known"))
+    is_known = F.bool_or("is_known").alias("is_known")
     return (
-        with_key_aggregates(ends, ["object_id"], [F.bool_or("is_known").alias("is_known")], spread_by="other", facts=known)
+        with_key_aggregates(ends, ["object_id"], [is_known], spread_by="other", facts=known)
         .groupBy("source", "target")
         .agg(F.count("is_known").alias("known_ends"))
         .where(F.col("known_ends") == 2)

@@ -5,86 +5,70 @@ Everything here works from fixed-size summaries, so no row is sorted or shuffled
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.names import column
-from varve.functions.totals import distinct_sketch
-from varve.sources.slices import Slices
-
-# The size of the quantile sketch. Its rank error is below 0.1%.
-_QUANTILE_SKETCH_SIZE = 4096
+from varve.functions.totals import aggregate_into_rows, distinct_sketch, quantile_cuts
 
 
 def column_cardinalities(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``row_count`` and ``null_count``, and a ``distinct_estimate``."""
 
-    def profile(value: Column) -> list[Column]:
+    def profile(name: str) -> list[Column]:
         return [
+            F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate"),
+            F.count_if(column(name).isNull()).alias("null_count"),
+            F.hll_sketch_estimate(distinct_sketch(column(name))).alias("distinct_estimate"),
         ]
 
-    return _per_column(rows, rows.columns, profile)
+    return aggregate_into_rows(rows, map(profile, rows.columns))
 
 
 def balanced_cuts(rows: DataFrame, columns: Sequence[str], slices: int) -> DataFrame:
     """For each integer column, the ``slices - 1`` values that divide its ``filled_rows`` about equally.
 
-    Every cut is a value of the column, and a frequent value may be several cuts. A KLL sketch is used
-    because ``percentile_approx`` works in doubles, which cannot tell ids above 2^53 apart.
+    Every cut is a value of the column, and a frequent value may be several cuts.
     """
-    if slices < 2:
-        raise ValueError("cuts need at least two slices")
 
-    def summary(value: Column) -> list[Column]:
-        sketch = F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE)
-        return [sketch.alias("sketch"), F.count(value).alias("filled_rows")]
+    def summary(name: str) -> list[Column]:
+        return [
+            F.lit(name).alias("column_name"),
+            quantile_cuts(column(name), slices).alias("cuts"),
+            F.count(column(name)).alias("filled_rows"),
+        ]
 
-    ranks = F.lit([step / slices for step in range(1, slices)])
-    cuts = F.when(F.col("filled_rows") > 0, F.kll_sketch_get_quantile_bigint("sketch", ranks))
     return (
-        _per_column(rows, columns, summary)
-        .select("column_name", F.posexplode(cuts).alias("cut_no", "cut_value"), "filled_rows")
+        aggregate_into_rows(rows, map(summary, columns))
+        .select("column_name", F.posexplode("cuts").alias("cut_no", "cut_value"), "filled_rows")
         .withColumn("cut_no", F.col("cut_no") + 1)
     )
 
 
-def balanced_slices(rows: DataFrame, split_column: str, count: int, spread_by: str | None = None) -> Slices:
-    """Slices that would hold about equally many of ``rows``, despite gaps in the ids and frequent values."""
-    cuts = balanced_cuts(rows, [split_column], count).collect() if count > 1 else []
-    return Slices(split_column, tuple(sorted(row.cut_value for row in cuts)), spread_by)
-
-
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.02) -> DataFrame:
     """The non-null values, as text, that at least ``min_share`` of all rows hold, with their rows.
 
     A first pass keeps ``2 / min_share`` candidates per column, which provably include every such value
-    (Misra and Gries, 1982). A second counts only those, exactly.
+    (Misra and Gries, 1982). A second counts those exactly, and all other rows together.
     """
     slots = {name: f"value_{position}" for position, name in enumerate(columns)}
     values = rows.select(*(column(name).alias(slot) for name, slot in slots.items()))
     found = values.stat.freqItems(list(slots.values()), min_share / 2)
-    candidates = found.select(*(F.col(name).cast("array<string>") for name in found.columns)).first()
+    candidates = found.select(*(F.array_compact(name).cast("array<string>") for name in found.columns)).first()
 
-    def cell(name: str, wanted: list[str | None]) -> Column:
+    def cell(name: str, wanted: list[str]) -> Column:
         text = F.col(slots[name]).cast("string")
-        kept = F.when(text.isin([value for value in wanted if value is not None]), text)
-        return F.struct(F.lit(name).alias("column_name"), kept.alias("key_value"))
+        return F.struct(F.lit(name).alias("column_name"), F.when(text.isin(wanted), text).alias("key_value"))
 
-    counted = (
+    all_rows = F.sum("estimated_rows").over(Window.partitionBy("column_name"))
+    return (
         values.select(F.inline(F.array(*map(cell, columns, candidates))))
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("share", F.col("estimated_rows") / all_rows)
+        .where(F.isnotnull("key_value") & (F.col("share") >= min_share))
+        .drop("share")
     )
-    share = F.col("estimated_rows") / F.sum("estimated_rows").over(Window.partitionBy("column_name"))
-    return counted.withColumn("share", share).where(F.isnotnull("key_value") & (F.col("share") >= min_share)).drop("share")
-
-
-def _per_column(rows: DataFrame, columns: Sequence[str], aggregates: Callable[[Column], list[Column]]) -> DataFrame:
-    """One scan that gives a row of ``aggregates`` for each of ``columns``."""
-    results = [F.struct(F.lit(name).alias("column_name"), *aggregates(column(name))) for name in columns]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

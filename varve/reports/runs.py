@@ -155,7 +155,8 @@ def missing_weeks(log: DataFrame, files: DataFrame, first: dt.date, last: dt.dat
 
 def reconcile(log: DataFrame, files: DataFrame) -> DataFrame:
     """Snapshots on which log and lake disagree: ``lost``, ``unlogged`` or, lacking a marker, ``uncommitted``."""
-    logged = log.where(has_status(WRITTEN)).groupBy(*SNAPSHOT).agg(F.count_distinct("attempt_id").alias("written_attempts"))
+    attempts = F.count_distinct("attempt_id").alias("written_attempts")
+    logged = log.where(has_status(WRITTEN)).groupBy(*SNAPSHOT).agg(attempts)
     counts = ["written_attempts", "file_count", "byte_count"]
     finding = (
         F.when(F.isnull("file_count"), "lost")

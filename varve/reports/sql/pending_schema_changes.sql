@@ -24,7 +24,8 @@ coming AS (
                    WHEN data_type IN ('char', 'varchar', 'nchar', 'nvarchar', 'text', 'ntext', 'xml',
                                       'uniqueidentifier', 'sql_variant') THEN 'string'
                    WHEN data_type IN ('binary', 'varbinary', 'image', 'geometry', 'geography') THEN 'binary'
-                   WHEN data_type IN ('datetime', 'datetime2', 'smalldatetime', 'datetimeoffset', 'time') THEN 'timestamp'
+                   WHEN data_type IN ('datetime', 'datetime2', 'smalldatetime', 'datetimeoffset', 'time')
+                       THEN 'timestamp'
                END AS lake_type
         FROM info_columns
         WHERE schema_name = 'dbo'

@@ -5,13 +5,19 @@ Table rows never pass through here; Spark's readers and writers move those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple, TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # The URI schemes of object stores, which have no real folders and rename by copying every file.
 _OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss")
+_REQUESTS_AT_ONCE = 8
+
+Item = TypeVar("Item")
+Answer = TypeVar("Answer")
 
 
 class Usage(NamedTuple):
@@ -19,11 +25,20 @@ class Usage(NamedTuple):
     bytes: int
 
 
-class Footer(NamedTuple):
-    """What a Parquet file says about itself. A file without rows names no codec."""
+class Footer:
+    """What a Parquet file says about itself."""
+
+    def __init__(self, metadata: JavaObject):
+        self._metadata = metadata
+
+    def get(self, key: str) -> str | None:
+        return self._metadata.getFileMetaData().getKeyValueMetaData().get(key)
 
-    properties: dict[str, str]
-    codec: str | None
+    @property
+    def codec(self) -> str | None:
+        """``None`` for a file without rows."""
+        groups = self._metadata.getBlocks()
+        return groups[0].getColumns()[0].getCodec().name().lower() if groups else None
 
 
 def as_literal_glob(path: str) -> str:
@@ -31,12 +46,18 @@ def as_literal_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in "{}[]*?\\" else char for char in path)
 
 
+def overlapped(request: Callable[[Item], Answer], items: Iterable[Item]) -> list[Answer]:
+    """Make one small storage request per item, several at a time, since each is mostly waiting."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, items))
+
+
 class Storage:
     """The Hadoop file system that holds ``root``, with the session's credentials and settings."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(root).getFileSystem(self._conf)
         self.root: str = self.qualify(root)
@@ -65,11 +86,7 @@ class Storage:
         return Usage(summary.getFileCount(), summary.getLength())
 
     def footer(self, path: str) -> Footer:
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        footer = reader.readFooter(self._conf, self._path(path))
-        groups = footer.getBlocks()
-        codec = groups[0].getColumns()[0].getCodec().name().lower() if len(groups) else None
-        return Footer(dict(footer.getFileMetaData().getKeyValueMetaData()), codec)
+        return Footer(self._parquet.readFooter(self._conf, self._path(path)))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -97,7 +114,7 @@ class Storage:
         self.make_folder(path)
         return OwnedFolder(self, self.qualify(path))
 
-    def _entries(self, folder: str) -> Iterator:
+    def _entries(self, folder: str) -> Iterator[JavaObject]:
         path = self._path(folder)
         if self._fs.isDirectory(path):
             entries = self._fs.listStatusIterator(path)
@@ -131,7 +148,7 @@ class OwnedFolder:
     def remove(self, path: str) -> None:
         self.storage._fs.delete(self._own(path), True)
 
-    def _own(self, path: str):
+    def _own(self, path: str) -> JavaObject:
         if not self.holds(path):
             raise PermissionError(f"{path} was not created by this run")
         return self.storage._path(path)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from varve.functions.names import column
 from varve.functions.times import calendar_day, wall_clock
+from varve.functions.totals import aggregate_into_rows
 
 # The days that the hybrid calendar lacks.
 _GAP_START, _GAP_END = dt.date(1582, 10, 5), dt.date(1582, 10, 14)
@@ -40,13 +41,13 @@ def values_at_risk(rows: DataFrame, table_name: str, checks: Sequence[tuple[str,
             return column(name)
         return F.coalesce(*(column(name)[member.name] for member in kind if isinstance(member.dataType, StringType)))
 
-    results = [
-        F.struct(
+    def counts(name: str, risk: str) -> list[Column]:
+        return [
+            F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.lit(risk).alias("risk"),
             F.count(checked(name)).alias("checked_values"),
             F.count_if(RISKS[risk](checked(name))).alias("affected_values"),
-        )
-        for name, risk in checks
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.lit(table_name).alias("table_name"), F.inline("results"))
+        ]
+
+    return aggregate_into_rows(rows, (counts(name, risk) for name, risk in checks))

@@ -12,6 +12,7 @@ class Dialect:
 
     The three queries return the relations of ``varve.sources.catalog.Catalog``, less ``database_name``.
     Columns of ``variant_types`` are wrapped in ``text_cast``, in which ``%s`` stands for the quoted name.
+    ``sample`` follows a table's name to read about ``percent`` of its rows.
     ``exact_types`` restores the Spark type of source types that Spark's reader widens.
     """
 
@@ -25,6 +26,7 @@ class Dialect:
     variant_types: tuple[str, ...]
     text_cast: str
     remainder: str
+    sample: str
     exact_types: Mapping[str, str] = field(default_factory=dict)
 
     def quote(self, *names: str) -> str:
@@ -48,6 +50,7 @@ SQL_SERVER = Dialect(
     variant_types=("sql_variant",),
     text_cast="CAST(%s AS VARCHAR(MAX))",
     remainder="{} % {}",
+    sample="TABLESAMPLE ({percent:.10f} PERCENT)",
 )
 
 # Derby's catalog has no row counts, so every table counts as populated until it is read.
@@ -71,6 +74,7 @@ DERBY = Dialect(
     variant_types=(),
     text_cast="RTRIM(CAST(%s AS CHAR(254)))",
     remainder="MOD({}, {})",
+    sample="WHERE RANDOM() * 100 < {percent:.10f}",
     exact_types={"SMALLINT": "smallint"},
 )
 

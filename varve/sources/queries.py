@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from varve import erp
 from varve.sources import audit, catalog
 from varve.sources.files import exported_catalog, exported_table, exported_tables
+from varve.sources.jdbc import Connection, JdbcSource
+from varve.sources.slices import Slices
+
+WAREHOUSE_SUMMARY = """
+    SELECT "warehouse_no", CAST(COUNT(*) AS BIGINT) AS "row_count",
+           CAST(COUNT("partner_id") AS BIGINT) AS "partner_rows",
+           MIN("move_id") AS "min_move_id", MAX("move_id") AS "max_move_id",
+           MAX("recorded_at") AS "last_recorded_at"
+    FROM "stock_moves" GROUP BY "warehouse_no"
+"""
 
 
 def populated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +90,21 @@ def lossy_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     audits = [audit.values_at_risk(exported_table(spark, data_dir, name), name, checks[name]) for name in checks]
     return reduce(DataFrame.union, audits)
+
+
+def partners_over_jdbc(spark: SparkSession, connection: Connection) -> DataFrame:
+    """All partners from the database, with the binary and the date column shown as text."""
+    partners = JdbcSource(connection).read_table(spark, "partners")
+    return partners.withColumns({"founded_on": F.col("founded_on").cast("string"), "logo": F.hex("logo")})
+
+
+def warehouse_summary(spark: SparkSession, connection: Connection, query: str = WAREHOUSE_SUMMARY) -> DataFrame:
+    """The stock ledger's exact counts and key bounds per warehouse, worked out by the database."""
+    return JdbcSource(connection).read_query(spark, query)
+
+
+def ledger_in_slices(connection: Connection, known_partners: DataFrame, count: int = 8) -> DataFrame:
+    """The stock ledger over ``count`` connections, cut by the range of partner ids that earlier runs saw."""
+    lower, upper = known_partners.agg(F.min("partner_id"), F.max("partner_id")).first()
+    slices = Slices.even("partner_id", lower, upper, count)
+    return JdbcSource(connection).read_table(known_partners.sparkSession, "stock_moves", slices)

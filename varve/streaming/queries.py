@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from varve import erp
 from varve.functions.totals import exact_sum
 from varve.lake.paths import classified_files
-from varve.lake.reader import read_history
+from varve.lake.summaries import snapshot_totals
 from varve.operators.current import LastKnownValues
 from varve.runtime.workspace import Workspace
 from varve.sources.files import exported_table
@@ -22,15 +22,9 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = exported_table(spark, data_dir, "stock_moves")
     table = erp.table_for(moves, "stock_moves")
     replay(moves, lambda stream: land(stream, table, "recorded_at"), arrival=F.to_date("recorded_at"))
-    return (
-        read_history(table, date_column="landing_date")
-        .groupBy("landing_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.to_date("moved_at") < F.col("landing_date")).alias("back_dated_rows"),
-            exact_sum("quantity", 3).alias("quantity_total"),
-        )
-    )
+    back_dated = F.count_if(F.to_date("moved_at") < F.col("snapshot_date")).alias("back_dated_rows")
+    totals = snapshot_totals(table, back_dated, exact_sum("quantity", 3).alias("quantity_total"))
+    return totals.withColumnRenamed("snapshot_date", "landing_date")
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
-"""Feeding a stored table to a streaming job, to build that job's state from past data."""
+"""Feeding a stored table to a streaming job, to see what that job makes of past data."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from varve.runtime.sessions import with_settings
 from varve.runtime.storage import as_literal_glob
 from varve.runtime.workspace import Workspace
 
 _BATCH = "replay_batch"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -37,22 +39,30 @@ def replay(
     Rows with the same ``arrival`` value come in one batch. By default they are dealt out one by one, so that
     copies are parted and nothing is in order.
     """
-    spark = rows.sparkSession
-    workspace = Workspace(spark)
-    pending, inbox = workspace.path("pending"), workspace.path("inbox")
+    workspace = Workspace(rows.sparkSession)
+    storage, pending, inbox = workspace.storage, workspace.path("pending"), workspace.path("inbox")
     turn = F.monotonically_increasing_id() if arrival is None else F.xxhash64(arrival)
     rows.withColumn(_BATCH, F.pmod(turn, F.lit(runs * batches_per_run))).write.partitionBy(_BATCH).parquet(pending)
-    workspace.storage.make_folder(inbox)
+    batches = {
+        name: storage.usage(f"{pending}/{name}").files for name in storage.names(pending) if name.startswith(_BATCH)
+    }
+    session = _sized_for(rows.sparkSession, max(batches.values(), default=0))
+    storage.make_folder(inbox)
 
     for run in range(runs):
-        files = 0
-        for batch in range(run * batches_per_run, (run + 1) * batches_per_run):
-            if workspace.storage.exists(folder := f"{pending}/{_BATCH}={batch}"):
-                files += workspace.storage.usage(folder).files
-                workspace.folder.move(folder, f"{inbox}/{batch}")
+        delivery = list(batches)[run::runs]
+        for name in delivery:
+            workspace.folder.move(f"{pending}/{name}", f"{inbox}/{name}")
+        files_per_batch = math.ceil(sum(map(batches.get, delivery)) / batches_per_run) or 1
         stream = (
-            spark.readStream.schema(rows.schema)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=max(1, math.ceil(files / batches_per_run)))
+            session.readStream.schema(rows.schema)
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
             .parquet(as_literal_glob(inbox))
         )
         drain(job(stream), workspace.path("progress"))
+
+
+def _sized_for(spark: SparkSession, input_splits: int) -> SparkSession:
+    """Every state partition commits files in every batch and none is ever coalesced, so use no more than needed."""
+    partitions = min(int(spark.conf.get(_PARTITIONS)), max(2, 2 * input_splits))
+    return with_settings(spark, {_PARTITIONS: str(partitions)})
