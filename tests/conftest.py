@@ -14,10 +14,10 @@ from varve.runtime.sessions import literal_table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """Its time zone is not UTC and has daylight saving, because no result may depend on that."""
+    """It retries a failed task once, and its time zone has daylight saving. No result may depend on either."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

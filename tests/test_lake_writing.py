@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -41,6 +42,19 @@ def test_the_input_is_read_once(spark, lake):
     assert reads.value == 5
 
 
+def test_tasks_that_die_halfway_and_are_retried_double_nothing(spark, lake):
+    def die_on_first_attempt(rows):
+        yield from rows
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    numbers = spark.sparkContext.parallelize(zip(range(4000)), 2).mapPartitions(die_on_first_attempt)
+    flaky, table = spark.createDataFrame(numbers, "id int"), lake.table("erp", "t")
+    for mode, copies in (("overwrite", 1), ("overwrite", 1), ("append", 2)):
+        assert write_snapshot(flaky, table, MONDAY, mode=mode).row_count == 4000
+        assert rows_of(read_as_of(table), "id") == bag(*list(zip(range(4000))) * copies)
+
+
 def test_a_rerun_replaces_its_own_day_only(spark, lake):
     table = lake.table("erp", "t")
     same_day_of_month = write_snapshot(spark.range(3), table, dt.date(2025, 10, 1))

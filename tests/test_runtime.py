@@ -14,6 +14,12 @@ def test_workspace_lies_in_the_shared_checkpoint_folder(spark):
     assert local_path(Workspace(spark).folder.root).parent == local_path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_stored_tables_keep_old_dates_on_a_cluster_that_prefers_the_legacy_calendar(spark):
+    session = with_settings(spark, {"spark.sql.parquet.datetimeRebaseModeInWrite": "LEGACY"})
+    in_gap = session.sql("SELECT DATE '1582-10-10' AS day")
+    assert rows_of(Workspace(session).store(in_gap)) == rows_of(in_gap)
+
+
 def test_only_a_newly_created_folder_can_be_cleaned(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
     (tmp_path / "mine-not").mkdir()

@@ -13,6 +13,7 @@ from varve.functions.totals import sum_or_zero
 from varve.lake.layout import LakeTable
 from varve.lake.reader import read_snapshots
 from varve.lake.writer import FileFormat
+from varve.runtime.sessions import exact_writer
 from varve.runtime.storage import as_literal_glob
 
 _SOURCE, _LAKE, _DATE = "source_copies", "lake_copies", "_varve_date"
@@ -51,7 +52,7 @@ def verify_snapshot(source: DataFrame, table: LakeTable, day: dt.date, differenc
     stored = read_snapshots(table, snapshots, schema=schema, date_column=_DATE).drop(_DATE)
 
     unequal = count_copies(source, stored).where(F.col(_SOURCE) != F.col(_LAKE))
-    unequal.write.parquet(differences_path)
+    exact_writer(unequal).parquet(differences_path)
     differences = source.sparkSession.read.schema(unequal.schema).parquet(as_literal_glob(differences_path))
 
     surplus = F.col(_SOURCE) - F.col(_LAKE)

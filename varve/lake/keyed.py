@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.runtime.sessions import literal_table
+from varve.runtime.sessions import exact_writer, literal_table
 from varve.runtime.storage import OwnedFolder, Storage, as_literal_glob
 
 _PART = "table_part"
@@ -76,7 +76,7 @@ class KeyedTable:
         latest, version = self._latest_commit(), self._new_version()
         holders = latest.holders if latest else {}
         balanced = rows.withColumn(_PART, self._part_of).hint("rebalance", _PART)
-        balanced.write.mode("append").partitionBy(_PART).parquet(self._folder(version))
+        exact_writer(balanced).mode("append").partitionBy(_PART).parquet(self._folder(version))
         written = self._numbered(self._folder(version), _PART)
         self._seal(_Commit(version, rows.schema, holders | dict.fromkeys(written, version)))
 

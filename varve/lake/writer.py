@@ -21,15 +21,12 @@ from varve.functions.times import calendar_day
 from varve.functions.types import SchemaConflict
 from varve.lake.layout import MARKER, LakeTable, Snapshot
 from varve.lake.paths import date_parts
-from varve.runtime.sessions import in_session, with_settings
+from varve.runtime.sessions import PROLEPTIC_WRITES, in_session, with_settings
 from varve.runtime.storage import overlapped
 
 # The session settings behind each calendar. Spark has no per-write options for them.
 _CALENDAR_SETTINGS = {
-    "proleptic": {
-        "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
-        "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
-    },
+    "proleptic": PROLEPTIC_WRITES,
     "legacy": {
         "spark.sql.parquet.datetimeRebaseModeInWrite": "LEGACY",
         "spark.sql.parquet.int96RebaseModeInWrite": "LEGACY",

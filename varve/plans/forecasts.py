@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Predictor
@@ -14,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.times import wall_clock
+from varve.functions.times import calendar_day
 from varve.ingest.runlog import FAILED, WRITTEN
 from varve.lake.paths import TABLE
 from varve.operators.skew import with_key_aggregates
@@ -25,8 +24,15 @@ from varve.sources.dialects import SQL_SERVER
 
 # SQL Server types whose values are stored outside the row, besides those declared with unlimited length.
 _LARGE_OBJECT_TYPES = ("text", "ntext", "image", "xml")
-_UNTRAINED_DURATION_MS = 1000
-_LONGEST_DURATION_MS = 2**63
+
+_UNTRAINED_DURATION_MS = 1000.0
+_LONGEST_DURATION_MS = 2.0**63
+_ROWS_WORTH_THE_OVERHEAD = 10_000
+
+# A table's failure rate starts from some days without failures, so that one early failure does not brand it.
+_ASSUMED_GOOD_DAYS = 5
+_RECENT_DAYS = 4
+_LARGE_TABLE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -37,9 +43,9 @@ class LinearModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, estimator: Predictor, examples: DataFrame, label: Column, features: list[str]) -> LinearModel:
-        vectors = examples.select(label.alias("label"), array_to_vector(F.array(*features)).alias("features"))
-        model = estimator.fit(vectors)
+    def fit(cls, estimator: Predictor, examples: DataFrame, features: Collection[str]) -> LinearModel:
+        """``examples`` have the ``features`` and the label and weight columns that ``estimator`` names."""
+        model = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
         return cls(model.intercept, dict(zip(features, map(float, model.coefficients.toArray()))))
 
     def score(self) -> Column:
@@ -48,7 +54,7 @@ class LinearModel:
 
 def growth_forecast(log: DataFrame, day: dt.date, min_points: int = 3) -> DataFrame:
     """Each table's ``forecast_rows`` on ``day``, at least 1, by a least-squares line through its row counts."""
-    on_that_day = F.regr_intercept("row_count", F.datediff("snapshot_date", F.lit(day)))
+    on_that_day = F.regr_intercept("row_count", F.datediff("snapshot_date", calendar_day(day)))
     return (
         row_count_series(log)
         .groupBy(*TABLE)
@@ -69,71 +75,67 @@ def predicted_durations(log: DataFrame, columns: DataFrame, cutoff: dt.date) ->
     more as rows grow.
     """
     timed = log.where(has_status(WRITTEN) & (F.col("duration_ms") > 0) & (F.col("row_count") > 0))
-    attempts = distinct_attempts(timed, *TABLE, "snapshot_date", "duration_ms", "row_count")
-    size = F.log10("row_count")
+    is_past = (F.col("snapshot_date") < calendar_day(cutoff)).alias("is_past")
+    attempts = distinct_attempts(timed, *TABLE, "duration_ms", "row_count", is_past)
+    shaped = with_key_aggregates(attempts, TABLE, _shape_counts(), spread_by="attempt_id", facts=in_schema(columns))
+
+    size, bulk = F.log10("row_count"), 1 / (1 + _ROWS_WORTH_THE_OVERHEAD / F.col("row_count"))
     features = {f"size_above_{knot}": F.greatest(size - knot, F.lit(0.0)) for knot in (0, 2, 3, 4, 5, 6)}
-    bulk = 1 / (1 + 10_000 / F.col("row_count"))
     features |= {f"bulk_{name}": bulk * value for name, value in _shape_features().items()}
-    examples = Workspace(log.sparkSession).store(
-        _with_table_shape(attempts, columns).withColumns(features).select("attempt_id", "snapshot_date", "duration_ms", *features)
-    )
+    examples = shaped.withColumns(features).select("attempt_id", "is_past", "duration_ms", *features)
+    examples = Workspace(log.sparkSession).store(examples)
 
-    is_past = F.col("snapshot_date") < cutoff
-    predicted = F.lit(float(_UNTRAINED_DURATION_MS))
-    if not examples.where(is_past).isEmpty():
-        estimator = LinearRegression(solver="normal", regParam=0.001)
-        model = LinearModel.fit(estimator, examples.where(is_past), F.log("duration_ms"), list(features))
-        predicted = F.exp(F.least(F.greatest(model.score(), F.lit(0.0)), F.lit(math.log(_LONGEST_DURATION_MS))))
-    return examples.where(~is_past).select("attempt_id", "duration_ms", predicted.alias("predicted_ms"))
+    past = examples.where("is_past").withColumn("label", F.log("duration_ms"))
+    predicted = F.lit(_UNTRAINED_DURATION_MS)
+    if not past.isEmpty():
+        model = LinearModel.fit(LinearRegression(solver="normal", regParam=0.001), past, features)
+        predicted = F.least(F.greatest(F.exp(model.score()), F.lit(1.0)), F.lit(_LONGEST_DURATION_MS))
+    return examples.where("NOT is_past").select("attempt_id", "duration_ms", predicted.alias("predicted_ms"))
 
 
 def failure_risks(log: DataFrame, columns: DataFrame, cutoff: dt.date) -> DataFrame:
     """Learn from the attempts started before ``cutoff``, and give each later one its ``risk`` of failing.
 
-    A logistic regression weighs the table's shape, its record on earlier days, and how its database has
-    fared so far that day. All of that is known when the attempt starts. ``failed`` is the actual outcome.
+    A logistic regression weighs the table's shape, size and failures on earlier days, so every risk is known
+    before the day's run starts. It trains on one weighted example per table, day and outcome, which keeps a
+    table that is retried without end small. ``failed`` is the actual outcome.
     """
-    attempts = distinct_attempts(
-        log,
-        *TABLE,
-        "started_at",
-        F.to_date("started_at").alias("day"),
-        (F.hour("started_at") * 3600 + F.minute("started_at") * 60 + F.second("started_at")).alias("second"),
-        has_status(FAILED).alias("failed"),
-        "row_count",
+    table_day, is_past = [*TABLE, "day"], F.col("day") < calendar_day(cutoff)
+    day, failed = F.to_date("started_at").alias("day"), has_status(FAILED).alias("failed")
+    attempts = distinct_attempts(log, *TABLE, day, failed, "row_count")
+    daily = attempts.groupBy(*table_day).agg(
+        F.count_if("failed").alias("failures"),
+        F.count_if(~F.col("failed")).alias("others"),
+        F.max("row_count").alias("row_count"),
     )
-    workspace = Workspace(log.sparkSession)
-    attempts = workspace.store(_with_table_shape(attempts, columns))
-    features, described = _shape_features(), attempts
-    for keys, record in (
-        ([*TABLE, "day"], _table_record(attempts)),
-        (["database_name", "day", "second"], _database_record(attempts)),
-    ):
-        names = [name for name in record.columns if name not in keys]
-        values = [F.max(name).alias(name) for name in names]
-        described = with_key_aggregates(described, keys, values, spread_by="attempt_id", facts=record)
-        features |= {name: F.coalesce(name, F.lit(0.0)) for name in names}
-    examples = workspace.store(described.withColumns(features).select("attempt_id", "started_at", "failed", *features))
-
-    is_past, label = F.col("started_at") < wall_clock(cutoff), F.col("failed").cast("double")
-    base_rate = examples.where(is_past).agg(F.avg(label)).first()[0] or 0.0
-    risk = F.lit(base_rate)
-    if 0 < base_rate < 1:
-        estimator = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4)
-        risk = 1 / (1 + F.exp(-LinearModel.fit(estimator, examples.where(is_past), label, list(features)).score()))
-    return examples.where(~is_past).select("attempt_id", "failed", risk.alias("risk"))
-
-
-def _with_table_shape(attempts: DataFrame, columns: DataFrame) -> DataFrame:
-    """Count the columns of each attempt's table; all counts are 0 for a table that the catalog lacks."""
+    shapes = in_schema(columns).groupBy(*TABLE).agg(*_shape_counts())
+    features = _shape_features() | _track_record_features()
+    examples = daily.join(shapes, TABLE, "left").fillna(0).withColumns(features).fillna(0)
+    examples = Workspace(log.sparkSession).store(examples.select(*table_day, "failures", "others", *features))
+
+    failures, others = examples.where(is_past).agg(F.sum("failures"), F.sum("others")).first()
+    risk = F.lit(1.0 if failures else 0.0)
+    if failures and others:
+        outcomes = F.stack(F.lit(2), F.lit(1), "failures", F.lit(0), "others").alias("label", "weight")
+        past = examples.where(is_past).select(*features, outcomes).where(F.col("weight") > 0)
+        estimator = LogisticRegression(weightCol="weight", regParam=0.005, maxIter=25, tol=1e-4)
+        risk = 1 / (1 + F.exp(-LinearModel.fit(estimator, past, features).score()))
+
+    risks = examples.where(~is_past).select(*table_day, risk.alias("risk"))
+    scored = with_key_aggregates(
+        attempts.where(~is_past), table_day, [F.max("risk").alias("risk")], spread_by="attempt_id", facts=risks
+    )
+    return scored.select("attempt_id", "failed", "risk")
+
+
+def _shape_counts() -> list[Column]:
+    """Aggregates over a table's rows in the column catalog."""
     kind = F.col("data_type")
-    counts = [
+    return [
         F.count(kind).alias("column_count"),
         F.count_if(kind.isin(*_LARGE_OBJECT_TYPES) | (F.col("max_length") == -1)).alias("large_columns"),
         F.count_if(kind.isin(*SQL_SERVER.variant_types)).alias("variant_columns"),
     ]
-    catalogued = in_schema(columns).select(*TABLE, kind, "max_length")
-    return with_key_aggregates(attempts, TABLE, counts, spread_by="attempt_id", facts=catalogued)
 
 
 def _shape_features() -> dict[str, Column]:
@@ -145,28 +147,14 @@ def _shape_features() -> dict[str, Column]:
     }
 
 
-def _table_record(attempts: DataFrame) -> DataFrame:
-    """Per table and day, how the table fared on earlier days. Its window holds one row per day."""
-    daily = attempts.groupBy(*TABLE, "day").agg(
-        F.bool_or("failed").cast("double").alias("failed"), F.max("row_count").alias("row_count")
-    )
+def _track_record_features() -> dict[str, Column]:
+    """On one row per table and day: how the table fared on the days before."""
     in_order = Window.partitionBy(*TABLE).orderBy("day")
-    ever = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return daily.select(
-        *TABLE,
-        "day",
-        F.lag("failed").over(in_order).alias("failed_last_time"),
-        F.avg("failed").over(in_order.rowsBetween(-4, -1)).alias("recent_failure_rate"),
-        (F.sum("failed").over(ever) / (F.count("failed").over(ever) + 5)).alias("failure_rate"),
-        F.greatest(F.log10(F.max("row_count").over(ever)) - 5, F.lit(0.0)).alias("size_above_5"),
-    )
-
-
-def _database_record(attempts: DataFrame) -> DataFrame:
-    """Per database and second, how its earlier attempts of that day went. Its window holds one row per second."""
-    moments = attempts.groupBy("database_name", "day", "second").agg(
-        F.count_if("failed").alias("failures"), F.count("*").alias("attempts")
-    )
-    earlier = Window.partitionBy("database_name", "day").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    rate = F.sum("failures").over(earlier) / (F.sum("attempts").over(earlier) + 5)
-    return moments.select("database_name", "day", "second", rate.alias("failure_rate_today"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    share = F.col("failures") / (F.col("failures") + F.col("others"))
+    return {
+        "last_failure_rate": F.lag(share).over(in_order),
+        "recent_failure_rate": F.avg(share).over(in_order.rowsBetween(-_RECENT_DAYS, -1)),
+        "failure_rate": F.sum(share).over(earlier) / (F.count("*").over(earlier) + _ASSUMED_GOOD_DAYS),
+        "large_size": F.greatest(F.log10(F.max("row_count").over(earlier) / _LARGE_TABLE_ROWS), F.lit(0.0)),
+    }

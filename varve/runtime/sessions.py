@@ -10,19 +10,26 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, SparkNoSuchElementException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Under these settings Parquet keeps every date and time as it is, however old.
+PROLEPTIC_WRITES = {
+    "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` in which ``settings`` hold. Other jobs on ``spark`` never see them."""
-    if all(spark.conf.get(key) == value for key, value in settings.items()):
-        return spark
+    with contextlib.suppress(SparkNoSuchElementException):
+        if all(spark.conf.get(key) == value for key, value in settings.items()):
+            return spark
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         # A session may list options that came too late to apply to the running application. Spark refuses those.
@@ -45,6 +52,11 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
         session.catalog.dropGlobalTempView(view)
 
 
+def exact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for the library's own tables, which must keep every value whatever calendar the cluster prefers."""
+    return in_session(rows, with_settings(rows.sparkSession, PROLEPTIC_WRITES)).write
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of parameters as a table whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from varve.runtime.sessions import exact_writer
 from varve.runtime.storage import Storage, as_literal_glob
 
 
@@ -60,5 +61,5 @@ class Workspace:
 
     def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
         path = self.path(f"table-{next(self._numbers)}")
-        rows.write.parquet(path)
+        exact_writer(rows).parquet(path)
         return path, self.spark.read.schema(rows.schema).parquet(as_literal_glob(path))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from varve.runtime.sessions import with_settings
+from varve.runtime.sessions import exact_writer, with_settings
 from varve.runtime.storage import as_literal_glob
 from varve.runtime.workspace import Workspace
 
@@ -42,7 +42,8 @@ def replay(
     workspace = Workspace(rows.sparkSession)
     storage, pending, inbox = workspace.storage, workspace.path("pending"), workspace.path("inbox")
     turn = F.monotonically_increasing_id() if arrival is None else F.xxhash64(arrival)
-    rows.withColumn(_BATCH, F.pmod(turn, F.lit(runs * batches_per_run))).write.partitionBy(_BATCH).parquet(pending)
+    batched = rows.withColumn(_BATCH, F.pmod(turn, F.lit(runs * batches_per_run)))
+    exact_writer(batched).partitionBy(_BATCH).parquet(pending)
     batches = {
         name: storage.usage(f"{pending}/{name}").files for name in storage.names(pending) if name.startswith(_BATCH)
     }

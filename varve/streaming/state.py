@@ -17,7 +17,15 @@ from varve.operators.latest import latest_rows
 from varve.operators.skew import with_key_aggregates
 from varve.reports.attempts import has_status
 from varve.reports.listing import snapshot_folders
-from varve.runtime.sessions import literal_table
+from varve.runtime.sessions import in_session, literal_table, with_settings
+
+# Without a watermark no state expires, so it is kept on executors' disks and not on their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def upsert_each_batch(stream: DataFrame, upsert: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -40,6 +48,9 @@ class _RunningTotals:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _follow(self, totals: DataFrame) -> DataStreamWriter:
+        return upsert_each_batch(in_session(totals, with_settings(totals.sparkSession, _STATE_ON_DISK)), self._replace)
+
     def _replace(self, totals: DataFrame) -> None:
         self._table.upsert(totals, lambda stored, new: stored.join(new, self._keys, "anti").unionByName(new))
 
@@ -53,7 +64,7 @@ class PartitionRegister(_RunningTotals):
     def follow(self, notifications: DataFrame) -> DataStreamWriter:
         """``notifications`` are ``classified_files``, one row for each file."""
         complete = snapshot_folders(notifications).where((F.col("file_count") > 0) & F.isnotnull("committed_at"))
-        return upsert_each_batch(complete.select(*SNAPSHOT, "committed_at", "file_count", "byte_count"), self._replace)
+        return self._follow(complete.select(*SNAPSHOT, "committed_at", "file_count", "byte_count"))
 
 
 class HourlyLoad(_RunningTotals):
@@ -75,7 +86,7 @@ class HourlyLoad(_RunningTotals):
                 sum_or_zero("duration_ms").alias("busy_ms"),
             )
         )
-        return upsert_each_batch(totals, self._replace)
+        return self._follow(totals)
 
 
 class TableHealth:
