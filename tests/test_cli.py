@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from tests.support import bag, rows_of
-from varve import Connection, read_as_of, read_run_log
+from varve import Connection, Lake, read_as_of, read_run_log
 from varve.cli import REPORTS, main
 from varve.sources.dialects import DERBY
 
@@ -35,6 +35,22 @@ def test_a_week_from_the_command_line(spark, lake, tmp_path):
         assert spark.read.parquet(str(tmp_path / findings)).isEmpty()
 
 
+def test_increments_and_verification_follow_a_growing_table(spark, lake, tmp_path):
+    ledger = str(tmp_path / "export" / "ledger.parquet")
+    where = ["--lake-root", lake.root, "--database", "erp", "--export", str(tmp_path / "export")]
+    increment = ["increment", *where, "--table", "ledger", "--cursor-column", "id", "--run-date"]
+    verify = ["verify", *where, "--table", "ledger", "--run-date", "2026-02-23", "--differences"]
+
+    spark.range(3).write.parquet(ledger)
+    assert main(["ingest", *where, "--run-date", "2026-02-23"]) == main([*increment, "2026-02-23"]) == 0
+    assert main([*verify, str(tmp_path / "before")]) == 0
+
+    spark.range(3, 5).write.mode("append").parquet(ledger)
+    assert main([*increment, "2026-03-02"]) == 0
+    assert main([*verify, str(tmp_path / "after")]) == 1
+    assert rows_of(read_as_of(Lake(spark, lake.root, "increments").table("erp", "ledger")), "id") == bag((3,), (4,))
+
+
 def test_a_database_is_ingested_at_one_instant(spark, lake, monkeypatch):
     # A made-up login, which the embedded database does not check.
     monkeypatch.setenv("SOURCE_PASSWORD", "hunter2")

@@ -125,7 +125,7 @@ def test_resuming_a_rerun_does_not_count_what_an_earlier_run_wrote(spark, lake):
 
 def test_a_record_cut_short_counts_as_not_done(spark, lake):
     run_ingest(spark, FakeSource(a=spark.range(1)), "erp", lake.root, DAY)
-    [record] = local_path(lake.root).glob("_runs/erp/run=1/[0-9]*.json")
+    [record] = local_path(lake.root).glob("_runs/bronze/erp/run=1/[0-9]*.json")
     lake.storage.write_text(str(record), record.read_text()[:-20], overwrite=True)
 
     source = FakeSource(a=spark.range(1))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import bag, files_under, local_path, plan_of, rows_of
-from varve import read_as_of, read_history, register_history, write_history, write_snapshot
+from varve import FileFormat, read_as_of, read_history, register_history, write_history, write_snapshot
+from varve.functions.times import utc_text
 from varve.functions.types import SchemaConflict
 
 DATES = [dt.date(2025, 11, 30), dt.date(2025, 12, 29), dt.date(2026, 1, 5), dt.date(2026, 2, 1)]
@@ -73,6 +74,15 @@ def test_snapshots_from_other_writers_are_read(table):
     assert rows_of(read_history(table, DATES[3]), "id") == bag((3,), (2**40,))
 
 
+def test_a_history_may_mix_both_calendars(spark, lake, frame, database):
+    table, rows = lake.table("erp", "t"), frame("at timestamp_ntz", (dt.datetime(2025, 3, 9, 2, 30),))
+    write_snapshot(rows, table, DATES[0])
+    write_snapshot(rows, table, DATES[1], FileFormat(calendar="legacy"))
+
+    for history in (read_history(table), spark.table(register_history(table, database))):
+        assert rows_of(history.select(utc_text(F.col("at")))) == bag(*[("2025-03-09 02:30:00.000000",)] * 2)
+
+
 def test_a_conflict_of_types_needs_an_explicit_schema(table, frame):
     write_snapshot(frame("id string", ("x",)), table, DATES[3])
     with pytest.raises(SchemaConflict):

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import plan_of
 from varve.operators import queries as operators
+from varve.plans import queries as plans
 from varve.reports import queries as reports
 from varve.sources import queries as sources
 
@@ -28,6 +29,7 @@ def plan(spark, test_data):
         (sources.lossy_value_audit, "struct<as_text:string>", "remark"),
         (operators.snapshot_diff, "EqualTo(snapshot_date,", "notes"),
         (operators.database_as_of_report, "In(snapshot_date, [", "trade_name"),
+        (plans.balanced_split_bounds, "struct<move_id:bigint,partner_id:bigint>", "remark"),
         (reports.ingest_metrics, "EqualTo(status,written)", "error_message"),
     ],
 )

@@ -11,11 +11,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.ingest.incremental import IncrementalCopy
 from varve.ingest.job import COMPATIBLE_FORMAT, RunReport, resume_ingest, run_ingest
 from varve.ingest.runlog import read_run_log
+from varve.ingest.verify import verify_snapshot
 from varve.lake.catalog import register_history
 from varve.lake.inventory import list_files, stored_schemas
-from varve.lake.layout import Lake, LakeTable
+from varve.lake.layout import RAW_LAYER, Lake, LakeTable
 from varve.lake.upkeep import compact
 from varve.lake.writer import FileFormat
 from varve.reports import drift, listing, runs
@@ -57,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate()
-    return options.run(Lake(spark, options.lake_root), options)
+    return options.run(Lake(spark, options.lake_root, options.layer), options)
 
 
 def _ingest(lake: Lake, options: argparse.Namespace) -> int:
@@ -69,6 +71,7 @@ def _ingest(lake: Lake, options: argparse.Namespace) -> int:
             lake.root,
             options.run_date,
             file_format=FileFormat(options.compression, options.calendar, options.max_rows_per_file),
+            layer=lake.layer,
             tables_at_once=options.tables_at_once,
             on_failure="report",
         )
@@ -78,11 +81,34 @@ def _ingest(lake: Lake, options: argparse.Namespace) -> int:
 def _resume(lake: Lake, options: argparse.Namespace) -> int:
     with _source(lake.spark, options) as source:
         report = resume_ingest(
-            lake.spark, source, options.database, lake.root, tables_at_once=options.tables_at_once, on_failure="report"
+            lake.spark,
+            source,
+            options.database,
+            lake.root,
+            layer=lake.layer,
+            tables_at_once=options.tables_at_once,
+            on_failure="report",
         )
     return _exit_status(report)
 
 
+def _increment(lake: Lake, options: argparse.Namespace) -> int:
+    copy = IncrementalCopy(lake.table(options.database, options.table), options.cursor_column)
+    with _source(lake.spark, options) as source:
+        written = copy.run(source.read_named(lake.spark, options.table), options.run_date)
+    logger.info("%s: %d new rows", options.table, written.row_count if written else 0)
+    return 0
+
+
+def _verify(lake: Lake, options: argparse.Namespace) -> int:
+    table = lake.table(options.database, options.table)
+    with _source(lake.spark, options) as source:
+        rows = source.read_named(lake.spark, options.table)
+        summary = verify_snapshot(rows, table, options.run_date, options.differences).summary.first()
+    logger.info("%s: %s", options.table, summary.asDict())
+    return 0 if summary.passed else 1
+
+
 def _register(lake: Lake, options: argparse.Namespace) -> int:
     return _for_each_table(lake, options, lambda table: register_history(table, options.catalog_database))
 
@@ -149,18 +175,31 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, allow_abbrev=False)
         added.set_defaults(run=run)
         added.add_argument("--lake-root", required=True, help="any URI that Hadoop understands")
+        added.add_argument("--layer", default=RAW_LAYER, help="the folder under the root; default: %(default)s")
         if per_database:
             added.add_argument("--database", required=True, help="the source database, and its folder in the lake")
         return added
 
     ingest = command("ingest", _ingest, "snapshot every populated table of a database")
-    _add_source_arguments(ingest)
-    ingest.add_argument("--run-date", type=dt.date.fromisoformat, default=_today(), help="default: today in UTC")
     ingest.add_argument("--compression", default=COMPATIBLE_FORMAT.compression)
     ingest.add_argument("--calendar", choices=["legacy", "proleptic"], default=COMPATIBLE_FORMAT.calendar)
     ingest.add_argument("--max-rows-per-file", type=int)
 
-    _add_source_arguments(command("resume", _resume, "finish a database's latest run under its own date"))
+    resume = command("resume", _resume, "finish a database's latest run under its own date")
+
+    increment = command("increment", _increment, "copy only the new rows of an append-only table")
+    increment.set_defaults(layer="increments")
+    increment.add_argument("--table", required=True)
+    increment.add_argument("--cursor-column", required=True, help="a column that rises with every insert")
+
+    verify = command("verify", _verify, "compare a snapshot with its source, row for row")
+    verify.add_argument("--table", required=True)
+    verify.add_argument("--differences", required=True, metavar="FOLDER", help="a new folder for differing rows")
+
+    for reading in (ingest, resume, increment, verify):
+        _add_source_arguments(reading)
+    for dated in (ingest, increment, verify):
+        dated.add_argument("--run-date", type=dt.date.fromisoformat, default=_today(), help="default: today in UTC")
 
     register = command("register", _register, "make a database's histories queryable in the catalog")
     register.add_argument("--catalog-database", required=True)

@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Sketch sizes. Distinct counts have a standard error of about 0.6%, and quantiles a rank error below 0.1%.
-_DISTINCT_SKETCH_BITS = 15
-_QUANTILE_SKETCH_SIZE = 4096
-
 
 def exact_sum(amount: Column | str, scale: int) -> Column:
     """A decimal sum in the widest precision; null if every value is null."""
@@ -24,26 +20,6 @@ def sum_or_zero(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
-def distinct_sketch(value: Column) -> Column:
-    """A mergeable HyperLogLog sketch of the non-null values.
-
-    Hashing first admits every type, and the empty text that the sketch itself would skip.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
-
-
-def quantile_cuts(number: Column, parts: int) -> Column:
-    """The ``parts - 1`` values of an integer column that divide it about equally; null if it has no values.
-
-    A KLL sketch is used because ``percentile_approx`` works in doubles, which cannot tell ids above 2^53 apart.
-    """
-    if parts < 2:
-        raise ValueError("cuts need at least two parts")
-    sketch = F.kll_sketch_agg_bigint(number, _QUANTILE_SKETCH_SIZE)
-    ranks = F.lit([step / parts for step in range(1, parts)])
-    return F.when(F.count(number) > 0, F.kll_sketch_get_quantile_bigint(sketch, ranks))
-
-
 def aggregate_into_rows(rows: DataFrame, results: Iterable[Sequence[Column]]) -> DataFrame:
     """One row for each list of aggregates in ``results``, all from a single scan."""
     together = F.array(*(F.struct(*aggregates) for aggregates in results))

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType, TimestampType
 
 # The SQL Server types behind each lake type, as Spark's JDBC reader maps them. sql_variant is cast first.
 SOURCE_TYPES = {
@@ -56,6 +56,9 @@ def wider_type(first: DataType, second: DataType) -> DataType | None:
     names = first.simpleString(), second.simpleString()
     if names[0] == names[1]:
         return second
+    if set(names) == {"timestamp", "timestamp_ntz"}:
+        # The legacy calendar stores wall-clock times as UTC instants, so one column may be found as both.
+        return TimestampType()
     if isinstance(first, DecimalType) and isinstance(second, DecimalType):
         scale = max(first.scale, second.scale)
         precision = scale + max(first.precision - first.scale, second.precision - second.scale)

@@ -96,4 +96,5 @@ class IncrementalCopy:
         return value.cast("string")
 
     def _cursor_path(self, run_date: dt.date) -> str:
-        return f"{self.table.lake.root}/_cursors/{self.table.database}/{self.table.name}/{run_date}.json"
+        lake = self.table.lake
+        return f"{lake.root}/_cursors/{lake.layer}/{self.table.database}/{self.table.name}/{run_date}.json"

@@ -1,4 +1,4 @@
-"""The record of a database's runs, kept in the lake under ``_runs/<database>/run=N/``.
+"""The record of a database's runs, kept in the lake under ``_runs/<layer>/<database>/run=N/``.
 
 Every table's outcome is its own small file, written as soon as the table is done. A run that dies therefore
 loses nothing that it finished, and the reports read all records as one DataFrame.
@@ -60,7 +60,7 @@ class RunLog:
     def __init__(self, lake: Lake, database: str):
         self._lake = lake
         self._database = checked_name(database)
-        self._root = f"{lake.root}/_runs/{database}"
+        self._root = f"{_log_root(lake)}/{database}"
 
     def start(self, run_date: dt.date, file_format: FileFormat, continues: Run | None = None) -> Run:
         """Take the next run number. Of two runs that race for it, the second fails here."""
@@ -123,7 +123,11 @@ class RunLog:
 
 def read_run_log(lake: Lake) -> DataFrame:
     """One row per attempt of any database: the input of ``varve.reports`` and of the forecasts."""
-    return _read_records(lake, [f"{lake.root}/_runs/{name}" for name in lake.storage.names(f"{lake.root}/_runs")])
+    return _read_records(lake, [f"{_log_root(lake)}/{name}" for name in lake.storage.names(_log_root(lake))])
+
+
+def _log_root(lake: Lake) -> str:
+    return f"{lake.root}/_runs/{lake.layer}"
 
 
 def _read_records(lake: Lake, folders: list[str]) -> DataFrame:

@@ -54,9 +54,6 @@ class Lake:
         """A table's history. With ``expected_schema`` it reads as empty until its first snapshot exists."""
         return LakeTable(self, checked_name(database), checked_name(name), expected_schema)
 
-    def databases(self) -> list[str]:
-        return self.storage.names(f"{self.root}/{self.layer}")
-
     def tables(self, database: str) -> list[LakeTable]:
         names = self.storage.names(f"{self.root}/{self.layer}/{checked_name(database)}")
         return [LakeTable(self, database, name) for name in names]

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from varve.functions.names import column
 from varve.functions.types import merge_schemas
@@ -109,7 +109,7 @@ def stored_day_numbers(table: LakeTable, day: dt.date, date_name: str, keys: Seq
 
 def _scan(alike: list[Snapshot], schema: StructType, date_column: str, file_column: str | None) -> DataFrame:
     """One scan of snapshots that share a schema. The date is made of partition columns, so filters prune."""
-    table, stored = alike[0].table, alike[0].schema
+    table, stored = alike[0].table, _decoded_as(alike[0].schema, schema)
     spelling = {name.lower(): name for name in stored.names}
 
     def conformed(field: StructField) -> Column:
@@ -130,3 +130,16 @@ def _scan(alike: list[Snapshot], schema: StructType, date_column: str, file_colu
         members = [file[name].alias(name) for name in StructType.fromDDL(_FILE_TYPE).names]
         added.append(F.struct(*members).alias(file_column))
     return rows.select(*map(conformed, schema), *added)
+
+
+def _decoded_as(stored: StructType, wanted: StructType) -> StructType:
+    """Have Parquet's reader turn wall-clock times into instants. It takes them as UTC, which a cast would not."""
+    instants = {field.name.lower() for field in wanted if isinstance(field.dataType, TimestampType)}
+    return StructType(
+        [
+            StructField(field.name, TimestampType())
+            if isinstance(field.dataType, TimestampNTZType) and field.name.lower() in instants
+            else field
+            for field in stored
+        ]
+    )

@@ -17,18 +17,22 @@ from varve.functions.names import column
 
 _SALT = "_varve_salt"
 
+# A key with fewer rows than this is no burden to any task.
+_HARMLESS_ROWS = 1000
 
-def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hot_keys: int = 1024) -> DataFrame:
+
+def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hot_keys: int = 50_000) -> DataFrame:
     """Left-join ``rows`` to a ``dimension`` that has at most one row per key.
 
-    The ``hot_keys`` most frequent keys, null among them, are answered from a broadcast of at most that many
-    dimension rows, and their rows are never shuffled. The others take an ordinary join, in which no key can
-    hold more than one row in ``hot_keys``. It works even if the frequent rows are identical.
+    Up to ``hot_keys`` of the most frequent keys, null among them, are answered from a broadcast of at most that
+    many dimension rows, and their rows are never shuffled. All others take an ordinary join, in which no large
+    key can hold more than one row in ``hot_keys``. It works even if the frequent rows are identical.
     """
     aliases = {name: f"_varve_hot_{position}" for position, name in enumerate(keys)}
     hot = F.broadcast(
         rows.groupBy(*(column(name).alias(alias) for name, alias in aliases.items()))
         .count()
+        .where(F.col("count") >= _HARMLESS_ROWS)
         .orderBy(F.desc("count"), *aliases.values())
         .limit(hot_keys)
         .drop("count")

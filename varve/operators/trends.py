@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.names import column
-from varve.functions.totals import distinct_sketch
+from varve.functions.sketches import distinct_sketch
 from varve.operators.latest import Record
 from varve.operators.timeline import Timeline
 

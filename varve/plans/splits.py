@@ -5,27 +5,29 @@ Everything here works from fixed-size summaries, so no row is sorted or shuffled
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.names import column
-from varve.functions.totals import aggregate_into_rows, distinct_sketch, quantile_cuts
+from varve.functions.sketches import distinct_sketch, in_task_groups, quantile_cuts, quantile_sketch
+from varve.functions.totals import aggregate_into_rows, sum_or_zero
 
 
 def column_cardinalities(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``row_count`` and ``null_count``, and a ``distinct_estimate``."""
 
-    def profile(name: str) -> list[Column]:
+    def profile(place: int, name: str) -> list[Column]:
         return [
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(column(name).isNull()).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(column(name))).alias("distinct_estimate"),
+            sum_or_zero("rows").alias("row_count"),
+            sum_or_zero(F.col("rows") - F.col(f"filled_{place}")).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{place}")).alias("distinct_estimate"),
         ]
 
-    return aggregate_into_rows(rows, map(profile, rows.columns))
+    sketched = _sketched(rows, rows.columns, distinct_sketch)
+    return aggregate_into_rows(sketched, (profile(*entry) for entry in enumerate(rows.columns)))
 
 
 def balanced_cuts(rows: DataFrame, columns: Sequence[str], slices: int) -> DataFrame:
@@ -34,15 +36,16 @@ def balanced_cuts(rows: DataFrame, columns: Sequence[str], slices: int) -> DataF
     Every cut is a value of the column, and a frequent value may be several cuts.
     """
 
-    def summary(name: str) -> list[Column]:
+    def summary(place: int, name: str) -> list[Column]:
         return [
             F.lit(name).alias("column_name"),
-            quantile_cuts(column(name), slices).alias("cuts"),
-            F.count(column(name)).alias("filled_rows"),
+            quantile_cuts(f"sketch_{place}", slices).alias("cuts"),
+            F.sum(f"filled_{place}").alias("filled_rows"),
         ]
 
+    sketched = _sketched(rows, columns, quantile_sketch)
     return (
-        aggregate_into_rows(rows, map(summary, columns))
+        aggregate_into_rows(sketched, (summary(*entry) for entry in enumerate(columns)))
         .select("column_name", F.posexplode("cuts").alias("cut_no", "cut_value"), "filled_rows")
         .withColumn("cut_no", F.col("cut_no") + 1)
     )
@@ -72,3 +75,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
         .where(F.isnotnull("key_value") & (F.col("share") >= min_share))
         .drop("share")
     )
+
+
+def _sketched(rows: DataFrame, columns: Sequence[str], sketch: Callable[[Column], Column]) -> DataFrame:
+    """Per group of tasks: its ``rows`` and, for the n-th column, ``filled_n`` values and their ``sketch_n``."""
+    return in_task_groups(rows).agg(
+        F.count("*").alias("rows"),
+        *(F.count(column(name)).alias(f"filled_{place}") for place, name in enumerate(columns)),
+        *(sketch(column(name)).alias(f"sketch_{place}") for place, name in enumerate(columns)),
+    )

@@ -48,6 +48,9 @@ def as_literal_glob(path: str) -> str:
 
 def overlapped(request: Callable[[Item], Answer], items: Iterable[Item]) -> list[Answer]:
     """Make one small storage request per item, several at a time, since each is mostly waiting."""
+    items = list(items)
+    if len(items) < 2:
+        return [request(item) for item in items]
     with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
         return list(pool.map(request, items))
 

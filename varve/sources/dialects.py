@@ -12,7 +12,7 @@ class Dialect:
 
     The three queries return the relations of ``varve.sources.catalog.Catalog``, less ``database_name``.
     Columns of ``variant_types`` are wrapped in ``text_cast``, in which ``%s`` stands for the quoted name.
-    ``sample`` follows a table's name to read about ``percent`` of its rows.
+    ``sample`` follows a table's name to read about ``percent`` of its rows. ``hash`` gives an integer for any value.
     ``exact_types`` restores the Spark type of source types that Spark's reader widens.
     """
 
@@ -27,6 +27,7 @@ class Dialect:
     text_cast: str
     remainder: str
     sample: str
+    hash: str | None = None
     exact_types: Mapping[str, str] = field(default_factory=dict)
 
     def quote(self, *names: str) -> str:
@@ -51,6 +52,7 @@ SQL_SERVER = Dialect(
     text_cast="CAST(%s AS VARCHAR(MAX))",
     remainder="{} % {}",
     sample="TABLESAMPLE ({percent:.10f} PERCENT)",
+    hash="BINARY_CHECKSUM({}, 0)",
 )
 
 # Derby's catalog has no row counts, so every table counts as populated until it is read.
