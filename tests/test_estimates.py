@@ -55,7 +55,8 @@ def test_frequent_values_are_exact(spark, estate):
     expected = Counter()
     for name in ("move_id", "partner_id", "sku", "warehouse_no"):
         counts = Counter(values_of(estate, f"SELECT {name}::VARCHAR FROM stock_moves"))
-        frequent = {value: rows for value, rows in counts.items() if rows * 50 >= counts.total()}
+        total = counts.total()
+        frequent = {value: rows for value, rows in counts.items() if rows * 50 >= total}
         expected.update((name, value, rows) for value, rows in frequent.items() if value is not None)
     assert rows_of(plans.hot_split_keys(spark, estate)) == expected
 
