@@ -3,6 +3,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql.types import StringType
 
 from tests.support import bag, rows_of
 from varve import Connection, Lake, read_as_of, read_run_log
@@ -35,6 +36,17 @@ def test_a_week_from_the_command_line(spark, lake, tmp_path):
         assert spark.read.parquet(str(tmp_path / findings)).isEmpty()
 
 
+def test_tables_that_the_source_cannot_serve_can_be_excluded(spark, lake, test_data):
+    ingest = ["ingest", "--lake-root", lake.root, "--database", "erp_main"]
+    ingest += ["--export-with-catalog", str(test_data / "sf0.001")]
+
+    assert main([*ingest, "--exclude", "audit_trail", "--exclude", "receivables"]) == 0
+
+    fields = lake.table("erp_main", "custom_fields").snapshot_as_of()
+    assert (fields.schema["field_value"].dataType, fields.codec) == (StringType(), "snappy")
+    assert fields.uses_legacy_calendar
+
+
 def test_increments_and_verification_follow_a_growing_table(spark, lake, tmp_path):
     ledger = str(tmp_path / "export" / "ledger.parquet")
     where = ["--lake-root", lake.root, "--database", "erp", "--export", str(tmp_path / "export")]

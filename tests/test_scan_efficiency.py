@@ -51,3 +51,7 @@ def test_scans_read_only_what_is_needed(plan, query, pushed, unread):
 )
 def test_number_of_shuffles(plan, query, shuffles):
     assert plan(query).count("Exchange hashpartitioning") == shuffles
+
+
+def test_a_databases_largest_tables_are_picked_before_the_shuffle(plan):
+    assert re.search(r"WindowGroupLimit \[database_name.*Partial", plan(plans.ingest_lane_plan))

@@ -72,6 +72,7 @@ def _ingest(lake: Lake, options: argparse.Namespace) -> int:
             options.run_date,
             file_format=FileFormat(options.compression, options.calendar, options.max_rows_per_file),
             layer=lake.layer,
+            exclude=options.exclude,
             tables_at_once=options.tables_at_once,
             on_failure="report",
         )
@@ -86,6 +87,7 @@ def _resume(lake: Lake, options: argparse.Namespace) -> int:
             options.database,
             lake.root,
             layer=lake.layer,
+            exclude=options.exclude,
             tables_at_once=options.tables_at_once,
             on_failure="report",
         )
@@ -198,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for reading in (ingest, resume, increment, verify):
         _add_source_arguments(reading)
+    for whole in (ingest, resume):
+        whole.add_argument("--exclude", action="append", default=[], metavar="TABLE", help="may be repeated")
+        whole.add_argument("--tables-at-once", type=int, default=4)
     for dated in (ingest, increment, verify):
         dated.add_argument("--run-date", type=dt.date.fromisoformat, default=_today(), help="default: today in UTC")
 
@@ -227,5 +232,4 @@ def _add_source_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--password-env", metavar="NAME", help="the environment variable that holds the password")
     command.add_argument("--schema", help="default: dbo on SQL Server")
     command.add_argument("--one-instant", action="store_true", help="read all tables from one database snapshot")
-    command.add_argument("--tables-at-once", type=int, default=4)
     command.add_argument("--max-slices", type=int, default=16, help="connections for one large table")
