@@ -48,22 +48,28 @@ def change_feed(history: DataFrame, record: Record) -> DataFrame:
     row per snapshot, sees both its changes and its absences.
     """
     over_time = Window.partitionBy(*record.key_columns).orderBy("snapshot_date")
-    day, values = F.col("snapshot_date"), F.struct(*record.attribute_columns)
-    was_present = F.lag(day).over(over_time) == F.col("previous_date")
-    is_changed = ~values.eqNullSafe(F.lag(values).over(over_time))
-    vanishes = ~F.lead(day).over(over_time).eqNullSafe(F.col("next_date"))
-
-    states = Timeline.of(history).with_neighbours(record.once_per_snapshot(history))
-    judged = states.withColumns(
+    day, values = F.col("snapshot_date"), F.col("attributes")
+    states = record.once_per_snapshot(history).select(
+        *record.key_columns, day, F.struct(*record.attribute_columns).alias("attributes")
+    )
+    compared = states.withColumns(
         {
-            "own_change": F.when(was_present, F.when(is_changed, UPDATED)).otherwise(INSERTED),
-            "next_change": F.when(vanishes, DELETED),
+            "seen_before": F.lag(day).over(over_time),
+            "seen_after": F.lead(day).over(over_time),
+            "is_changed": values != F.lag(values).over(over_time),
         }
     )
-    events = F.stack(F.lit(2), "snapshot_date", "own_change", "next_date", "next_change")
-    return judged.select(
-        *record.key_columns, events.alias("snapshot_date", "change_type"), *record.attribute_columns
-    ).where(F.col("change_type").isNotNull())
+
+    was_present = F.col("seen_before") == F.col("previous_date")
+    own_change = F.when(was_present, F.when(F.col("is_changed"), UPDATED)).otherwise(INSERTED)
+    next_change = F.when(~F.col("seen_after").eqNullSafe(F.col("next_date")), DELETED)
+    events = F.stack(F.lit(2), day, own_change, "next_date", next_change).alias("snapshot_date", "change_type")
+    return (
+        Timeline.of(history)
+        .with_neighbours(compared)
+        .select(*record.key_columns, events, *(values[name].alias(name) for name in record.attributes))
+        .where(F.isnotnull("change_type"))
+    )
 
 
 def versions(history: DataFrame, record: Record) -> DataFrame:
