@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import bag, local_path, rows_of
-from varve.runtime.sessions import concurrently, with_settings
+from tests.support import bag, local_path, plan_of, rows_of
+from varve.ingest.queries import ingest_database
+from varve.lake.queries import legacy_calendar_write
+from varve.runtime.sessions import concurrently, in_session, with_settings
 from varve.runtime.storage import Storage
 from varve.runtime.workspace import Workspace
+from varve.streaming.queries import stream_hourly_load
 
 
 def test_workspace_lies_in_the_shared_checkpoint_folder(spark):
@@ -52,6 +55,15 @@ def test_private_settings_inherit_the_rest_and_leak_nowhere(spark):
     assert parent.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
 
 
+def test_moving_rows_to_another_session_keeps_their_cache(spark):
+    cached = spark.range(11).cache()
+    try:
+        moved = in_session(cached, spark.newSession())
+        assert cached.storageLevel.useMemory and "InMemoryTableScan" in plan_of(moved)
+    finally:
+        cached.unpersist()
+
+
 def test_concurrent_work_keeps_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.scheduler.pool", "ingest")
@@ -60,3 +72,11 @@ def test_concurrent_work_keeps_order_and_the_callers_properties(spark):
     finally:
         context.setLocalProperty("spark.scheduler.pool", None)
     assert seen == [(item, "ingest") for item in range(5)]
+
+
+@pytest.mark.parametrize("query", [ingest_database, legacy_calendar_write, stream_hourly_load])
+def test_jobs_with_private_settings_leave_the_active_session_alone(spark, test_data, query):
+    spark.createDataFrame([("makes this session the active one",)])
+    before = SparkSession.active().conf.getAll
+    query(spark, str(test_data / "sf0.001")).collect()
+    assert SparkSession.active().conf.getAll == before

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException, SparkNoSuchElementException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,7 +46,8 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     if rows.sparkSession is session:
         return rows
     view = f"varve_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
+    # Dropping a view uncaches its plan, so the view gets a plan of its own on top of the caller's.
+    rows.where("true").createGlobalTempView(view)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
@@ -62,7 +64,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not records:
-        return spark.createDataFrame([], struct).limit(0)
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in struct)).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
