@@ -22,6 +22,7 @@ def test_a_week_from_the_command_line(spark, lake, tmp_path):
     spark.range(1).write.mode("overwrite").parquet(str(export / "returns.parquet"))
     assert main(["resume", *where, "--export", str(export)]) == 0
     assert main(["compact", *where, "--table", "sales"]) == 0
+    assert main(["compact", *where, "--table", "misspelt"]) == 1
     assert main(["register", *where, "--catalog-database", catalog_database]) == 0
     for name in REPORTS:
         assert main(["report", name, "--lake-root", lake.root, "--output", str(tmp_path / name)]) == 0
@@ -69,6 +70,7 @@ def test_a_database_is_ingested_at_one_instant(spark, lake, monkeypatch):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     Connection(f"{url};create=true", dialect=DERBY).execute(spark, "CREATE TABLE t (id INT)", "INSERT INTO t VALUES 7")
     source = ["--url", url, "--dialect", "derby", "--user", "APP", "--password-env", "SOURCE_PASSWORD"]
+    source += ["--jdbc-option", "fetchsize", "5"]
 
     assert main(["ingest", "--lake-root", lake.root, "--database", "erp", *source, "--one-instant"]) == 0
     assert rows_of(read_as_of(lake.table("erp", "T")), "ID") == bag((7,))

@@ -44,6 +44,27 @@ def test_compaction_keeps_the_row_limit_even_for_identical_rows(spark, lake, fil
     assert compact(table, max_rows_per_file=100) == {} and files_under(table.root) == compacted
 
 
+@pytest.mark.parametrize("intruder", ["notes.txt", "old/part-0.parquet", "other columns"])
+def test_compaction_refuses_a_folder_from_which_it_would_lose_something(spark, lake, intruder):
+    table = lake.table("erp", "t")
+    path = write_snapshot(spark.range(9, numPartitions=3), table, MONDAYS[0]).path
+    if intruder == "other columns":
+        spark.range(1).select(F.col("id").alias("other")).write.mode("append").parquet(path)
+    else:
+        lake.storage.write_text(f"{path}/{intruder}", "made up for the test")
+    before = files_under(table.root)
+
+    with pytest.raises(ValueError):
+        compact(table)
+    assert files_under(table.root) == before
+
+
+def test_compaction_does_not_certify_an_unmarked_snapshot(spark, lake):
+    table = lake.table("erp", "t")
+    FileFormat().writer(spark.range(9, numPartitions=3)).save(table.path(MONDAYS[0]))
+    assert compact(table) == {} and not table.snapshot_as_of().is_marked
+
+
 def test_retention_keeps_recent_and_monthly_snapshots(spark, frame):
     workspace = Workspace(spark)
     table = Lake(spark, workspace.path("lake")).table("erp", "t")

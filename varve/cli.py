@@ -50,9 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if any table failed, and 2 for wrong arguments."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if variable := getattr(options, "password_env", None):
-        if variable not in os.environ:
-            parser.error(f"environment variable {variable} is not set")
+    if getattr(options, "password_env", None) and options.password_env not in os.environ:
+        parser.error("the environment variable named by --password-env is not set")
     if getattr(options, "host", None) and not (options.user and options.password_env):
         parser.error("--host needs --user and --password-env")
 
@@ -142,9 +141,10 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Iterator[Source
 
 def _connection(options: argparse.Namespace) -> Connection:
     password = options.password_env and os.environ[options.password_env]
+    extra = dict(options.jdbc_option)
     if options.url:
-        return Connection(options.url, options.user, password, DIALECTS[options.dialect])
-    return Connection.sql_server(options.host, options.port, options.database, options.user, password)
+        return Connection(options.url, options.user, password, DIALECTS[options.dialect], extra)
+    return Connection.sql_server(options.host, options.port, options.database, options.user, password, **extra)
 
 
 def _exit_status(report: RunReport) -> int:
@@ -154,14 +154,17 @@ def _exit_status(report: RunReport) -> int:
 
 def _for_each_table(lake: Lake, options: argparse.Namespace, work: Callable[[LakeTable], str]) -> int:
     """A table that is refused, say for a conflict of types, does not hold up the others."""
+    tables = [table for table in lake.tables(options.database) if options.table in (None, table.name)]
+    if not tables:
+        logger.error("the lake holds no such table or database")
+        return 1
     status = 0
-    for table in lake.tables(options.database):
-        if options.table in (None, table.name) and table.snapshot_as_of():
-            try:
-                logger.info("%s: %s", table.name, work(table))
-            except ValueError as refusal:
-                logger.error("%s: %s", table.name, refusal)
-                status = 1
+    for table in filter(LakeTable.snapshot_as_of, tables):
+        try:
+            logger.info("%s: %s", table.name, work(table))
+        except ValueError as refusal:
+            logger.error("%s: %s", table.name, refusal)
+            status = 1
     return status
 
 
@@ -230,6 +233,7 @@ def _add_source_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--dialect", choices=DIALECTS, default="sqlserver", help="the product behind --url")
     command.add_argument("--user")
     command.add_argument("--password-env", metavar="NAME", help="the environment variable that holds the password")
+    command.add_argument("--jdbc-option", action="append", default=[], nargs=2, metavar=("KEY", "VALUE"))
     command.add_argument("--schema", help="default: dbo on SQL Server")
     command.add_argument("--one-instant", action="store_true", help="read all tables from one database snapshot")
     command.add_argument("--max-slices", type=int, default=16, help="connections for one large table")

@@ -129,11 +129,12 @@ class LakeTable:
                         yield date, prefix
 
     def _snapshot_in(self, folder: tuple[dt.date, str]) -> Snapshot | None:
-        storage, path = self.lake.storage, self.path(*folder)
-        if storage.renames_by_copying and not storage.exists(f"{path}/{MARKER}") and not self.is_streamed:
+        sample_file = next(_data_files(self.lake.storage, self.path(*folder)), None)
+        if sample_file is None:
             return None
-        sample_file = next(_data_files(storage, path), None)
-        return Snapshot(self, *folder, sample_file) if sample_file else None
+        snapshot = Snapshot(self, *folder, sample_file)
+        needs_marker = self.lake.storage.renames_by_copying and not self.is_streamed
+        return None if needs_marker and not snapshot.is_marked else snapshot
 
 
 @dataclass(frozen=True)
@@ -149,6 +150,10 @@ class Snapshot:
     def path(self) -> str:
         return self.table.path(self.date, self.prefix)
 
+    @property
+    def is_marked(self) -> bool:
+        return self.table.lake.storage.exists(f"{self.path}/{MARKER}")
+
     @cached_property
     def schema(self) -> StructType:
         """The columns in the files; the date stands only in the folder names."""

@@ -1,6 +1,8 @@
 """Reading snapshots back by date.
 
-Dates are chosen from the folder names, so files outside the request are neither listed nor opened.
+Dates are chosen from the folder names, so files outside the request are neither listed nor opened. Within a
+snapshot, only files with a data file's name are read. Spark also finds those in visible subfolders, which
+``varve.reports.listing.stray_files`` reports.
 """
 
 from __future__ import annotations
