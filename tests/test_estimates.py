@@ -120,6 +120,13 @@ def test_every_later_copy_gets_a_duration(spark, estate):
     assert all(0 < row.predicted_ms < math.inf for row in result)
 
 
+def test_every_database_gets_a_window(spark, estate):
+    planned = Counter(row.database_name for row in plans.ingest_lane_plan(spark, estate).collect())
+    result = plans.ingest_window_forecast(spark, estate).collect()
+    assert {row.database_name: row.table_count for row in result} == planned
+    assert all(0.2499 * row.sequential_ms <= row.planned_ms <= row.sequential_ms < math.inf for row in result)
+
+
 def test_every_later_attempt_gets_a_risk(spark, estate):
     later = "SELECT DISTINCT attempt_id, status = 'failed' FROM ingest_log WHERE started_at >= '2026-01-19'"
     result = plans.ingest_failure_risk(spark, estate).collect()

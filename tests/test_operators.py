@@ -105,7 +105,7 @@ def test_lookup_is_a_left_join_without_a_hot_task(no_broadcasts, hot_key):
 
 def test_key_aggregates_need_no_hot_task(no_broadcasts):
     rows = no_broadcasts.range(8000).withColumn("key", F.when(F.col("id") < 4000, 0).otherwise(F.col("id")))
-    result = with_key_aggregates(rows, ["key"], [F.count("*").alias("peers")], spread_by="id")
+    result = with_key_aggregates(rows, ["key"], [F.count("*").alias("peers")])
 
     assert rows_of(result, "id", "peers") == bag(*((key, 4000 if key < 4000 else 1) for key in range(8000)))
     assert largest_task_share(result, "peers") < 0.2

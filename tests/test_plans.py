@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from varve.functions.times import wall_clock
-from varve.plans.forecasts import failure_risks, predicted_durations
+from varve.plans.forecasts import failure_risks, predicted_durations, run_windows
 from varve.plans.lanes import lane_plan
 from varve.plans.splits import balanced_cuts, frequent_values
 from varve.sources.files import exported_tables
@@ -83,6 +83,17 @@ def test_an_attempts_own_and_later_outcomes_do_not_influence_its_risk(log_and_co
     assert other == pytest.approx(honest)
 
 
+def test_a_held_out_weeks_windows_are_forecast_closely(log_and_columns):
+    log, columns = log_and_columns
+    last_week = log.where("snapshot_date >= '2026-02-23' AND duration_ms > 0 AND row_count > 0").distinct()
+    in_one_lane = last_week.withColumnRenamed("row_count", "catalog_rows").withColumn("lane", F.lit(1))
+    actual = dict(last_week.groupBy("database_name").sum("duration_ms").collect())
+
+    windows = run_windows(in_one_lane.drop("duration_ms"), log.where("snapshot_date < '2026-02-23'"), columns)
+
+    assert dict(windows.select("database_name", "planned_ms").collect()) == pytest.approx(actual, rel=0.5)
+
+
 def test_models_have_defaults_when_there_is_nothing_to_learn(log_and_columns):
     before_everything = dt.date(2000, 1, 1)
     assert set(rows_of(predicted_durations(*log_and_columns, before_everything), "predicted_ms")) == {(1000.0,)}

@@ -46,7 +46,7 @@ def _extend_walks(walks: DataFrame) -> DataFrame:
         F.coalesce(F.max("open_length"), F.lit(0)).alias("open_length"),
         F.coalesce(F.max("ended_length"), F.lit(0)).alias("ended_length"),
     ]
-    seen = with_key_aggregates(walks.where(is_open), ["target"], summary, spread_by="source", facts=onward)
+    seen = with_key_aggregates(walks.where(is_open), ["target"], summary, facts=onward)
 
     can_extend, length = F.col("can_extend"), F.col("length")
     continued_and_ended = F.stack(
@@ -86,7 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node that it knows."""
     known = links.select(F.col("node").alias("root"), F.col("root").alias("smaller"))
-    seen = with_key_aggregates(links, ["root"], [F.min("smaller").alias("smaller")], spread_by="node", facts=known)
+    seen = with_key_aggregates(links, ["root"], [F.min("smaller").alias("smaller")], facts=known)
     return seen.select("node", F.coalesce("smaller", "root").alias("root"), F.isnotnull("smaller").alias("moved"))
 
 
@@ -94,7 +94,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
     moved = F.bool_or("moved").alias("moved")
     links = links.groupBy("node", "root").agg(moved)
-    seen = with_key_aggregates(links, ["node"], [F.min("root").alias("smallest")], spread_by="root")
+    seen = with_key_aggregates(links, ["node"], [F.min("root").alias("smallest")])
     stays = F.col("root") == F.col("smallest")
     relinked = seen.select(
         F.when(stays, F.col("node")).otherwise(F.col("root")).alias("node"),

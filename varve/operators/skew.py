@@ -2,6 +2,7 @@
 
 Adaptive execution cannot split a skewed join whose other side was just aggregated on the same key, which is
 the usual shape here. Both helpers are exact and use no random numbers, so retried tasks repeat their output.
+They read ``rows`` more than once, which must therefore be deterministic.
 """
 
 from __future__ import annotations
@@ -48,20 +49,21 @@ def with_key_aggregates(
     keys: Sequence[str],
     aggregates: Sequence[Column],
     *,
-    spread_by: str,
     facts: DataFrame | None = None,
     salts: int = 1024,
 ) -> DataFrame:
     """Give every row the ``aggregates`` of its key: a window over the key, but without one task per key.
 
-    A key's rows are salted by ``spread_by``, which should differ between them. The key's result is repeated
+    Rows are salted by their content, so identical ones should be combined first. A key's result is repeated
     only for the salts that its rows really have, so a rare key costs nothing extra. Keys must not be null.
 
     The aggregates run over ``rows`` unless ``facts`` are given. Those need the same key columns, and the
     aggregates must then ignore nulls.
     """
     key_columns = [column(name) for name in keys]
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(column(spread_by)), F.lit(salts)))
+    # Both sides of the join must find the same salt, and a computed float can differ in its last digit.
+    stable = [column(name) for name, kind in rows.dtypes if kind not in ("float", "double")]
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*stable), F.lit(salts)))
     gathered = salted
     if facts is not None:
         gathered = facts.unionByName(salted.select(*key_columns, _SALT), allowMissingColumns=True)

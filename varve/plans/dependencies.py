@@ -20,11 +20,11 @@ def references(tables: DataFrame, foreign_keys: DataFrame) -> DataFrame:
         .distinct()
     )
     # Both ends of a pair are looked up in one salted join, since either may be a hub.
-    ends = pairs.select("*", F.stack(F.lit(2), "source", "target", "target", "source").alias("object_id", "other"))
+    ends = pairs.select("*", F.explode(F.array("source", "target")).alias("object_id"))
     known = tables.select("object_id", F.lit(True).alias("is_known"))
     is_known = F.bool_or("is_known").alias("is_known")
     return (
-        with_key_aggregates(ends, ["object_id"], [is_known], spread_by="other", facts=known)
+        with_key_aggregates(ends, ["object_id"], [is_known], facts=known)
         .groupBy("source", "target")
         .agg(F.count("is_known").alias("known_ends"))
         .where(F.col("known_ends") == 2)
@@ -63,5 +63,5 @@ def consistency_groups(tables: DataFrame, foreign_keys: DataFrame, partitions: D
         .select("object_id", F.coalesce("root", "object_id").alias("group_id"), "catalog_rows")
     )
     sizes = [F.count("*").alias("group_tables"), sum_or_zero("catalog_rows").alias("group_rows")]
-    sized = with_key_aggregates(members, ["group_id"], sizes, spread_by="object_id")
+    sized = with_key_aggregates(members, ["group_id"], sizes)
     return sized.select("object_id", "group_id", "group_tables", "group_rows")

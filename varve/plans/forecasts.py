@@ -67,30 +67,55 @@ def growth_forecast(log: DataFrame, day: dt.date, min_points: int = 3) -> DataFr
     )
 
 
-def predicted_durations(log: DataFrame, columns: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Learn from the copies dated before ``cutoff``, and give each later one its ``predicted_ms``.
+def with_predicted_durations(copies: DataFrame, log: DataFrame, columns: DataFrame) -> DataFrame:
+    """Learn from ``log``, and add ``predicted_ms`` to ``copies``: tables, each with a ``row_count`` above 0.
 
     Small tables cost a fixed overhead and large ones a time per row that depends on their width. The model
     is therefore piecewise linear in the logarithms of duration and rows, with the table's shape weighing
-    more as rows grow.
+    more as rows grow. A table with past copies is then corrected by how far off that curve they were.
     """
-    timed = log.where(has_status(WRITTEN) & (F.col("duration_ms") > 0) & (F.col("row_count") > 0))
-    is_past = (F.col("snapshot_date") < calendar_day(cutoff)).alias("is_past")
-    attempts = distinct_attempts(timed, *TABLE, "duration_ms", "row_count", is_past)
-    shaped = with_key_aggregates(attempts, TABLE, _shape_counts(), spread_by="attempt_id", facts=in_schema(columns))
-
     size, bulk = F.log10("row_count"), 1 / (1 + _ROWS_WORTH_THE_OVERHEAD / F.col("row_count"))
     features = {f"size_above_{knot}": F.greatest(size - knot, F.lit(0.0)) for knot in (0, 2, 3, 4, 5, 6)}
     features |= {f"bulk_{name}": bulk * value for name, value in _shape_features().items()}
-    examples = shaped.withColumns(features).select("attempt_id", "is_past", "duration_ms", *features)
+    shapes = _table_shapes(columns)
+
+    def described(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        per_table = [F.max(name).alias(name) for name in facts.columns if name not in TABLE]
+        return with_key_aggregates(rows, TABLE, per_table, facts=facts).withColumns(features)
+
+    examples = described(_timed_attempts(log), shapes).select(*TABLE, F.log("duration_ms").alias("label"), *features)
     examples = Workspace(log.sparkSession).store(examples)
+    if examples.isEmpty():
+        return copies.withColumn("predicted_ms", F.lit(_UNTRAINED_DURATION_MS))
+    curve = LinearModel.fit(LinearRegression(solver="normal", regParam=0.001), examples, features).score()
+    paces = examples.groupBy(*TABLE).agg((F.sum(F.col("label") - curve) / (F.count("*") + 1)).alias("pace"))
+
+    predicted = F.exp(curve + F.coalesce("pace", F.lit(0.0)))
+    bounded = F.least(F.greatest(predicted, F.lit(1.0)), F.lit(_LONGEST_DURATION_MS))
+    facts = shapes.unionByName(paces, allowMissingColumns=True)
+    return described(copies, facts).select(*copies.columns, bounded.alias("predicted_ms"))
 
-    past = examples.where("is_past").withColumn("label", F.log("duration_ms"))
-    predicted = F.lit(_UNTRAINED_DURATION_MS)
-    if not past.isEmpty():
-        model = LinearModel.fit(LinearRegression(solver="normal", regParam=0.001), past, features)
-        predicted = F.least(F.greatest(F.exp(model.score()), F.lit(1.0)), F.lit(_LONGEST_DURATION_MS))
-    return examples.where("NOT is_past").select("attempt_id", "duration_ms", predicted.alias("predicted_ms"))
+
+def predicted_durations(log: DataFrame, columns: DataFrame, cutoff: dt.date) -> DataFrame:
+    """To judge the model: learn from the copies dated before ``cutoff``, and predict each later one."""
+    is_past = F.col("snapshot_date") < calendar_day(cutoff)
+    later = with_predicted_durations(_timed_attempts(log.where(~is_past)), log.where(is_past), columns)
+    return later.select("attempt_id", "duration_ms", "predicted_ms")
+
+
+def run_windows(lane_plan: DataFrame, log: DataFrame, columns: DataFrame) -> DataFrame:
+    """Per database, how long its next run should take: ``sequential_ms`` table by table, ``planned_ms`` in lanes."""
+    copies = with_predicted_durations(lane_plan.withColumnRenamed("catalog_rows", "row_count"), log, columns)
+    return (
+        copies.groupBy("database_name", "lane")
+        .agg(F.count("*").alias("tables"), F.sum("predicted_ms").alias("lane_ms"))
+        .groupBy("database_name")
+        .agg(
+            F.sum("tables").alias("table_count"),
+            F.sum("lane_ms").alias("sequential_ms"),
+            F.max("lane_ms").alias("planned_ms"),
+        )
+    )
 
 
 def failure_risks(log: DataFrame, columns: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -108,9 +133,8 @@ def failure_risks(log: DataFrame, columns: DataFrame, cutoff: dt.date) -> DataFr
         F.count_if(~F.col("failed")).alias("others"),
         F.max("row_count").alias("row_count"),
     )
-    shapes = in_schema(columns).groupBy(*TABLE).agg(*_shape_counts())
     features = _shape_features() | _track_record_features()
-    examples = daily.join(shapes, TABLE, "left").fillna(0).withColumns(features).fillna(0)
+    examples = daily.join(_table_shapes(columns), TABLE, "left").withColumns(features).fillna(0)
     examples = Workspace(log.sparkSession).store(examples.select(*table_day, "failures", "others", *features))
 
     failures, others = examples.where(is_past).agg(F.sum("failures"), F.sum("others")).first()
@@ -122,28 +146,38 @@ def failure_risks(log: DataFrame, columns: DataFrame, cutoff: dt.date) -> DataFr
         risk = 1 / (1 + F.exp(-LinearModel.fit(estimator, past, features).score()))
 
     risks = examples.where(~is_past).select(*table_day, risk.alias("risk"))
-    scored = with_key_aggregates(
-        attempts.where(~is_past), table_day, [F.max("risk").alias("risk")], spread_by="attempt_id", facts=risks
-    )
+    scored = with_key_aggregates(attempts.where(~is_past), table_day, [F.max("risk").alias("risk")], facts=risks)
     return scored.select("attempt_id", "failed", "risk")
 
 
-def _shape_counts() -> list[Column]:
-    """Aggregates over a table's rows in the column catalog."""
+def _timed_attempts(log: DataFrame) -> DataFrame:
+    timed = log.where(has_status(WRITTEN) & (F.col("duration_ms") > 0) & (F.col("row_count") > 0))
+    return distinct_attempts(timed, *TABLE, "duration_ms", "row_count")
+
+
+def _table_shapes(columns: DataFrame) -> DataFrame:
     kind = F.col("data_type")
-    return [
-        F.count(kind).alias("column_count"),
-        F.count_if(kind.isin(*_LARGE_OBJECT_TYPES) | (F.col("max_length") == -1)).alias("large_columns"),
-        F.count_if(kind.isin(*SQL_SERVER.variant_types)).alias("variant_columns"),
-    ]
+    return (
+        in_schema(columns)
+        .groupBy(*TABLE)
+        .agg(
+            F.count("*").alias("column_count"),
+            F.count_if(kind.isin(*_LARGE_OBJECT_TYPES) | (F.col("max_length") == -1)).alias("large_columns"),
+            F.count_if(kind.isin(*SQL_SERVER.variant_types)).alias("variant_columns"),
+        )
+    )
 
 
 def _shape_features() -> dict[str, Column]:
+    """On rows left-joined to ``_table_shapes``."""
+    width, large, variants = (
+        F.coalesce(name, F.lit(0)) for name in ("column_count", "large_columns", "variant_columns")
+    )
     return {
-        "width": F.log1p("column_count"),
-        "large_objects": F.log1p("large_columns"),
-        "has_variant": (F.col("variant_columns") > 0).cast("double"),
-        "uncatalogued": (F.col("column_count") == 0).cast("double"),
+        "width": F.log1p(width),
+        "large_objects": F.log1p(large),
+        "has_variant": (variants > 0).cast("double"),
+        "uncatalogued": (width == 0).cast("double"),
     }
 
 

@@ -39,9 +39,7 @@ def lane_plan(sized_tables: DataFrame, lanes: int = 4, buckets: int = 256) -> Da
         .withColumn("start", start)
         .select(*_BUCKET, "table_name", rows, F.coalesce("opens", poured_into).alias("lane"))
     )
-    placed = with_key_aggregates(
-        placed, ["database_name", "lane"], [F.sum(rows).alias("lane_rows")], spread_by="table_name", salts=buckets
-    )
+    placed = with_key_aggregates(placed, ["database_name", "lane"], [F.sum(rows).alias("lane_rows")], salts=buckets)
     return placed.select("database_name", "table_name", rows, "lane", "lane_rows")
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.plans import dependencies, forecasts, lanes, splits
+from varve.runtime.workspace import Workspace
 from varve.sources.catalog import in_schema, populated_objects
 from varve.sources.files import exported_table, exported_tables
 
@@ -53,6 +54,12 @@ def ingest_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.predicted_durations(log, columns, HOLDOUT_START)
 
 
+def ingest_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each database's next run should take, one table at a time and by its lane plan."""
+    log, columns = exported_tables(spark, data_dir, "ingest_log", "info_columns")
+    return forecasts.run_windows(Workspace(spark).store(ingest_lane_plan(spark, data_dir)), log, columns)
+
+
 def ingest_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk against actual outcome for the copies of the latest weeks."""
     log, columns = exported_tables(spark, data_dir, "ingest_log", "info_columns")

@@ -124,7 +124,7 @@ def _still_relevant(attempts: DataFrame) -> DataFrame:
     position = F.struct(*ATTEMPT_ORDER)
     recovery = F.max(F.when(~has_status(FAILED), position)).alias("recovery")
     return (
-        with_key_aggregates(reduced, TABLE, [recovery], spread_by="attempt_id")
+        with_key_aggregates(reduced, TABLE, [recovery])
         .where(F.isnull("recovery") | (position >= F.col("recovery")))
         .select(*TABLE, *ATTEMPT_ORDER, "status", F.col("ever_written").alias("last_written"))
     )
