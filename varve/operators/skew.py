@@ -1,7 +1,7 @@
 """Joins that stay balanced when a single key holds a large share of the rows.
 
 Adaptive execution cannot split a skewed join whose other side was just aggregated on the same key, which is
-the usual shape here. Both helpers are exact and use no random numbers, so retried tasks repeat their output.
+the usual shape here. The helpers are exact and use no random numbers, so retried tasks repeat their output.
 They read ``rows`` more than once, which must therefore be deterministic.
 """
 
@@ -10,38 +10,63 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.names import column
 
-_SALT = "_varve_salt"
+_SALT, _PLACE = "_varve_salt", "_varve_place"
 
-# A key with fewer rows than this is no burden to any task.
-_HARMLESS_ROWS = 1000
+# A key with no more rows than this is no burden to any task.
+_HARMLESS_ROWS = 250
+_MOST_SALTS = 100_000
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hot_keys: int = 50_000) -> DataFrame:
-    """Left-join ``rows`` to a ``dimension`` that has at most one row per key.
+    """Left-join ``rows`` to a ``dimension`` by `salted_join`, even if the frequent rows are identical.
 
-    Up to ``hot_keys`` of the most frequent keys, null among them, are answered from a broadcast of at most that
-    many dimension rows, and their rows are never shuffled. All others take an ordinary join, in which no large
-    key can hold more than one row in ``hot_keys``. It works even if the frequent rows are identical.
+    Their keys are read once to be counted, and the rows once for the join.
+    """
+    sizes = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("count"))
+    # As in Spark's own round-robin shuffle, sorting first gives a row the same place when its task is retried.
+    content = F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind))
+    numbered = rows.sortWithinPartitions(content).withColumn(_PLACE, F.monotonically_increasing_id())
+    return salted_join(numbered, dimension, keys, sizes, hot_keys=hot_keys).drop(_PLACE)
+
+
+def salted_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame,
+    how: Literal["left", "inner"] = "left",
+    hot_keys: int = 50_000,
+) -> DataFrame:
+    """Join ``rows`` that differ from each other to a ``dimension`` that has at most one row per key.
+
+    ``sizes`` has the keys with their ``count`` of rows; small ones may be left out. Up to ``hot_keys`` of the largest,
+    null among them, are salted in proportion to their rows, so no other large key can hold more than one row in
+    ``hot_keys``. Only the list of those keys is broadcast.
     """
     aliases = {name: f"_varve_hot_{position}" for position, name in enumerate(keys)}
+    needed = F.least(F.ceil(F.col("count") / _HARMLESS_ROWS), F.lit(_MOST_SALTS))
     hot = F.broadcast(
-        rows.groupBy(*(column(name).alias(alias) for name, alias in aliases.items()))
-        .count()
-        .where(F.col("count") >= _HARMLESS_ROWS)
-        .orderBy(F.desc("count"), *aliases.values())
+        sizes.select(*(column(name).alias(alias) for name, alias in aliases.items()), needed.alias(_SALT))
+        .where(F.col(_SALT) > 1)
+        .orderBy(F.desc(_SALT), *aliases.values())
         .limit(hot_keys)
-        .drop("count")
     )
     is_hot = reduce(operator.and_, (column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()))
-    hot_answers = F.broadcast(dimension.join(hot, is_hot, "semi"))
-    frequent = rows.join(hot, is_hot, "semi").join(hot_answers, list(keys), "left")
-    return frequent.unionByName(rows.join(hot, is_hot, "anti").join(dimension, list(keys), "left"))
+    salts = F.coalesce(_SALT, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, is_hot, "left").withColumn(_SALT, salt).drop(*aliases.values())
+
+    spread = salted(rows, F.pmod(F.xxhash64(*_stable_columns(rows)), salts))
+    repeated = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_key_aggregates(
@@ -61,11 +86,14 @@ def with_key_aggregates(
     aggregates must then ignore nulls.
     """
     key_columns = [column(name) for name in keys]
-    # Both sides of the join must find the same salt, and a computed float can differ in its last digit.
-    stable = [column(name) for name, kind in rows.dtypes if kind not in ("float", "double")]
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*stable), F.lit(salts)))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*_stable_columns(rows)), F.lit(salts)))
     gathered = salted
     if facts is not None:
         gathered = facts.unionByName(salted.select(*key_columns, _SALT), allowMissingColumns=True)
     results = gathered.groupBy(*key_columns).agg(F.collect_set(_SALT).alias(_SALT), *aggregates)
     return salted.join(results.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
+
+
+def _stable_columns(rows: DataFrame) -> list[Column]:
+    """A row must get the same salt whenever it is computed, and a float can differ in its last digit."""
+    return [column(name) for name, kind in rows.dtypes if kind not in ("float", "double") and "map<" not in kind]

@@ -100,9 +100,12 @@ class Storage:
 
     def write_text(self, path: str, text: str = "", *, overwrite: bool = False) -> None:
         """Create a small file. Without ``overwrite`` an existing file is an error."""
+        self.write_bytes(path, text.encode(), overwrite=overwrite)
+
+    def write_bytes(self, path: str, content: bytes, *, overwrite: bool = False) -> None:
         stream = self._fs.create(self._path(path), overwrite)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import re
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable
+from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from varve.runtime.sessions import exact_writer
+from varve.runtime.sessions import exact_writer, in_session, with_settings
 from varve.runtime.storage import Storage, as_literal_glob
 
+# Nothing reads the shuffle files behind a stored table again, so they need not wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""
@@ -26,6 +37,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    package = Path(__file__).resolve().parents[1]
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        workspace = Workspace(spark)
+        path = workspace.path(f"{workspace.name}.zip")
+        workspace.storage.write_bytes(path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
 class Workspace:
     """A new, private folder under the shared checkpoint folder."""
 
@@ -41,7 +69,7 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as a table on shared storage, free of their lineage."""
-        return self._write(rows)[1]
+        return self._write(in_session(rows, self._storing_session))[1]
 
     def iterate(self, state: DataFrame, step: Callable[[DataFrame], DataFrame], until: Column) -> DataFrame:
         """Apply ``step`` again and again, ``until`` that boolean aggregate is true of its result.
@@ -59,6 +87,10 @@ class Workspace:
                 return state
             previous_path = path
 
+    @cached_property
+    def _storing_session(self) -> SparkSession:
+        return with_settings(self.spark, _FREE_SHUFFLES)
+
     def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
         path = self.path(f"table-{next(self._numbers)}")
         exact_writer(rows).parquet(path)
