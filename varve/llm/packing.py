@@ -61,7 +61,8 @@ def cut_pieces(docs: DataFrame, tokenizer: ByteBpe, capacity: int = SEQUENCE_TOK
         content = cut_bytes(ids, offsets(lengths)[:-1] * _ID.itemsize)
         return lists(struct(start=starts, length=lengths, doc_tokens=doc_tokens, ids=content), n_pieces)
 
-    return docs.select("doc_id", F.inline(vectorised(docs.sparkSession, encode_and_cut, _PIECES)(whole_text())))
+    pieces_of = vectorised(docs.sparkSession, encode_and_cut, _PIECES, size=2**22)
+    return docs.select("doc_id", F.inline(pieces_of(whole_text())))
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
