@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import bag, local_path, rows_of
-from varve import Record, read_history, write_snapshot
+from varve import Record, read_history, register_history, write_snapshot
 from varve.lake.keyed import KeyedTable
 from varve.lake.paths import classified_files
+from varve.lake.summaries import snapshot_sizes
 from varve.operators.current import LastKnownValues
+from varve.runtime.sessions import with_settings
 from varve.streaming.landing import land
 from varve.streaming.replay import drain, replay
 from varve.streaming.state import HourlyLoad, PartitionRegister, TableHealth, upsert_each_batch
@@ -47,15 +51,16 @@ def deliver(spark, tmp_path, frame):
 @pytest.fixture
 def deliver_twice(deliver):
     """Like ``deliver``, but the job dies between storing the batch and saving its progress."""
-    commit = KeyedTable.commit
+    upsert = KeyedTable.upsert
 
-    def commit_and_die(table, rows):
-        commit(table, rows)
-        raise OSError("power cut")
+    def upsert_and_die(table, rows):
+        upsert(table, rows)
+        if rows.count():
+            raise OSError("power cut")
 
     def run(job, schema: str, *rows: tuple) -> None:
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(KeyedTable, "commit", commit_and_die)
+            patch.setattr(KeyedTable, "upsert", upsert_and_die)
             deliver(job, schema, *rows)
         deliver(job, schema)
 
@@ -75,6 +80,31 @@ def test_landing_adds_late_rows_and_ignores_orphaned_files(spark, lake, deliver)
         write_snapshot(spark.range(1), table, DAY)
 
 
+def test_landing_bounds_a_days_files_and_still_shares_a_dominant_day(spark, lake, tmp_path):
+    table, inbox = lake.table("erp", "t"), str(tmp_path / "inbox")
+    day = F.date_add(F.lit(DAY), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5).cast("int"))
+    rows = spark.range(3200, numPartitions=16).withColumn("on", day)
+    rows.write.parquet(inbox)
+    # Adaptive execution would give so few rows to a single task.
+    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stream = session.readStream.schema(rows.schema).parquet(inbox)
+    drain(land(stream, table, "on", files_per_day=4), str(tmp_path / "progress"))
+
+    sizes = {size.snapshot_date: size for size in snapshot_sizes(table).collect()}
+    assert max(size.file_count for size in sizes.values()) <= 4 and sizes[DAY].file_count > 1
+    assert sum(size.row_count for size in sizes.values()) == 3200
+
+
+def test_a_streamed_table_is_registered_and_follows_its_log(spark, lake, deliver):
+    table, schema = lake.table("erp", "t"), "id int, at timestamp_ntz"
+    deliver(lambda stream: land(stream, table, "at"), schema, (1, at(1)))
+    name = register_history(table, database := f"raw_{uuid.uuid4().hex}")
+    deliver(lambda stream: land(stream, table, "at"), schema, (2, at(1, NEXT_DAY)))
+
+    assert rows_of(spark.table(name), "id", "day") == bag((1, 2), (2, 3))
+    assert register_history(table, database) == name
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path, deliver, deliver_twice):
     state = LastKnownValues(spark, str(tmp_path / "state"), Record(("id",), ("value",)))
     schema = "id int, snapshot_date date, row_version int, value string"

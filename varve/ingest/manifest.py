@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.ingest.runlog import ATTEMPT_ORDER
-from varve.lake.keyed import KeyedTable, by_month
+from varve.lake.keyed import KeyedTable
 from varve.lake.paths import SNAPSHOT
 from varve.operators.latest import latest_rows
 
@@ -16,14 +16,18 @@ class Manifest:
     """Log records may arrive late, twice or in any batches; the manifest ends up the same."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = KeyedTable(spark, root, by_month("snapshot_date"))
+        self._table = KeyedTable(spark, root, _latest)
 
     def upsert(self, attempts: DataFrame) -> None:
         """A record replaces the stored one, whole, only if its attempt is later."""
-        self._table.upsert(
-            attempts.select(*SNAPSHOT, *_OUTCOME),
-            lambda stored, new: latest_rows(stored.unionByName(new), SNAPSHOT, ATTEMPT_ORDER),
-        )
+        self._table.upsert(_latest(attempts))
+
+    def compact(self) -> None:
+        self._table.compact()
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+def _latest(attempts: DataFrame) -> DataFrame:
+    return latest_rows(attempts.select(*SNAPSHOT, *_OUTCOME), SNAPSHOT, ATTEMPT_ORDER)

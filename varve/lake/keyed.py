@@ -1,124 +1,111 @@
-"""A Parquet table that is kept up to date by upserts."""
+"""A Parquet table that is kept up to date by upserts, each of which costs only what its batch costs."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.runtime.sessions import exact_writer, literal_table
+from varve.functions.names import column
+from varve.functions.types import merge_schemas
+from varve.runtime.sessions import exact_writer
 from varve.runtime.storage import OwnedFolder, Storage, as_literal_glob
 
-_PART = "table_part"
-_COMMIT_FILE = "_commit.json"
-
-
-def by_month(name: str) -> Column:
-    """Parts for data that is updated near its own date, so that an upsert rewrites only recent months."""
-    return F.year(name) * 100 + F.month(name)
-
+# The column that tells a ``combine`` function which version a row comes from. Later ones are higher.
+VERSION = "_varve_version"
 
-def by_hash(parts: int, *keys: Column | str) -> Column:
-    """Parts for data without a date. Keep their number fixed for the life of the table."""
-    return F.pmod(F.xxhash64(*keys), F.lit(parts))
+_FOLDER = "version="
+_COMMIT_FILE = "_commit.json"
 
 
 class KeyedTable:
-    """A stored table that is split into parts by ``part_of``, an integer expression over its key.
+    """A stored table of batches, which ``combine`` reduces to the current rows when it is read.
 
-    Each change writes the parts it touches to a new ``version=N`` folder, and is then committed by a small
-    file that says which version holds each part. A job that dies at any point leaves the table as it was, on
-    object stores too. One job may write at a time.
+    ``combine`` must give the same result if some of its input was combined before or comes twice. Each change is
+    written to a new ``version=N`` folder and then committed by a small file that lists the versions in force. A job
+    that dies at any point leaves the table as it was, on object stores too. One job may write at a time.
 
-    Versions that this object wrote are removed one commit after their last part was replaced, which lets a
-    running read finish. Those of earlier runs stay; ``superseded`` lists them for the storage's own tooling.
+    Versions that this object wrote are removed one commit after they were replaced, which lets a running read
+    finish. Those of earlier runs stay; ``superseded`` lists them for the storage's own tooling.
     """
 
-    def __init__(self, spark: SparkSession, root: str, part_of: Column):
+    def __init__(self, spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self._spark = spark
         self._storage = Storage(spark, root)
-        self._part_of = part_of
+        self._combine = combine
         self._own_versions: dict[int, OwnedFolder] = {}
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The current rows. Straight after a compaction this is a plain scan."""
         latest = self._latest_commit()
         if latest is None:
             raise FileNotFoundError(f"nothing has been committed to {self._storage.root}")
-        folders = [
-            as_literal_glob(f"{self._folder(version)}/{_PART}={part}")
-            for part, version in latest.holders.items()
-            if parts is None or part in parts
-        ]
-        if not folders:
-            return literal_table(self._spark, [], latest.schema)
-        return self._spark.read.schema(latest.schema).parquet(*folders)
-
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the parts that ``changes`` touch by ``merge(their stored rows, changes)``.
-
-        The first call creates the table with the columns of ``changes``, even if they have no rows.
+        folders = [as_literal_glob(self._folder(version)) for version in latest.versions]
+        rows = self._spark.read.schema(StructType(list(latest.schema)).add(VERSION, "long")).parquet(*folders)
+        return (rows if latest.is_combined else self._combine(rows)).select(*map(column, latest.schema.names))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Add a batch, which may add or widen columns, without reading or rewriting any stored row.
+
+        The first call creates the table, even if its batch has no rows.
         """
-        if self._latest_commit() is None:
-            self._seal(_Commit(self._new_version(), changes.schema, {}))
-        changes.persist()
-        try:
-            if touched := changes.agg(F.collect_set(self._part_of)).first()[0]:
-                self.commit(merge(self.read(touched), changes))
-        finally:
-            changes.unpersist()
-
-    def commit(self, rows: DataFrame) -> None:
-        """Replace, all at once, every part that occurs in ``rows``. Their schema may add or widen columns."""
-        latest, version = self._latest_commit(), self._new_version()
-        holders = latest.holders if latest else {}
-        balanced = rows.withColumn(_PART, self._part_of).hint("rebalance", _PART)
-        exact_writer(balanced).mode("append").partitionBy(_PART).parquet(self._folder(version))
-        written = self._numbered(self._folder(version), _PART)
-        self._seal(_Commit(version, rows.schema, holders | dict.fromkeys(written, version)))
-
-        for unused in self._own_versions.keys() - {version, *holders.values()}:
-            self._own_versions.pop(unused).remove(self._folder(unused))
+        latest = self._latest_commit() or _Commit([], changes.schema, False)
+        schema = merge_schemas([latest.schema, changes.schema])
+        self._seal(_Commit([*latest.versions, self._write(changes)], schema, False), latest)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which need no combining, the whole table."""
+        latest = self._latest_commit()
+        self._seal(_Commit([self._write(rows)], rows.schema, True), latest)
+
+    def compact(self) -> None:
+        """Combine all batches into one version, so that reads need not. This does cost as much as the table."""
+        if (latest := self._latest_commit()) and not latest.is_combined:
+            self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """The version folders that no new read needs."""
         latest = self._latest_commit()
-        older = [version for version in self._versions() if latest and version < latest.version]
-        return [self._folder(version) for version in older if version not in latest.holders.values()]
+        older = [version for version in self._versions() if latest and version < latest.versions[-1]]
+        return [self._folder(version) for version in older if version not in latest.versions]
 
-    def _new_version(self) -> int:
+    def _write(self, rows: DataFrame) -> int:
         version = max(self._versions(), default=0) + 1
         self._own_versions[version] = self._storage.claim(self._folder(version))
+        numbered = rows.withColumn(VERSION, F.lit(version).cast("long"))
+        exact_writer(numbered).mode("append").parquet(self._folder(version))
         return version
 
-    def _seal(self, commit: _Commit) -> None:
-        path = f"{self._folder(commit.version)}/{_COMMIT_FILE}"
-        record = {"schema": commit.schema.toNullable().jsonValue(), "holders": list(commit.holders.items())}
+    def _seal(self, commit: _Commit, previous: _Commit | None) -> None:
+        version = commit.versions[-1]
+        path = f"{self._folder(version)}/{_COMMIT_FILE}"
+        record = commit._asdict() | {"schema": commit.schema.toNullable().jsonValue()}
         self._storage.write_text(f"{path}.draft", json.dumps(record))
-        self._own_versions[commit.version].move(f"{path}.draft", path)
+        self._own_versions[version].move(f"{path}.draft", path)
+
+        for unused in self._own_versions.keys() - {*commit.versions, *(previous.versions if previous else ())}:
+            self._own_versions.pop(unused).remove(self._folder(unused))
 
     def _latest_commit(self) -> _Commit | None:
         for version in reversed(self._versions()):
             if self._storage.exists(path := f"{self._folder(version)}/{_COMMIT_FILE}"):
                 record = json.loads(self._storage.read_text(path))
-                return _Commit(version, StructType.fromJson(record["schema"]), dict(record["holders"]))
+                return _Commit(**record | {"schema": StructType.fromJson(record["schema"])})
         return None
 
     def _versions(self) -> list[int]:
-        return self._numbered(self._storage.root, "version")
+        names = self._storage.names(self._storage.root)
+        return sorted(int(name.removeprefix(_FOLDER)) for name in names if name.startswith(_FOLDER))
 
     def _folder(self, version: int) -> str:
-        return f"{self._storage.root}/version={version}"
-
-    def _numbered(self, folder: str, label: str) -> list[int]:
-        names = self._storage.names(folder)
-        return sorted(int(name.removeprefix(f"{label}=")) for name in names if name.startswith(f"{label}="))
+        return f"{self._storage.root}/{_FOLDER}{version}"
 
 
 class _Commit(NamedTuple):
-    version: int
+    versions: list[int]
     schema: StructType
-    holders: dict[int, int]
+    is_combined: bool

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from varve.functions.names import column
 from varve.functions.times import calendar_day
-from varve.lake.keyed import KeyedTable, by_hash
+from varve.lake.keyed import VERSION, KeyedTable
 from varve.operators.latest import Record, latest_rows
 
-_PARTS = 8
-
 
 def last_known(history: DataFrame, record: Record) -> DataFrame:
     """Each record's newest version and attributes, with the dates it was ``first_seen`` and ``last_seen``."""
@@ -42,16 +40,21 @@ class CurrentState:
 
     def __init__(self, spark: SparkSession, root: str, record: Record):
         self._record = record
-        self._table = KeyedTable(spark, root, by_hash(_PARTS, *record.key_columns))
+        self._table = KeyedTable(spark, root)
 
     def seed(self, history: DataFrame) -> None:
         """Start from the snapshots that the lake already holds."""
         known = last_known(history, self._record).drop(self._record.version)
         newest = history.agg(F.max("snapshot_date")).scalar()
-        self._table.commit(known.withColumn("is_deleted", F.col("last_seen") < newest))
+        self._table.replace(known.withColumn("is_deleted", F.col("last_seen") < newest))
+
+    def merge(self, snapshot: DataFrame, day: dt.date, *, allow_older: bool = False) -> None:
+        """Insert, update and mark deletions from a ``snapshot`` with one row per key. Repeating it is harmless.
 
-    def merge(self, snapshot: DataFrame, day: dt.date) -> None:
-        """Insert, update and mark deletions from a ``snapshot`` with one row per key. Repeating it is harmless."""
+        One from before the newest stored date would overwrite newer values, and is refused unless ``allow_older``.
+        """
+        if not allow_older and not self.read().where(F.col("last_seen") > calendar_day(day)).isEmpty():
+            raise ValueError(f"the table already holds values from after {day}")
         record = self._record
         incoming = snapshot.select(*record.key_columns, F.struct(*record.attribute_columns).alias("incoming"))
         new, is_present = F.col("incoming"), F.col("incoming").isNotNull()
@@ -62,7 +65,7 @@ class CurrentState:
             F.when(is_present, calendar_day(day)).otherwise(F.col("last_seen")).alias("last_seen"),
             (~is_present).alias("is_deleted"),
         )
-        self._table.commit(merged)
+        self._table.replace(merged)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -72,17 +75,18 @@ class LastKnownValues:
     """A current-state table that is fed pieces of snapshots, in any order and any number of times.
 
     A piece cannot say that a record is gone. ``is_deleted`` is therefore judged on reading, against the newest
-    date seen so far, and an upsert rewrites only the ``parts`` that hold its keys.
+    date seen so far, and an upsert writes one row for each of its own keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str, record: Record, parts: int = _PARTS):
+    def __init__(self, spark: SparkSession, root: str, record: Record):
         self._record = record
-        self._table = KeyedTable(spark, root, by_hash(parts, *record.key_columns))
+        self._table = KeyedTable(spark, root, lambda sightings: _combined(sightings.drop(VERSION), record))
 
     def upsert(self, history: DataFrame) -> None:
-        self._table.upsert(
-            last_known(history, self._record), lambda stored, new: _combined(stored.unionByName(new), self._record)
-        )
+        self._table.upsert(last_known(history, self._record))
+
+    def compact(self) -> None:
+        self._table.compact()
 
     def read(self) -> DataFrame:
         known = self._table.read()

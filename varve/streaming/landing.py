@@ -11,13 +11,20 @@ from varve.lake.layout import LakeTable
 from varve.lake.paths import date_parts
 
 
-def land(stream: DataFrame, table: LakeTable, time_column: str, compression: str = "snappy") -> DataStreamWriter:
+def land(
+    stream: DataFrame, table: LakeTable, time_column: str, compression: str = "snappy", files_per_day: int = 8
+) -> DataStreamWriter:
     """Add each row to the folder of the day in its ``time_column``, however late it comes.
 
     Spark's file sink logs the files of every committed batch, which makes restarts exactly-once. The lake's
-    reader follows that log, so files that a lost executor left behind are never read. No shuffle is needed.
+    reader follows that log, so files that a lost executor left behind are never read.
+
+    A batch adds at most ``files_per_day`` files to a day, however its rows are ordered, and that many tasks share a
+    day that holds most of them. Rows are dealt out by their content, so a retried task gets the same ones.
     """
     day = F.coalesce(column(time_column).cast("date"), F.raise_error(f"{time_column} must not be null"))
     parts = date_parts(day, table.folder_prefix(stream.columns))
-    writer = stream.withColumns(parts).writeStream.format("parquet").partitionBy(*parts)
+    content = F.xxhash64(*(column(name) for name, kind in stream.dtypes if "map<" not in kind))
+    dealt = stream.withColumns(parts).repartition(*parts, F.pmod(content, F.lit(files_per_day)))
+    writer = dealt.writeStream.format("parquet").partitionBy(*parts)
     return writer.options(path=table.root, compression=compression)

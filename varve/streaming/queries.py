@@ -21,7 +21,7 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stock ledger under the days on which it was recorded, and summarise each day's folder."""
     moves = exported_table(spark, data_dir, "stock_moves")
     table = erp.table_for(moves, "stock_moves")
-    replay(moves, lambda stream: land(stream, table, "recorded_at"), arrival=F.to_date("recorded_at"))
+    replay(moves, lambda stream: land(stream, table, "recorded_at", files_per_day=2))
     back_dated = F.count_if(F.to_date("moved_at") < F.col("snapshot_date")).alias("back_dated_rows")
     totals = snapshot_totals(table, back_dated, exact_sum("quantity", 3).alias("quantity_total"))
     return totals.withColumnRenamed("snapshot_date", "landing_date")
@@ -31,7 +31,7 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receivable's last known values, from snapshots that arrive in pieces and out of order."""
     state = LastKnownValues(spark, Workspace(spark).path("receivables"), erp.RECEIVABLE)
     history = exported_table(spark, data_dir, "receivable_history")
-    replay(history, lambda stream: upsert_each_batch(stream, state.upsert))
+    replay(history, lambda stream: upsert_each_batch(stream, state.upsert, state.compact))
     return state.read()
 
 

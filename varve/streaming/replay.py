@@ -5,16 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from varve.runtime.sessions import exact_writer, with_settings
+from varve.runtime.sessions import exact_writer
 from varve.runtime.storage import as_literal_glob
 from varve.runtime.workspace import Workspace
 
 _BATCH = "replay_batch"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -32,22 +31,18 @@ def replay(
     *,
     runs: int = 2,
     batches_per_run: int = 2,
-    arrival: Column | None = None,
 ) -> None:
     """Deliver all ``rows`` as files to ``job``, which stops after each run and restarts from its checkpoint.
 
-    Rows with the same ``arrival`` value come in one batch. By default they are dealt out one by one, so that
-    copies are parted and nothing is in order.
+    The rows are dealt out one by one, so that copies are parted and nothing is in order.
     """
     workspace = Workspace(rows.sparkSession)
     storage, pending, inbox = workspace.storage, workspace.path("pending"), workspace.path("inbox")
-    turn = F.monotonically_increasing_id() if arrival is None else F.xxhash64(arrival)
-    batched = rows.withColumn(_BATCH, F.pmod(turn, F.lit(runs * batches_per_run)))
+    batched = rows.withColumn(_BATCH, F.pmod(F.monotonically_increasing_id(), F.lit(runs * batches_per_run)))
     exact_writer(batched).partitionBy(_BATCH).parquet(pending)
     batches = {
         name: storage.usage(f"{pending}/{name}").files for name in storage.names(pending) if name.startswith(_BATCH)
     }
-    session = _sized_for(rows.sparkSession, max(batches.values(), default=0))
     storage.make_folder(inbox)
 
     for run in range(runs):
@@ -56,14 +51,8 @@ def replay(
             workspace.folder.move(f"{pending}/{name}", f"{inbox}/{name}")
         files_per_batch = math.ceil(sum(map(batches.get, delivery)) / batches_per_run) or 1
         stream = (
-            session.readStream.schema(rows.schema)
+            rows.sparkSession.readStream.schema(rows.schema)
             .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
             .parquet(as_literal_glob(inbox))
         )
         drain(job(stream), workspace.path("progress"))
-
-
-def _sized_for(spark: SparkSession, input_splits: int) -> SparkSession:
-    """Every state partition commits files in every batch and none is ever coalesced, so use no more than needed."""
-    partitions = min(int(spark.conf.get(_PARTITIONS)), max(2, 2 * input_splits))
-    return with_settings(spark, {_PARTITIONS: str(partitions)})

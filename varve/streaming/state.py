@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from varve.functions.times import hour_start
 from varve.functions.totals import sum_or_zero
 from varve.ingest.runlog import ATTEMPT_ORDER, FAILED, WRITTEN
-from varve.lake.keyed import KeyedTable, by_hash, by_month
+from varve.lake.keyed import VERSION, KeyedTable
 from varve.lake.paths import SNAPSHOT, TABLE
 from varve.operators.latest import latest_rows
 from varve.operators.skew import with_key_aggregates
@@ -28,10 +28,24 @@ _STATE_ON_DISK = {
 }
 
 
-def upsert_each_batch(stream: DataFrame, upsert: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """Pass every batch to ``upsert``, after an empty one that creates the table for its readers."""
+def upsert_each_batch(
+    stream: DataFrame,
+    upsert: Callable[[DataFrame], None],
+    compact: Callable[[], None] | None = None,
+    compact_every: int = 200,
+) -> DataStreamWriter:
+    """Pass every batch to ``upsert``, after an empty one that creates the table for its readers.
+
+    A running stream is its table's only writer, so it also has to ``compact`` it, after so many batches.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        upsert(batch)
+        if compact and (number + 1) % compact_every == 0:
+            compact()
+
     upsert(literal_table(stream.sparkSession, [], stream.schema))
-    return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: upsert(batch))
+    return stream.writeStream.outputMode("update").foreachBatch(store)
 
 
 class _RunningTotals:
@@ -41,25 +55,25 @@ class _RunningTotals:
     increments, so writing them twice is harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], part_of: Column):
-        self._keys = list(keys)
-        self._table = KeyedTable(spark, root, part_of)
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self._table = KeyedTable(spark, root, lambda totals: latest_rows(totals, keys, [VERSION]))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _follow(self, totals: DataFrame) -> DataStreamWriter:
-        return upsert_each_batch(in_session(totals, with_settings(totals.sparkSession, _STATE_ON_DISK)), self._replace)
+    def compact(self) -> None:
+        self._table.compact()
 
-    def _replace(self, totals: DataFrame) -> None:
-        self._table.upsert(totals, lambda stored, new: stored.join(new, self._keys, "anti").unionByName(new))
+    def _follow(self, totals: DataFrame) -> DataStreamWriter:
+        on_disk = in_session(totals, with_settings(totals.sparkSession, _STATE_ON_DISK))
+        return upsert_each_batch(on_disk, self._table.upsert, self.compact)
 
 
 class PartitionRegister(_RunningTotals):
     """The snapshot folders that are complete: they have data and a marker, whichever came first."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, SNAPSHOT, by_month("snapshot_date"))
+        super().__init__(spark, root, SNAPSHOT)
 
     def follow(self, notifications: DataFrame) -> DataStreamWriter:
         """``notifications`` are ``classified_files``, one row for each file."""
@@ -71,7 +85,7 @@ class HourlyLoad(_RunningTotals):
     """Attempts, failures, rows and busy time per database and clock hour."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, ["database_name", "hour_start"], by_month("hour_start"))
+        super().__init__(spark, root, ["database_name", "hour_start"])
 
     def follow(self, log: DataFrame) -> DataStreamWriter:
         """A copy of a record may come at any time, so the state keeps every attempt's id."""
@@ -96,16 +110,18 @@ class TableHealth:
     attempt that did not fail and, as rows of their own, the failures after it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, parts: int = 8):
-        self._table = KeyedTable(spark, root, by_hash(parts, *TABLE))
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = KeyedTable(spark, root, _still_relevant)
 
     def follow(self, log: DataFrame) -> DataStreamWriter:
-        return upsert_each_batch(log, self.upsert)
+        return upsert_each_batch(log, self.upsert, self.compact)
 
     def upsert(self, log: DataFrame) -> None:
         written_on = F.when(has_status(WRITTEN), F.col("snapshot_date")).alias("last_written")
-        attempts = log.select(*TABLE, *ATTEMPT_ORDER, "status", written_on)
-        self._table.upsert(attempts, lambda stored, new: _still_relevant(stored.unionByName(new)))
+        self._table.upsert(_reduced(log.select(*TABLE, *ATTEMPT_ORDER, "status", written_on)))
+
+    def compact(self) -> None:
+        self._table.compact()
 
     def read(self) -> DataFrame:
         streak = F.count_if(has_status(FAILED))
@@ -117,14 +133,16 @@ class TableHealth:
         )
 
 
-def _still_relevant(attempts: DataFrame) -> DataFrame:
-    """One row for all of a table's attempts that did not fail, and one for each failure after them."""
+def _reduced(attempts: DataFrame) -> DataFrame:
+    """One row for all of a table's attempts that did not fail, and one for each failure."""
     keyed = attempts.withColumn("failure_id", F.when(has_status(FAILED), F.col("attempt_id")))
     reduced = latest_rows(keyed, [*TABLE, "failure_id"], ATTEMPT_ORDER, F.max("last_written").alias("ever_written"))
+    return reduced.select(*TABLE, *ATTEMPT_ORDER, "status", F.col("ever_written").alias("last_written"))
+
+
+def _still_relevant(attempts: DataFrame) -> DataFrame:
+    """The same, without the failures from which a table has recovered."""
     position = F.struct(*ATTEMPT_ORDER)
     recovery = F.max(F.when(~has_status(FAILED), position)).alias("recovery")
-    return (
-        with_key_aggregates(reduced, TABLE, [recovery])
-        .where(F.isnull("recovery") | (position >= F.col("recovery")))
-        .select(*TABLE, *ATTEMPT_ORDER, "status", F.col("ever_written").alias("last_written"))
-    )
+    judged = with_key_aggregates(_reduced(attempts), TABLE, [recovery])
+    return judged.where(F.isnull("recovery") | (position >= F.col("recovery"))).drop("recovery")
