@@ -55,3 +55,16 @@ def test_number_of_shuffles(plan, query, shuffles):
 
 def test_a_databases_largest_tables_are_picked_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit \[database_name.*Partial", plan(plans.ingest_lane_plan))
+
+
+def test_the_lane_plan_starts_from_stored_sizes(plan):
+    assert plan(plans.ingest_lane_plan).count("Exchange hashpartitioning") <= 15
+
+
+def test_the_point_in_time_lookup_scans_the_ledger_twice_and_its_wide_columns_once(spark, test_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = operators.point_in_time_lookup(session, str(test_data / "sf0.1"))
+    result.toArrow()
+    scans = re.findall(r"FileScan .*stock_moves.*", plan_of(result).partition("== Initial Plan ==")[0])
+    assert sorted("move_id" in scan for scan in scans) == [False, True]

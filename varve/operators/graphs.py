@@ -24,10 +24,12 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     finished nodes and doubles those along plain chains, without ever adding open walks. The passes needed
     grow with the logarithm of a plain chain, and are at most the graph's depth. When a pass closes no
     walk, every unfinished node points at another unfinished one, and so reaches a cycle.
+
+    A finished node leaves the state once no open walk points at it, so late passes hold only the deep parts.
     """
     walks = edges.select("source", "target", F.lit(1).cast("bigint").alias("length"))
     settled = (F.count("target") == 0) | (F.count_if("just_closed") == 0)
-    walks = Workspace(edges.sparkSession).iterate(walks, _extend_walks, until=settled)
+    walks = Workspace(edges.sparkSession).iterate(walks, _extend_walks, until=settled, retire=~F.col("is_needed"))
     length = F.when(F.count("target") == 0, F.max("length").cast("int"))
     return walks.groupBy(F.col("source").alias("node")).agg(length.alias("length"))
 
@@ -49,22 +51,20 @@ def _extend_walks(walks: DataFrame) -> DataFrame:
     seen = with_key_aggregates(walks.where(is_open), ["target"], summary, facts=onward)
 
     can_extend, length = F.col("can_extend"), F.col("length")
-    continued_and_ended = F.stack(
-        F.lit(2),
-        F.when(can_extend, F.col("next_target")).otherwise(F.col("target")),
-        F.when(can_extend, length + F.col("open_length")).otherwise(length),
-        F.lit(None),
-        length + F.col("ended_length"),
-    )
-    just_closed = F.isnull("next_target").alias("just_closed")
+    source, target = F.col("source"), F.when(can_extend, F.col("next_target")).otherwise(F.col("target"))
+    continued = source, target, F.when(can_extend, length + F.col("open_length")).otherwise(length)
+    ended = source, F.lit(None), length + F.col("ended_length")
+    # A walk without a length only tells the node it points at that its result is still needed.
+    reminder = F.coalesce(target, source), F.lit(None), F.lit(None)
+    flags = {"just_closed": F.isnull("next_target"), "is_needed": target.isNotNull()}
     return (
-        seen.select("source", continued_and_ended.alias("target", "length"), just_closed)
-        .unionByName(walks.where(~is_open).withColumn("just_closed", F.lit(False)))
+        seen.withColumns(flags)
+        .select(F.stack(F.lit(3), *continued, *ended, *reminder).alias("source", "target", "length"), *flags)
+        .unionByName(walks.where(~is_open).withColumns(dict.fromkeys(flags, F.lit(False))))
         .groupBy("source", "target")
-        .agg(
-            F.least(F.max("length"), F.lit(_LONGEST_WALK)).alias("length"),
-            F.bool_or("just_closed").alias("just_closed"),
-        )
+        .agg(F.max("length").alias("length"), *(F.bool_or(name).alias(name) for name in flags))
+        .where(length.isNotNull())
+        .withColumn("length", F.least(length, F.lit(_LONGEST_WALK)))
     )
 
 

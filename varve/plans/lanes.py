@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.operators.skew import with_key_aggregates
+from varve.runtime.workspace import Workspace
 
 _BUCKET = ["database_name", "bucket"]
 
@@ -23,19 +24,17 @@ def lane_plan(sized_tables: DataFrame, lanes: int = 4, buckets: int = 256) -> Da
     The running sums work on ``buckets`` of a database's tables, so no database has to fit into one task.
     """
     rows = F.col("catalog_rows")
-    tables = sized_tables.select(
-        "database_name", "table_name", rows, F.pmod(F.xxhash64("table_name"), F.lit(buckets)).alias("bucket")
-    )
-    rank = F.row_number().over(Window.partitionBy("database_name").orderBy(rows.desc(), "table_name"))
-    openers = tables.select("database_name", "table_name", rank.alias("opens")).where(F.col("opens") <= lanes)
-    tables = tables.join(openers, ["database_name", "table_name"], "left").repartition(*_BUCKET)
+    bucket = F.pmod(F.xxhash64("table_name"), F.lit(buckets)).alias("bucket")
+    tables = Workspace(sized_tables.sparkSession).store(sized_tables.select("database_name", "table_name", rows, bucket))
 
+    opens = F.nullif(F.array_position("opener_names", F.col("table_name")), F.lit(0)).cast("int")
     poured = F.when(F.isnull("opens"), rows).otherwise(0)
     in_bucket = Window.partitionBy(*_BUCKET).orderBy("table_name")
     start = F.col("bucket_start") + F.sum(poured).over(in_bucket) - poured
     poured_into = F.lit(lanes) - F.size(F.filter("lane_ends", lambda end: end <= F.col("start")))
     placed = (
-        tables.join(_pouring_marks(tables, poured, lanes), _BUCKET)
+        tables.join(_pouring_marks(tables, lanes), _BUCKET)
+        .withColumn("opens", opens)
         .withColumn("start", start)
         .select(*_BUCKET, "table_name", rows, F.coalesce("opens", poured_into).alias("lane"))
     )
@@ -43,21 +42,32 @@ def lane_plan(sized_tables: DataFrame, lanes: int = 4, buckets: int = 256) -> Da
     return placed.select("database_name", "table_name", rows, "lane", "lane_rows")
 
 
-def _pouring_marks(tables: DataFrame, poured: Column, lanes: int) -> DataFrame:
-    """Per bucket: where its tables start along the line, and where along it all lanes but the last end.
+def _pouring_marks(tables: DataFrame, lanes: int) -> DataFrame:
+    """Per bucket: its database's opening tables, where its own tables start along the line, and where along it all
+    lanes but the last end.
 
     Lanes are filled from the one with the smallest opening table.
     """
     database = Window.partitionBy("database_name")
-    per_bucket = tables.groupBy(*_BUCKET).agg(
-        F.sum(poured).alias("poured"),
-        F.collect_list(F.when(F.isnotnull("opens"), F.col("catalog_rows"))).alias("openers"),
+    largest = (
+        tables.withColumn("rank", F.row_number().over(database.orderBy(F.desc("catalog_rows"), "table_name")))
+        .where(F.col("rank") <= lanes)
+        .groupBy("database_name")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "table_name", "catalog_rows", "bucket"))).alias("largest"))
+    )
+    own = F.filter("largest", lambda table: table["bucket"] == F.col("bucket"))
+    per_bucket = (
+        tables.groupBy(*_BUCKET)
+        .agg(F.sum("catalog_rows").alias("rows"))
+        .join(largest, "database_name")
+        .withColumn("poured", F.aggregate(own, F.col("rows"), lambda rest, table: rest - table["catalog_rows"]))
     )
     marks = per_bucket.select(
         *_BUCKET,
         (F.sum("poured").over(database.orderBy("bucket")) - F.col("poured")).alias("bucket_start"),
         F.sum("poured").over(database).alias("all_poured"),
-        F.sort_array(F.flatten(F.collect_list("openers").over(database))).alias("openers"),
+        F.col("largest.table_name").alias("opener_names"),
+        F.reverse("largest.catalog_rows").alias("openers"),
     )
     openers = [F.get("openers", place) for place in range(lanes)]
 
@@ -67,5 +77,5 @@ def _pouring_marks(tables: DataFrame, poured: Column, lanes: int) -> DataFrame:
     room = [F.greatest(F.col("level") - opener, F.lit(0)) for opener in openers[:-1]]
     lane_ends = F.array(*itertools.accumulate(room)).cast("array<bigint>")
     return marks.withColumn("level", F.array_min(F.array(*levels))).select(
-        *_BUCKET, "bucket_start", lane_ends.alias("lane_ends")
+        *_BUCKET, "opener_names", "bucket_start", lane_ends.alias("lane_ends")
     )

@@ -60,6 +60,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(root).getFileSystem(self._conf)
@@ -83,6 +84,10 @@ class Storage:
             if entry.getLen() > 0 and entry.isFile():
                 yield entry.getPath().getName()
 
+    def count(self, folder: str, pattern: str) -> int:
+        """How many names directly in ``folder`` match a glob ``pattern``."""
+        return len(self._fs.listStatus(self._path(folder), self._glob_filter(pattern)))
+
     def usage(self, path: str) -> Usage:
         """How many files lie at or below ``path``, and their total size."""
         summary = self._fs.getContentSummary(self._path(path))

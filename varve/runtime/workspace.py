@@ -25,13 +25,17 @@ _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="varve-"))
     return context.getCheckpointDir()
@@ -71,21 +75,28 @@ class Workspace:
         """Compute ``rows`` now and return them as a table on shared storage, free of their lineage."""
         return self._write(in_session(rows, self._storing_session))[1]
 
-    def iterate(self, state: DataFrame, step: Callable[[DataFrame], DataFrame], until: Column) -> DataFrame:
+    def iterate(
+        self, state: DataFrame, step: Callable[[DataFrame], DataFrame], until: Column, retire: Column | None = None
+    ) -> DataFrame:
         """Apply ``step`` again and again, ``until`` that boolean aggregate is true of its result.
 
         Each pass is stored, so plans stay short and a lost executor costs part of one pass. The aggregate
-        is taken while the pass is written, not by another scan.
+        is taken while the pass is written, not by another scan. Rows for which ``retire`` is true are part of the
+        result but of no further pass, so they are written only once.
         """
-        previous_path = None
+        earlier: list[str] = []
         while True:
             seen = Observation()
             path, state = self._write(step(state).observe(seen, until.alias("done")))
-            if previous_path:
-                self.folder.remove(previous_path)
+            if retire is None and earlier:
+                self.folder.remove(earlier.pop())
             if seen.get["done"]:
-                return state
-            previous_path = path
+                break
+            earlier.append(path)
+            state = state if retire is None else state.where(~retire)
+        if not earlier:
+            return state
+        return state.union(self.spark.read.schema(state.schema).parquet(*map(as_literal_glob, earlier)).where(retire))
 
     @cached_property
     def _storing_session(self) -> SparkSession:
