@@ -24,6 +24,7 @@ SOURCE_TYPES = {
     "timestamp": ("datetime", "datetime2", "smalldatetime", "datetimeoffset", "time"),
 }
 DECIMAL_SOURCE_TYPES = ("decimal", "numeric", "money", "smallmoney")
+WALL_CLOCK_SOURCE_TYPES = ("datetime", "datetime2", "smalldatetime", "time")
 
 # Lake types in rising width. Each holds every value of those before it in its chain.
 WIDENING_CHAINS = (("smallint", "int", "bigint"), ("float", "double"))

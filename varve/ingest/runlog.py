@@ -11,7 +11,8 @@ import hashlib
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from varve.lake.layout import Lake, checked_name
 from varve.lake.writer import FileFormat
@@ -26,8 +27,11 @@ ATTEMPT_ORDER = ["started_at", "attempt_id"]
 LOG_SCHEMA = (
     "attempt_id bigint, run_id bigint, database_name string, table_name string, snapshot_date date, "
     "started_at timestamp_ntz, status string, duration_ms bigint, row_count bigint, error_message string, "
-    "column_count int, file_count bigint, byte_count bigint, folder string"
+    "column_count int, file_count bigint, byte_count bigint, folder string, "
+    "split_column string, slice_rows array<bigint>, catalog_name string"
 )
+DAMAGED_RECORD = "the log record of this copy is damaged"
+
 _HEADER = "_run.json"
 
 
@@ -42,7 +46,10 @@ class Run:
 
 @dataclass(frozen=True)
 class Attempt:
-    """The outcome of copying one table. ``started_at`` is UTC wall-clock time."""
+    """The outcome of copying one table. ``started_at`` is UTC wall-clock time.
+
+    A table that was copied but could not be registered has the status of its copy and an ``error_message``.
+    """
 
     table_name: str
     started_at: dt.datetime
@@ -54,6 +61,9 @@ class Attempt:
     file_count: int | None = None
     byte_count: int | None = None
     folder: str | None = None
+    split_column: str | None = None
+    slice_rows: list[int] | None = None
+    catalog_name: str | None = None
 
 
 class RunLog:
@@ -93,12 +103,12 @@ class RunLog:
         return None
 
     def completed_tables(self, run: Run) -> set[str]:
-        """The tables that ``run``, or a run that it continues, wrote or found empty."""
+        """The tables that ``run``, or a run that it continues, wrote or found empty without any error."""
         run_ids = [run.run_id]
         while earlier := self._header(run_ids[-1])["continues"]:
             run_ids.append(earlier)
         attempts = _read_records(self._lake, [self._folder(run_id) for run_id in run_ids])
-        completed = attempts.where(attempts.status.isin(WRITTEN, SKIPPED_EMPTY)).select("table_name")
+        completed = attempts.where((attempts.status != FAILED) & F.isnull("error_message")).select("table_name")
         return {row.table_name for row in completed.collect()}
 
     def read(self) -> DataFrame:
@@ -131,8 +141,34 @@ def _log_root(lake: Lake) -> str:
 
 
 def _read_records(lake: Lake, folders: list[str]) -> DataFrame:
-    """A record that was cut short by a crash is left out, so its table counts as not done."""
+    """A record that was cut short by a crash shows as a failure, with what its path and its remains still tell."""
     present = [as_literal_glob(folder) for folder in folders if lake.storage.exists(folder)]
     if not present:
         return literal_table(lake.spark, [], LOG_SCHEMA)
-    return lake.spark.read.json(present, schema=LOG_SCHEMA, recursiveFileLookup=True, mode="DROPMALFORMED")
+    records = (
+        lake.spark.read.text(present, wholetext=True, recursiveFileLookup=True)
+        .select("value", "_metadata.file_path", "_metadata.file_modification_time")
+        .withColumn("record", F.from_json("value", LOG_SCHEMA))
+    )
+
+    def in_path(group: int) -> Column:
+        return F.regexp_extract("file_path", r"([^/]*)/run=([0-9]+)/([0-9]+)\.json$", group)
+
+    def in_remains(name: str) -> Column:
+        return F.get_json_object(F.regexp_extract("value", rf'"{name}": ("(?:[^"\\]|\\.)*+")', 1), "$")
+
+    written_at = F.convert_timezone(None, F.lit("UTC"), F.col("file_modification_time").cast("timestamp_ntz"))
+    salvaged = {
+        "attempt_id": in_path(3).try_cast("bigint"),
+        "run_id": in_path(2).try_cast("bigint"),
+        "database_name": F.url_decode(F.replace(in_path(1), F.lit("+"), F.lit("%2B"))),
+        "table_name": F.coalesce(in_remains("table_name"), F.lit("")),
+        "snapshot_date": F.coalesce(in_remains("snapshot_date").try_cast("date"), written_at.cast("date")),
+        "started_at": written_at,
+        "status": F.lit(FAILED),
+        "error_message": F.concat(F.lit(f"{DAMAGED_RECORD}: "), "file_path"),
+    }
+    is_whole = F.isnotnull(F.try_parse_json("value")) & F.isnotnull("record.status")
+    names = records.schema["record"].dataType.names
+    fields = [F.when(is_whole, F.col("record")[name]).otherwise(salvaged.get(name)).alias(name) for name in names]
+    return records.select(fields)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.names import ascii_lower
-from varve.functions.types import widest_type_name
+from varve.functions.types import WALL_CLOCK_SOURCE_TYPES, widest_type_name
 from varve.lake.paths import SNAPSHOT, TABLE
 
 
@@ -66,14 +66,17 @@ def merged_schemas(schemas: DataFrame) -> DataFrame:
     )
 
 
-def pending_changes(source_columns: DataFrame, schemas: DataFrame) -> DataFrame:
+def pending_changes(source_columns: DataFrame, schemas: DataFrame, calendar: str = "legacy") -> DataFrame:
     """The columns that the next run will add, drop or retype, so that readers can be warned beforehand.
 
     ``source_columns``, with each column's ``lake_type``, is held against each table's newest readable snapshot,
     dated ``last_snapshot``. Tables that either side lacks are left out. A type that Spark cannot map, and that
-    will therefore fail the copy, shows as ``unmapped``.
+    will therefore fail the copy, shows as ``unmapped``. The ``calendar`` is that of the next run: the proleptic one
+    keeps wall-clock times as they are, where the legacy one stores them as instants.
     """
-    entry = F.struct("ordinal", "column_name", F.coalesce("lake_type", F.lit("unmapped")).alias("stored_type"))
+    stays_wall_clock = F.lit(calendar == "proleptic") & F.col("data_type").isin(*WALL_CLOCK_SOURCE_TYPES)
+    coming_type = F.when(stays_wall_clock, "timestamp_ntz").otherwise(F.coalesce("lake_type", F.lit("unmapped")))
+    entry = F.struct("ordinal", "column_name", coming_type.alias("stored_type"))
     coming = source_columns.groupBy(*TABLE).agg(F.sort_array(F.collect_list(entry)).alias("after"))
     stored = _readable(schemas).groupBy(*TABLE).agg(
         F.max("snapshot_date").alias("last_snapshot"), F.max_by("stored_columns", "snapshot_date").alias("before")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.names import ascii_lower
+from varve.functions.sketches import quantile_sketch
 from varve.functions.times import calendar_day, compact_stamp
 from varve.functions.totals import sum_or_zero
-from varve.ingest.runlog import ATTEMPT_ORDER, FAILED, SKIPPED_EMPTY, WRITTEN
+from varve.ingest.runlog import ATTEMPT_ORDER, DAMAGED_RECORD, FAILED, SKIPPED_EMPTY, WRITTEN
 from varve.lake.paths import SNAPSHOT, TABLE
 from varve.operators.latest import latest_rows
 from varve.reports.attempts import distinct_attempts, has_status, latest_attempts, row_count_series
@@ -22,6 +23,7 @@ KNOWN_CAUSES = {
     "driver not found": "missing_driver",
     "sql_variant": "variant_type",
     "permission denied": "permission",
+    DAMAGED_RECORD: "damaged_record",
 }
 
 
@@ -81,9 +83,10 @@ def failures_by_cause(log: DataFrame) -> DataFrame:
 
 
 def copy_time_percentiles(log: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Percentiles (within 0.05% of rank) and maximum of written attempts' durations; a null database is all."""
+    """Percentiles (within 0.1% of rank) and maximum of written attempts' durations; a null database is all."""
     timed = log.where(has_status(WRITTEN) & F.isnotnull("duration_ms"))
-    percentiles = F.percentile_approx("duration_ms", [percent / 100 for percent in percents], 2000)
+    ranks = F.lit([percent / 100 for percent in percents])
+    percentiles = F.kll_sketch_get_quantile_bigint(quantile_sketch(F.col("duration_ms")), ranks)
     return (
         distinct_attempts(timed, "database_name", "duration_ms")
         .rollup("database_name")
