@@ -131,3 +131,19 @@ def test_a_table_with_awkward_names_is_registered_under_a_plain_one(spark, lake,
     table = lake.table("erp", "buyer's [list]")
     write_snapshot(frame("year int", (1999,)), table, DATES[0])
     assert rows_of(spark.table(register_history(table, database))) == bag((1999, 2025, 11, 30))
+
+
+def test_names_that_differ_only_in_accents_or_case_stay_apart(spark, lake, database):
+    tables = [lake.table("erp", name) for name in ("ação", "açáo", "Acao", "acao")]
+    for number, table in enumerate(tables):
+        write_snapshot(spark.range(number + 1), table, DATES[0])
+    names = [register_history(table, database) for table in tables]
+
+    assert [spark.table(name).count() for name in names] == [1, 2, 3, 4]
+    assert [register_history(table, database) for table in reversed(tables)] == names[::-1]
+
+
+def test_registering_names_a_foreign_file_that_would_break_the_table(table, database):
+    table.lake.storage.write_text(f"{table.path(DATES[0])}/notes.txt", "made up for the test")
+    with pytest.raises(ValueError, match="day=30/notes.txt"):
+        register_history(table, database)

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import bag, files_under, rows_of
+from tests.support import bag, files_under, plan_of, rows_of
 from varve import FileFormat, Lake, read_as_of, read_history, register_history, write_history, write_snapshot
+from varve.lake.erasure import ErasureIncomplete, erase
 from varve.lake.keyed import KeyedTable
 from varve.lake.summaries import snapshot_sizes
 from varve.lake.upkeep import apply_retention, compact, retention_plan
@@ -44,14 +45,11 @@ def test_compaction_keeps_the_row_limit_even_for_identical_rows(spark, lake, fil
     assert compact(table, max_rows_per_file=100) == {} and files_under(table.root) == compacted
 
 
-@pytest.mark.parametrize("intruder", ["notes.txt", "old/part-0.parquet", "other columns"])
+@pytest.mark.parametrize("intruder", ["notes.txt", "old/part-0.parquet"])
 def test_compaction_refuses_a_folder_from_which_it_would_lose_something(spark, lake, intruder):
     table = lake.table("erp", "t")
     path = write_snapshot(spark.range(9, numPartitions=3), table, MONDAYS[0]).path
-    if intruder == "other columns":
-        spark.range(1).select(F.col("id").alias("other")).write.mode("append").parquet(path)
-    else:
-        lake.storage.write_text(f"{path}/{intruder}", "made up for the test")
+    lake.storage.write_text(f"{path}/{intruder}", "made up for the test")
     before = files_under(table.root)
 
     with pytest.raises(ValueError):
@@ -59,6 +57,43 @@ def test_compaction_refuses_a_folder_from_which_it_would_lose_something(spark, l
     assert files_under(table.root) == before
 
 
+def test_a_folder_of_mixed_schemas_loses_no_column_when_read_or_compacted(spark, lake, frame):
+    table = lake.table("erp", "t")
+    path = write_snapshot(frame("id int, a int", (1, 2)), table, MONDAYS[0]).path
+    frame("id int, b int", (3, 4)).write.mode("append").parquet(path)
+
+    for rewritten in (1, 0):
+        assert rows_of(read_as_of(table), "id", "a", "b") == bag((1, 2, None), (3, None, 4))
+        assert len(compact(table)) == rewritten
+
+
+def test_erasure_rewrites_only_the_snapshots_that_hold_an_id(lake, frame):
+    table, schema = lake.table("erp", "t"), "note string, id int"
+    write_snapshot(frame(schema, ("a", 1), ("b", 1), ("c", 2), ("c", 2), ("d", None)), table, MONDAYS[0], FileFormat("gzip"))
+    untouched = files_under(write_snapshot(frame(schema, ("e", 2)), table, MONDAYS[1]).path)
+    ids = frame("id int", (1,), (1,), (None,), (5,))
+
+    assert erase(table, ids) == {MONDAYS[0]: 1}
+    assert rows_of(read_as_of(table, MONDAYS[0]).drop("snapshot_date")) == bag(("c", 2), ("c", 2), ("d", None))
+    assert table.snapshots()[0].codec == "gzip" and files_under(table.path(MONDAYS[1])) == untouched
+    erased = files_under(table.root)
+    assert erase(table, ids) == {} and files_under(table.root) == erased
+
+
+def test_erasure_names_the_folders_that_it_may_not_remove(spark, frame):
+    workspace = Workspace(spark)
+    table = Lake(spark, workspace.path("lake")).table("erp", "t")
+    write_history(frame("id int, snapshot_date date", (1, MONDAYS[0]), (1, MONDAYS[1]), (2, MONDAYS[1])), table)
+    ids, leftover = frame("id int", (1,)), f"{table.root}/_staging-of-a-killed-write"
+    ids.write.parquet(leftover)
+
+    for owner, folders in ((None, [leftover, table.path(MONDAYS[0])]), (workspace.folder, [leftover])):
+        with pytest.raises(ErasureIncomplete) as raised:
+            erase(table, ids, owner)
+        assert raised.value.folders == folders
+    assert rows_of(read_history(table)) == bag((2, MONDAYS[1]))
+
+
 def test_compaction_does_not_certify_an_unmarked_snapshot(spark, lake):
     table = lake.table("erp", "t")
     FileFormat().writer(spark.range(9, numPartitions=3)).save(table.path(MONDAYS[0]))
@@ -90,31 +125,43 @@ def test_retention_removes_nothing_from_a_lake_that_it_did_not_create(spark, lak
     assert len(table.snapshots()) == len(MONDAYS)
 
 
-def keep_greatest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.union(changes).groupBy("id").agg(F.max("value").alias("value"))
+def keep_greatest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+
+def test_an_upsert_writes_only_its_batch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), keep_greatest)
+    table.upsert(spark.range(100_000).withColumn("value", F.lit(1)))
+    stored = files_under(str(tmp_path))
+    table.upsert(spark.range(40).withColumn("value", F.lit(2**40)))
+
+    assert stored.items() < files_under(str(tmp_path)).items()
+    assert spark.read.parquet(str(tmp_path / "version=2")).count() == 40
+    reopened = KeyedTable(spark, str(tmp_path), keep_greatest)
+    assert rows_of(reopened.read().groupBy("value").count()) == bag((1, 99_960), (2**40, 40))
 
 
-def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path, frame):
-    table = KeyedTable(spark, str(tmp_path), F.col("id"))
-    table.upsert(frame("id int, value int", (1, 1), (2, 1)), keep_greatest)
-    untouched = table.read([1]).inputFiles()
-    for value in range(2, 7):
-        table.upsert(frame("id int, value int", (2, value)), keep_greatest)
+def test_compacting_a_keyed_table_keeps_its_rows_and_frees_its_batches(spark, tmp_path, frame):
+    table = KeyedTable(spark, str(tmp_path), keep_greatest)
+    for value in range(4):
+        table.upsert(frame("id int, value int", (1, value)))
+    table.compact()
+    assert rows_of(table.read()) == bag((1, 3)) and "Exchange" not in plan_of(table.read())
 
-    assert rows_of(KeyedTable(spark, str(tmp_path), F.col("id")).read()) == bag((1, 1), (2, 6))
-    assert table.read([1]).inputFiles() == untouched
-    assert len(list(tmp_path.glob("version=*"))) == 3
+    table.upsert(frame("id int, value int", (1, 2), (2, 2)))
+    assert rows_of(table.read()) == bag((1, 3), (2, 2))
+    assert len(list(tmp_path.glob("version=*"))) == 2
 
 
 def test_an_unfinished_commit_is_never_seen(spark, tmp_path, frame):
-    table = KeyedTable(spark, str(tmp_path), F.col("id"))
-    table.commit(frame("id int, value int", (1, 1)))
+    table = KeyedTable(spark, str(tmp_path), keep_greatest)
+    table.upsert(frame("id int, value int", (1, 1)))
     with pytest.raises(PySparkException):
-        table.commit(frame("id int, value int", (1, 2)).repartition(2).where(F.assert_true(F.col("id") < 0).isNull()))
-    frame("id int, value int", (1, 3)).write.parquet(str(tmp_path / "version=9" / "table_part=1"))
+        table.upsert(frame("id int, value int", (1, 2)).repartition(2).where(F.assert_true(F.col("id") < 0).isNull()))
+    frame("id int, value int", (1, 3)).write.parquet(str(tmp_path / "version=9"))
     assert rows_of(table.read()) == bag((1, 1))
 
-    restarted = KeyedTable(spark, str(tmp_path), F.col("id"))
-    restarted.commit(frame("id int, value int", (2, 1)))
+    restarted = KeyedTable(spark, str(tmp_path), keep_greatest)
+    restarted.upsert(frame("id int, value int", (2, 1)))
     assert rows_of(restarted.read()) == bag((1, 1), (2, 1))
     assert [folder.rpartition("/")[2] for folder in restarted.superseded()] == ["version=2", "version=9"]

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import bag, files_under, local_path, rows_of
@@ -87,12 +88,33 @@ def test_on_an_object_store_a_snapshot_counts_only_once_it_is_marked(spark, lake
     table = lake.table("erp", "t")
     write_snapshot(spark.range(1), table, MONDAY)
     FileFormat().writer(spark.range(5, 7)).save(table.path(NEXT_MONDAY))
+    with pytest.raises(ValueError, match="no marker"):
+        write_snapshot(spark.range(1), table, NEXT_MONDAY, mode="append")
     assert rows_of(read_as_of(table)) == bag((0, MONDAY))
 
     write_snapshot(spark.range(9, 10), table, NEXT_MONDAY)
     assert rows_of(read_as_of(table)) == bag((9, NEXT_MONDAY))
 
 
+def test_reruns_on_an_object_store_need_no_dynamic_overwrite(spark, tmp_path, frame, monkeypatch):
+    save = DataFrameWriter.save
+
+    def refuse_dynamic(writer, *arguments, **options):
+        assert "partitionOverwriteMode" not in options
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", refuse_dynamic)
+    table = Lake(spark, str(tmp_path), object_store=True).table("erp", "t")
+    for value in (1, 2):
+        write_history(frame("id int, snapshot_date date", (value, MONDAY), (value, NEXT_MONDAY)), table)
+    write_snapshot(frame("id int", (3,)), table, MONDAY, FileFormat("gzip", "legacy"))
+    write_snapshot(frame("id int", (4,)), table, NEXT_MONDAY, mode="append")
+
+    assert rows_of(read_history(table)) == bag((3, MONDAY), (2, NEXT_MONDAY), (4, NEXT_MONDAY))
+    assert FileFormat.of(table.snapshots()[0]) == FileFormat("gzip", "legacy")
+    assert table.lake.storage.names(table.root) == ["year=2025"]
+
+
 def test_append_keeps_duplicates_and_existing_files(spark, lake):
     table = lake.table("erp", "t")
     before = files_under(write_snapshot(spark.range(2), table, MONDAY).path)
@@ -196,8 +218,8 @@ def test_a_backfill_spreads_a_dominant_date_over_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     table = Lake(session, str(tmp_path)).table("erp", "t")
-    day = F.when(F.col("id") < 10, F.lit(MONDAY)).otherwise(F.lit(NEXT_MONDAY))
-    write_history(session.range(200_000, numPartitions=8).withColumn("snapshot_date", day), table, rebalance=True)
+    day = F.when(F.col("id") % 20_000 == 0, F.lit(MONDAY)).otherwise(F.lit(NEXT_MONDAY))
+    write_history(session.range(200_000, numPartitions=8).withColumn("snapshot_date", day), table)
 
     files = dict(snapshot_sizes(table).select("snapshot_date", "file_count").collect())
     assert files[MONDAY] == 1 and files[NEXT_MONDAY] >= 4

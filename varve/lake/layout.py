@@ -27,6 +27,9 @@ CLASH_PREFIX = "snapshot_"
 SCHEMA_PROPERTY = "org.apache.spark.sql.parquet.row.metadata"
 _LEGACY_PROPERTY = "org.apache.spark.legacyDateTime"
 
+# Spark puts the id of a write into the names of all its files.
+_WRITE_ID = re.compile(r"/part-[0-9]+-([0-9a-f-]{36})[^/]*\Z")
+
 
 def checked_name(name: str) -> str:
     """Refuse a name that is not exactly one folder and so could lead out of its place in the lake."""
@@ -40,13 +43,17 @@ def date_part_names(prefix: str = "") -> list[str]:
 
 
 class Lake:
-    """One layer of a lake under ``root``, which may be any URI that Hadoop understands."""
+    """One layer of a lake under ``root``, which may be any URI that Hadoop understands.
+
+    Object stores are known by their schemes; ``object_store`` has any other storage treated as one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, layer: str = RAW_LAYER):
+    def __init__(self, spark: SparkSession, root: str, layer: str = RAW_LAYER, *, object_store: bool = False):
         if not root:
             raise ValueError("a lake needs a root")
         self.spark = spark
         self.storage = Storage(spark, root)
+        self.storage.renames_by_copying |= object_store
         self.root = self.storage.root
         self.layer = checked_name(layer)
 
@@ -99,6 +106,13 @@ class LakeTable:
         """The dates that have a folder, whether or not it holds a snapshot."""
         return sorted(date for date, _ in self._dated_folders(dt.date.min, dt.date.max))
 
+    def unfinished_folders(self) -> list[str]:
+        """The dated folders that hold something, but no snapshot."""
+        folders = sorted(self._dated_folders(dt.date.min, dt.date.max))
+        found = overlapped(self._snapshot_in, folders)
+        paths = [self.path(*folder) for folder, snapshot in zip(folders, found) if not snapshot]
+        return [path for path in paths if self.lake.storage.usage(path).bytes]
+
     def folder_prefix(self, columns: Iterable[str]) -> str:
         """The prefix that keeps new date folders apart from ``columns``. A table never drops its prefix."""
         taken = {name.lower() for name in columns}
@@ -139,7 +153,7 @@ class LakeTable:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One stored copy of a table. Its files share one schema, so any one of them describes it."""
+    """One stored copy of a table."""
 
     table: LakeTable
     date: dt.date
@@ -156,11 +170,18 @@ class Snapshot:
 
     @cached_property
     def schema(self) -> StructType:
-        """The columns in the files; the date stands only in the folder names."""
-        if recorded := self._footer.get(SCHEMA_PROPERTY):
+        """The columns in any of the files; the date stands only in the folder names.
+
+        The files of one write share a schema. If there are others, the cluster merges all their footers, and
+        fails where types conflict. For a streamed table those are the committed files of all its days.
+        """
+        merging = self.table.lake.spark.read.option("mergeSchema", True)
+        if self.table.is_streamed:
+            stored = merging.parquet(self.table.root).drop(*date_part_names(self.prefix)).schema
+        elif self._is_one_write() and (recorded := self._footer.get(SCHEMA_PROPERTY)):
             stored = StructType.fromJson(json.loads(recorded))
         else:
-            stored = self.table.lake.spark.read.parquet(as_literal_glob(self.sample_file)).schema
+            stored = merging.parquet(*map(as_literal_glob, _data_files(self.table.lake.storage, self.path))).schema
         return StructType([StructField(field.name, field.dataType) for field in stored.toNullable()])
 
     @property
@@ -174,6 +195,10 @@ class Snapshot:
     def uses_legacy_calendar(self) -> bool:
         return self._footer.get(_LEGACY_PROPERTY) is not None
 
+    def _is_one_write(self) -> bool:
+        count, write = self.table.lake.storage.count, _WRITE_ID.search(self.sample_file)
+        return bool(write) and count(self.path, f"part-*-{write[1]}*.parquet") == count(self.path, DATA_FILES)
+
     @cached_property
     def _footer(self) -> Footer:
         return self.table.lake.storage.footer(self.sample_file)

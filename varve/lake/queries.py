@@ -13,6 +13,7 @@ from varve.functions.times import calendar_day, utc_text
 from varve.functions.totals import exact_sum
 from varve.functions.variants import with_variants_as_text
 from varve.lake.catalog import register_history
+from varve.lake.erasure import erase
 from varve.lake.inventory import list_files, stored_schemas
 from varve.lake.layout import DATE_PARTS, Lake, LakeTable
 from varve.lake.paths import SNAPSHOT, date_parts, folder_of_file, snapshot_folder
@@ -184,6 +185,38 @@ def snapshot_retention(spark: SparkSession, data_dir: str, keep_recent: int = 8)
     return decisions.join(before, "snapshot_date").join(after, "snapshot_date", "left").fillna(0, ["rows_after"])
 
 
+def history_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the partners that the source no longer has from both histories, and report what each snapshot lost."""
+    workspace = Workspace(spark)
+    lake = Lake(spark, workspace.path("lake"))
+    exports = {"partners": "partner_history", "receivables": "receivable_history"}
+    ever, now = (exported_table(spark, data_dir, name).select("partner_id") for name in ("partner_history", "partners"))
+
+    def erase_from(name: str) -> DataFrame:
+        table = erp.laid_out(exported_table(spark, data_dir, exports[name]), name, lake)
+        before = workspace.store(snapshot_totals(table).withColumnRenamed("row_count", "rows_before"))
+        erased = erase(table, ever.distinct().subtract(now), workspace.folder)
+        after = snapshot_totals(table, F.count_distinct("partner_id").alias("partners_after"))
+        return (
+            before.join(literal_table(spark, erased.items(), "snapshot_date date, ids bigint"), "snapshot_date", "left")
+            .join(after, "snapshot_date", "left")
+            .select(F.lit(name), "snapshot_date", "rows_before", "row_count", "ids", "partners_after")
+            .toDF("table_name", "snapshot_date", "rows_before", "rows_after", "erased_partners", "partners_after")
+            .fillna(0)
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, erase_from, exports, len(exports)))
+
+
+def newest_ledger(ledger: LakeTable) -> DataFrame:
+    """One row on what readers get as the stored stock ledger: its date, if any, its rows and its distinct ids."""
+    return read_as_of(ledger).agg(
+        F.max("snapshot_date").alias("snapshot_date"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("move_id").alias("distinct_ids"),
+    )
+
+
 def ledger_totals(ledger: LakeTable) -> DataFrame:
     """Per snapshot of a stored stock ledger: its rows, those without a partner, and the quantity moved."""
     without_partner = F.count_if(F.isnull("partner_id")).alias("null_partner_rows")

@@ -69,7 +69,7 @@ def read_snapshots(
     lacks it. Pass ``schema`` to choose other columns or to settle a conflict of types; values are cast to
     it. ``file_column`` adds a struct that describes each row's file.
     """
-    stored_schemas = overlapped(lambda snapshot: snapshot.schema, snapshots)
+    stored_schemas = _stored_schemas(table, snapshots)
     if schema is None:
         schema = merge_schemas(stored_schemas) if snapshots else history_schema(table, [])
     if clash := {date_column, file_column} & {name.lower() for name in schema.names}:
@@ -88,7 +88,7 @@ def read_snapshots(
 def history_schema(table: LakeTable, snapshots: Sequence[Snapshot]) -> StructType:
     """The one schema that covers ``snapshots``; without any, the table's latest."""
     if snapshots:
-        return merge_schemas(overlapped(lambda snapshot: snapshot.schema, snapshots))
+        return merge_schemas(_stored_schemas(table, snapshots))
     if latest := table.snapshot_as_of():
         return latest.schema
     if table.expected_schema is None:
@@ -109,6 +109,12 @@ def stored_day_numbers(table: LakeTable, day: dt.date, date_name: str, keys: Seq
     return numbers.withColumnRenamed(date_name, "stored_day")
 
 
+def _stored_schemas(table: LakeTable, snapshots: Sequence[Snapshot]) -> list[StructType]:
+    if snapshots and table.is_streamed:
+        return [snapshots[0].schema] * len(snapshots)
+    return overlapped(lambda snapshot: snapshot.schema, snapshots)
+
+
 def _scan(alike: list[Snapshot], schema: StructType, date_column: str, file_column: str | None) -> DataFrame:
     """One scan of snapshots that share a schema. The date is made of partition columns, so filters prune."""
     table, stored = alike[0].table, _decoded_as(alike[0].schema, schema)

@@ -1,8 +1,10 @@
 """Writing dated snapshots.
 
 New files take a day's place only when every task has succeeded. A failed or empty write therefore leaves the
-lake as it was, and no write can touch another date. Old files are only ever replaced by Spark's own commit,
-through dynamic partition overwrite.
+lake as it was, and no write can touch another date. Old files are only ever replaced by a write of Spark's.
+
+Where folders can be renamed, that is a dynamic partition overwrite. Object stores' committers may not offer one, so
+there the rows are staged in full first, then written over the day's folder, which counts again once it is marked.
 """
 
 from __future__ import annotations
@@ -14,15 +16,18 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from varve.functions.names import column
 from varve.functions.times import calendar_day
 from varve.functions.types import SchemaConflict
 from varve.lake.layout import MARKER, LakeTable, Snapshot
 from varve.lake.paths import date_parts
-from varve.runtime.sessions import PROLEPTIC_WRITES, in_session, with_settings
-from varve.runtime.storage import overlapped
+from varve.runtime.sessions import PROLEPTIC_WRITES, concurrently, in_session, with_settings
+from varve.runtime.storage import OwnedFolder, as_literal_glob, overlapped
+
+STAGING = "_staging-"
+_DATES_AT_ONCE = 8
 
 # The session settings behind each calendar. Spark has no per-write options for them.
 _CALENDAR_SETTINGS = {
@@ -101,22 +106,32 @@ def write_snapshot(
     """Store ``rows`` as the snapshot of ``day``, or add them to it. Without rows, change nothing.
 
     The input is read once, counted on the way and never shuffled. Returns ``None`` if it had no rows.
+    Appending to a folder that has files but no marker is refused: they may be what a killed write left behind.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
     _require_not_streamed(table)
     rows, prefix = file_format.as_stored(rows), table.folder_prefix(rows.columns)
+    storage, path = table.lake.storage, table.path(day, prefix)
+    if mode == "append" and not storage.exists(f"{path}/{MARKER}") and storage.names(path):
+        raise ValueError(f"{path} has files but no marker; overwrite it instead of appending to it")
     for present in table.snapshots(day, day):
         _require_same_folder(present, prefix)
         if mode == "append":
             _require_same_columns(present, rows)
 
-    path, seen = table.path(day, prefix), Observation()
+    seen = Observation()
     counted = rows.observe(seen, F.count("*").alias("rows"))
-    if table.lake.storage.exists(path):
-        _dated_writer(counted, calendar_day(day), rows.columns, prefix, file_format).save(table.root, mode=mode)
-    else:
+    if not storage.exists(path):
         _write_new_folder(file_format.writer(counted), seen, table, path)
+    elif storage.renames_by_copying:
+        staged = _stage(file_format.writer(counted), table)
+        if seen.get["rows"]:
+            _write_staged(rows.sparkSession, rows.schema, staged.root, path, file_format, mode)
+        staged.remove(staged.root)
+    else:
+        dated = _dated_writer(counted, calendar_day(day), rows.columns, prefix, file_format)
+        dated.save(table.root, mode=mode, partitionOverwriteMode="dynamic")
     if not seen.get["rows"]:
         return None
 
@@ -132,13 +147,12 @@ def write_history(
     file_format: FileFormat = FileFormat(),
     *,
     date_column: str = "snapshot_date",
-    rebalance: bool = False,
+    rebalance: bool = True,
 ) -> list[dt.date]:
     """Store many snapshots in one job, each row under its ``date_column``, and return the dates written.
 
-    Only those dates are replaced. Nothing is shuffled, which suits an export that lists one snapshot after
-    the other. Where every task would see every date, ``rebalance`` gives a small date one file and a large
-    one as many as its size calls for.
+    Only those dates are replaced. The rows are shuffled so that a small date gets one file and a large one as many
+    as its size calls for. For an export that lists one snapshot after the other, ``rebalance=False`` saves that.
     """
     day, prefix = column(date_column), table.folder_prefix(history.columns)
     if prefix:
@@ -158,20 +172,53 @@ def replace_snapshots(
     rows = file_format.as_stored(history).observe(seen, F.collect_set(day).alias("dates"))
     names = [name for name in rows.columns if name != date_column]
     checked = F.coalesce(day, F.raise_error(f"{date_column} must not be null"))
-    _dated_writer(rows, checked, names, prefix, file_format).save(table.root, mode="overwrite")
+    dated = _dated_writer(rows, checked, names, prefix, file_format)
+    if not table.lake.storage.renames_by_copying:
+        dated.save(table.root, mode="overwrite", partitionOverwriteMode="dynamic")
+        overlapped(lambda date: _mark_complete(table, table.path(date, prefix)), seen.get["dates"])
+        return sorted(seen.get["dates"])
+
+    staged, schema = _stage(dated, table), StructType([rows.schema[name] for name in names])
 
-    dates = sorted(seen.get["dates"])
-    overlapped(lambda date: _mark_complete(table, table.path(date, prefix)), dates)
-    return dates
+    def publish(date: dt.date) -> None:
+        path = table.path(date, prefix)
+        _write_staged(rows.sparkSession, schema, staged.root + path.removeprefix(table.root), path, file_format)
+        _mark_complete(table, path)
+
+    concurrently(table.lake.spark, publish, seen.get["dates"], _DATES_AT_ONCE)
+    staged.remove(staged.root)
+    return sorted(seen.get["dates"])
 
 
 def _dated_writer(
     rows: DataFrame, day: Column, names: list[str], prefix: str, file_format: FileFormat
 ) -> DataFrameWriter:
-    """A writer of the columns ``names`` that touches only the folders which ``day`` takes as values."""
+    """A writer of the columns ``names`` into the folders which ``day`` takes as values."""
     parts = date_parts(day, prefix)
     dated = rows.select(*map(column, names), *(value.alias(name) for name, value in parts.items()))
-    return file_format.writer(dated).partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
+    return file_format.writer(dated).partitionBy(*parts)
+
+
+def _staging_path(table: LakeTable) -> str:
+    return f"{table.root}/{STAGING}{uuid.uuid4().hex}"
+
+
+def _stage(writer: DataFrameWriter, table: LakeTable) -> OwnedFolder:
+    """Read the input in full, into a folder that readers pass over. If that fails, nothing is left of it."""
+    folder = table.lake.storage.claim(_staging_path(table))
+    try:
+        writer.save(folder.root, mode="append")
+    except BaseException:
+        folder.remove(folder.root)
+        raise
+    return folder
+
+
+def _write_staged(
+    session: SparkSession, schema: StructType, staged: str, path: str, file_format: FileFormat, mode: str = "overwrite"
+) -> None:
+    """A plain write, which every committer supports. If it fails, the staged rows are still there."""
+    file_format.writer(session.read.schema(schema).parquet(as_literal_glob(staged))).save(path, mode=mode)
 
 
 def _write_new_folder(writer: DataFrameWriter, seen: Observation, table: LakeTable, path: str) -> None:
@@ -181,7 +228,7 @@ def _write_new_folder(writer: DataFrameWriter, seen: Observation, table: LakeTab
     in place and readers wait for its marker.
     """
     storage, keep = table.lake.storage, False
-    folder = storage.claim(path if storage.renames_by_copying else f"{table.root}/_staging-{uuid.uuid4().hex}")
+    folder = storage.claim(path if storage.renames_by_copying else _staging_path(table))
     try:
         writer.save(folder.root, mode="append")
         if seen.get["rows"]:
