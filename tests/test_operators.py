@@ -12,7 +12,9 @@ from varve.operators.changes import change_feed, versions
 from varve.operators.current import CurrentState
 from varve.operators.graphs import connected_components, longest_chains
 from varve.operators.quality import deduplicate
+from varve.operators.recovery import kind_of
 from varve.operators.skew import lookup, with_key_aggregates
+from varve.runtime.workspace import Workspace
 
 WEEKS = [dt.date(2025, 9, 1) + dt.timedelta(weeks=week) for week in (0, 1, 3, 4, 5)]
 PRICE = Record(keys=("shop", "item.no"), attributes=("unit price",), version="v")
@@ -76,6 +78,16 @@ def test_current_state_marks_deletions_and_returns(spark, tmp_path, history, fra
         ("b", 1, None, WEEKS[2], today, False),
         ("c", 1, 2**40, today, today, False),
     )
+    with pytest.raises(ValueError, match="from after"):
+        state.merge(frame(schema, ("c", 1, 1)), WEEKS[0])
+
+
+def test_only_whole_numbers_and_real_days_get_their_type_back(frame):
+    numbers, dates = ["-0.30", "0" * 28, "9" * 28 + "." + "9" * 10], ["0001-01-01", "1582-10-10", "2024-02-29"]
+    texts = ["", " 1", "1\n", "1.", "+1", "1e3", "١", "9" * 29, "0." + "1" * 11, "0000-01-01", "2023-02-29", "2024-2-9"]
+    kinds = frame("value string", *zip(numbers + dates + texts)).withColumn("kind", kind_of(F.col("value")))
+    expected = [dict.fromkeys(*group) for group in ((numbers, "number"), (dates, "date"), (texts, "text"))]
+    assert dict(kinds.collect()) == expected[0] | expected[1] | expected[2]
 
 
 @pytest.fixture
@@ -144,3 +156,19 @@ def test_components_match_merging_sets(frame, seed):
 
     result = connected_components(frame("source bigint, target bigint", *edges, (7000, 7000)))
     assert rows_of(result) == bag(*((node, min(group)) for node, group in groups.items() if node != min(group)))
+
+
+def test_late_passes_write_only_the_deep_chain(spark, monkeypatch):
+    write, written = Workspace._write, []
+
+    def write_and_count(workspace, rows):
+        path, stored = write(workspace, rows)
+        written.append(stored.count())
+        return path, stored
+
+    monkeypatch.setattr(Workspace, "_write", write_and_count)
+    target = F.when(F.col("id") < 40, F.col("id") + 1).otherwise(-1)
+    chains = longest_chains(spark.range(100_000).select(F.col("id").alias("source"), target.alias("target")))
+
+    assert rows_of(chains.groupBy("length").count()) == bag((1, 99_960), *((length, 1) for length in range(2, 42)))
+    assert max(written[1:]) <= 2 * 40

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from varve import erp
 from varve.functions.names import ascii_lower
 from varve.functions.totals import exact_sum
+from varve.functions.variants import with_variants_as_text
 from varve.lake.layout import Lake
-from varve.operators import as_of, changes, quality, trends
+from varve.lake.reader import read_as_of
+from varve.lake.writer import write_snapshot
+from varve.operators import as_of, changes, quality, recovery, trends
 from varve.operators.current import CurrentState
 from varve.runtime.workspace import Workspace
 from varve.sources.files import exported_table, exported_tables
@@ -98,11 +101,28 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     history, partners = exported_tables(spark, data_dir, "partner_history", "partners")
     state = CurrentState(spark, Workspace(spark).path("partners"), erp.PARTNER)
     state.seed(history)
-    state.merge(partners, erp.RUN_DATE)
-    state.merge(partners, erp.RUN_DATE)
+    for _ in range(2):
+        # The source as it stands now overrules any snapshot that is dated after the run.
+        state.merge(partners, erp.RUN_DATE, allow_older=True)
     return state.read()
 
 
+def variant_type_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The custom fields as a typed table, from the text in their raw snapshot; values that misfit are quarantined."""
+    raw_lake = erp.new_lake(spark)
+
+    def stored(rows: DataFrame, layer: str) -> DataFrame:
+        table = erp.table_for(rows, "custom_fields", Lake(spark, raw_lake.root, layer))
+        write_snapshot(rows, table, erp.RUN_DATE)
+        return read_as_of(table).drop("snapshot_date")
+
+    fields = with_variants_as_text(exported_table(spark, data_dir, "custom_fields"), ["field_value"])
+    raw = stored(fields, raw_lake.layer)
+    typed = recovery.recover_types(raw.drop("updated_at"), "field_name", "field_value")
+    stored(typed.where("rejected").select("field_id", "field_name", "field_type", "field_value"), "quarantine")
+    return stored(typed.drop("field_value"), "silver")
+
+
 def snapshot_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the receivables' snapshots with one row per id, quarantine the rest, and count both."""
     root = Workspace(spark).path("lake")
