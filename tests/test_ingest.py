@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from varve import (
     write_snapshot,
 )
 from varve.ingest.manifest import Manifest
-from varve.reports.runs import run_summaries
+from varve.reports.runs import failures_by_cause, run_summaries
 from varve.sources.base import Source, SourceTable
 
 DAYS = [dt.date(2026, 2, 16), dt.date(2026, 2, 23), dt.date(2026, 3, 2)]
@@ -123,16 +124,37 @@ def test_resuming_a_rerun_does_not_count_what_an_earlier_run_wrote(spark, lake):
     assert [read_as_of(table).count() for table in lake.tables("erp")] == [2, 2]
 
 
-def test_a_record_cut_short_counts_as_not_done(spark, lake):
+def test_a_record_cut_short_is_reported_and_counts_as_not_done(spark, lake):
     run_ingest(spark, FakeSource(a=spark.range(1)), "erp", lake.root, DAY)
     [record] = local_path(lake.root).glob("_runs/bronze/erp/run=1/[0-9]*.json")
     lake.storage.write_text(str(record), record.read_text()[:-20], overwrite=True)
+    assert rows_of(read_run_log(lake), "table_name", "snapshot_date", "status") == bag(("a", DAY, "failed"))
+    assert rows_of(failures_by_cause(read_run_log(lake)), "database_name", "cause") == bag(("erp", "damaged_record"))
 
     source = FakeSource(a=spark.range(1))
     resume_ingest(spark, source, "erp", lake.root)
     assert source.reads == ["a"]
 
 
+def test_a_run_refreshes_the_catalog_and_goes_on_after_a_table_it_cannot_register(spark, lake, frame):
+    database = f"raw_{uuid.uuid4().hex}"
+    run_ingest(spark, FakeSource(a=spark.range(1), b=spark.range(1)), "erp", lake.root, DAY, catalog_database=database)
+    retyped = FakeSource(a=frame("id string", ("x",)), b=spark.range(2))
+    with pytest.raises(IngestFailed):
+        run_ingest(spark, retyped, "erp", lake.root, DAYS[1], catalog_database=database, tables_at_once=1)
+
+    log = read_run_log(lake).where("run_id = 2").withColumn("conflict", F.col("error_message").contains("stored as both"))
+    assert rows_of(log, "table_name", "status", "conflict") == bag(("a", "written", True), ("b", "written", None))
+    assert spark.table(f"{database}.b").count() == 3
+
+
+def test_an_export_is_copied_largest_table_first(spark, lake, tmp_path):
+    for name, rows in (("a", 1), ("b", 10_000), ("c", 1000)):
+        spark.range(rows, numPartitions=1).write.parquet(str(tmp_path / "export" / f"{name}.parquet"))
+    report = run_ingest(spark, FileSource(str(tmp_path / "export")), "erp", lake.root, DAY)
+    assert [attempt.table_name for attempt in report.attempts] == ["b", "c", "a"]
+
+
 def test_there_must_be_a_run_to_resume(spark, lake):
     with pytest.raises(LookupError):
         resume_ingest(spark, FakeSource(), "erp", lake.root)

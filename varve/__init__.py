@@ -2,9 +2,11 @@
 
 from varve.ingest.incremental import IncrementalCopy
 from varve.ingest.job import IngestFailed, resume_ingest, run_ingest
+from varve.ingest.restore import RestoredTable, restore_database
 from varve.ingest.runlog import read_run_log
 from varve.ingest.verify import verify_snapshot
 from varve.lake.catalog import register_history
+from varve.lake.erasure import erase
 from varve.lake.layout import Lake
 from varve.lake.reader import read_as_of, read_history
 from varve.lake.writer import FileFormat, write_history, write_snapshot
@@ -23,11 +25,14 @@ __all__ = [
     "JdbcSource",
     "Lake",
     "Record",
+    "RestoredTable",
     "Slices",
+    "erase",
     "read_as_of",
     "read_history",
     "read_run_log",
     "register_history",
+    "restore_database",
     "resume_ingest",
     "run_ingest",
     "verify_snapshot",

@@ -16,8 +16,10 @@ from varve.ingest.job import COMPATIBLE_FORMAT, RunReport, resume_ingest, run_in
 from varve.ingest.runlog import read_run_log
 from varve.ingest.verify import verify_snapshot
 from varve.lake.catalog import register_history
+from varve.lake.erasure import erase
 from varve.lake.inventory import list_files, stored_schemas
 from varve.lake.layout import RAW_LAYER, Lake, LakeTable
+from varve.lake.reader import history_schema
 from varve.lake.upkeep import compact
 from varve.lake.writer import FileFormat
 from varve.reports import drift, listing, runs
@@ -74,6 +76,7 @@ def _ingest(lake: Lake, options: argparse.Namespace) -> int:
             exclude=options.exclude,
             tables_at_once=options.tables_at_once,
             on_failure="report",
+            catalog_database=options.catalog_database,
         )
     return _exit_status(report)
 
@@ -89,6 +92,7 @@ def _resume(lake: Lake, options: argparse.Namespace) -> int:
             exclude=options.exclude,
             tables_at_once=options.tables_at_once,
             on_failure="report",
+            catalog_database=options.catalog_database,
         )
     return _exit_status(report)
 
@@ -118,6 +122,18 @@ def _compact(lake: Lake, options: argparse.Namespace) -> int:
     return _for_each_table(lake, options, lambda table: f"{len(compact(table, options.max_rows_per_file))} rewritten")
 
 
+def _erase(lake: Lake, options: argparse.Namespace) -> int:
+    ids = lake.spark.read.parquet(options.ids)
+
+    def erase_from(table: LakeTable) -> str:
+        stored = {name.lower() for name in history_schema(table, table.snapshots()).names}
+        if not stored.issuperset(name.lower() for name in ids.columns):
+            return "has no such columns"
+        return f"{len(erase(table, ids))} snapshots rewritten"
+
+    return _for_each_table(lake, options, erase_from)
+
+
 def _report(lake: Lake, options: argparse.Namespace) -> int:
     result = REPORTS[options.name](lake)
     if options.output:
@@ -136,7 +152,8 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Iterator[Source
     else:
         live = _connection(options)
         with frozen(spark, live) if options.one_instant else contextlib.nullcontext(live) as connection:
-            yield JdbcSource(connection, options.schema, max_slices=options.max_slices)
+            named = dict(options.split_column)
+            yield JdbcSource(connection, options.schema, split_columns=named, max_slices=options.max_slices)
 
 
 def _connection(options: argparse.Namespace) -> Connection:
@@ -153,7 +170,7 @@ def _exit_status(report: RunReport) -> int:
 
 
 def _for_each_table(lake: Lake, options: argparse.Namespace, work: Callable[[LakeTable], str]) -> int:
-    """A table that is refused, say for a conflict of types, does not hold up the others."""
+    """A table that fails, say for a conflict of types, does not hold up the others."""
     tables = [table for table in lake.tables(options.database) if options.table in (None, table.name)]
     if not tables:
         logger.error("the lake holds no such table or database")
@@ -162,8 +179,8 @@ def _for_each_table(lake: Lake, options: argparse.Namespace, work: Callable[[Lak
     for table in filter(LakeTable.snapshot_as_of, tables):
         try:
             logger.info("%s: %s", table.name, work(table))
-        except ValueError as refusal:
-            logger.error("%s: %s", table.name, refusal)
+        except Exception as error:
+            logger.error("%s: %s", table.name, error)
             status = 1
     return status
 
@@ -206,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     for whole in (ingest, resume):
         whole.add_argument("--exclude", action="append", default=[], metavar="TABLE", help="may be repeated")
         whole.add_argument("--tables-at-once", type=int, default=4)
+        whole.add_argument("--catalog-database", help="register or refresh each table there once it is copied")
     for dated in (ingest, increment, verify):
         dated.add_argument("--run-date", type=dt.date.fromisoformat, default=_today(), help="default: today in UTC")
 
@@ -217,6 +235,10 @@ def _parser() -> argparse.ArgumentParser:
     compaction.add_argument("--max-rows-per-file", type=int, default=1_000_000)
     compaction.add_argument("--table", help="default: all")
 
+    erasure = command("erase", _erase, "remove the rows of given ids from every snapshot")
+    erasure.add_argument("--ids", required=True, metavar="PARQUET", help="the ids, under their column names")
+    erasure.add_argument("--table", help="default: all that have those columns")
+
     report = command("report", _report, "report on the lake's runs and files", per_database=False)
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--output", help="a new folder for the whole report as Parquet; default: show its start")
@@ -236,4 +258,12 @@ def _add_source_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--jdbc-option", action="append", default=[], nargs=2, metavar=("KEY", "VALUE"))
     command.add_argument("--schema", help="default: dbo on SQL Server")
     command.add_argument("--one-instant", action="store_true", help="read all tables from one database snapshot")
-    command.add_argument("--max-slices", type=int, default=16, help="connections for one large table")
+    command.add_argument("--max-slices", type=int, default=8, help="connections for one table")
+    command.add_argument(
+        "--split-column",
+        action="append",
+        default=[],
+        nargs=2,
+        metavar=("TABLE", "COLUMN"),
+        help="default: the most selective column of the table's keys",
+    )

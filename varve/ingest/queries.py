@@ -13,12 +13,15 @@ from varve.functions.totals import exact_sum
 from varve.ingest.job import run_ingest
 from varve.ingest.manifest import Manifest
 from varve.ingest.outcomes import latest_outcomes
+from varve.ingest.restore import RestoredTable, restore_database
 from varve.ingest.runlog import read_run_log
+from varve.lake.layout import LakeTable
 from varve.lake.summaries import snapshot_totals
 from varve.lake.writer import FileFormat
 from varve.runtime.sessions import literal_table
 from varve.runtime.workspace import Workspace
 from varve.sources.files import CataloguedFileSource, FileSource, exported_table
+from varve.sources.jdbc import Connection, JdbcSource
 
 SHARED_TABLES = (
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem",
@@ -66,3 +69,19 @@ def manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in (is_recent, is_early, ~is_recent & ~is_early, is_early):
         manifest.upsert(log.where(batch))
     return manifest.read()
+
+
+def restored_debtors(partners: LakeTable, receivables: LakeTable, day: dt.date, target: Connection) -> DataFrame:
+    """Restore the partners and their receivables as of ``day``, and compare the database with the snapshots."""
+    spark = partners.lake.spark
+    workspace, debtors = Workspace(spark), RestoredTable(partners, erp.PARTNER)
+    tables = [debtors, RestoredTable(receivables, erp.RECEIVABLE, parents=(debtors,))]
+    summary = restore_database(tables, day, target, workspace.path("quarantine"))
+
+    def read_back(table: LakeTable, amount: str) -> DataFrame:
+        rows = JdbcSource(target).read_table(spark, table.name)
+        totals = rows.agg(F.lit(table.name), F.count("*"), exact_sum(amount, 4))
+        return totals.toDF("table_name", "restored_rows", "amount_total")
+
+    restored = read_back(partners, "credit_limit").union(read_back(receivables, "amount"))
+    return workspace.store(summary.join(restored, "table_name"))

@@ -26,17 +26,21 @@ _ROW_HOLDING_INDEXES = (0, 1)
 
 @dataclass(frozen=True)
 class Catalog:
-    """The three relations that describe a source.
+    """The relations that describe a source. An export may lack the last two.
 
     - ``tables``: object_id, database_name, schema_name, table_name
     - ``partitions``: object_id, index_id, row_estimate
-    - ``columns``: database_name, schema_name, table_name, ordinal, column_name, data_type,
+    - ``columns``: database_name, schema_name, table_name, ordinal, column_name, data_type, max_length,
       numeric_precision, numeric_scale
+    - ``keys``: database_name, schema_name, table_name, column_name, for each column in a primary or unique key
+    - ``foreign_keys``: constraint_id, object_id, referenced_object_id, is_disabled
     """
 
     tables: DataFrame
     partitions: DataFrame
     columns: DataFrame
+    keys: DataFrame | None = None
+    foreign_keys: DataFrame | None = None
 
 
 def in_schema(relation: DataFrame, schema: str = DEFAULT_SCHEMA) -> DataFrame:
@@ -117,12 +121,18 @@ def discover_tables(
     found = populated_names(catalog.tables.where(of_database), catalog.partitions).join(
         select_lists(catalog.columns.where(of_database), dialect, schema), TABLE, "left"
     )
+    if catalog.keys is None:
+        found = found.withColumn("key_columns", F.array())
+    else:
+        keys = in_schema(catalog.keys.where(of_database), schema).groupBy(*TABLE)
+        found = found.join(keys.agg(F.collect_set("column_name").alias("key_columns")), TABLE, "left")
     tables = [
         SourceTable(
             row.table_name,
             row.catalog_rows,
             {entry.column_name: entry.data_type for entry in row.columns or ()},
             row.select_list,
+            tuple(sorted(row.key_columns or ())),
         )
         for row in found.collect()
     ]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.variants import with_variants_as_text
-from varve.runtime.storage import Storage, as_literal_glob
+from varve.runtime.storage import Storage, as_literal_glob, overlapped
 from varve.sources.base import Source, SourceTable
 from varve.sources.catalog import Catalog, discover_tables
 from varve.sources.dialects import SQL_SERVER
@@ -35,13 +35,17 @@ class FileSource(Source):
         self._tables = tables
 
     def discover(self, spark: SparkSession) -> list[SourceTable]:
-        if self._tables is not None:
-            return [SourceTable(name) for name in self._tables]
-        storage = Storage(spark, self._folder)
-        if not storage.exists(storage.root):
-            raise FileNotFoundError(storage.root)
-        names = storage.names(storage.root)
-        return [SourceTable(name.removesuffix(_SUFFIX)) for name in names if name.endswith(_SUFFIX)]
+        storage, names = Storage(spark, self._folder), self._tables
+        if names is None:
+            if not storage.exists(storage.root):
+                raise FileNotFoundError(storage.root)
+            names = [name.removesuffix(_SUFFIX) for name in storage.names(storage.root) if name.endswith(_SUFFIX)]
+
+        def sized(name: str) -> SourceTable:
+            path = f"{storage.root}/{name}{_SUFFIX}"
+            return SourceTable(name, stored_bytes=storage.usage(path).bytes if storage.exists(path) else None)
+
+        return overlapped(sized, names)
 
     def read(self, spark: SparkSession, table: SourceTable) -> DataFrame:
         if self._tables is not None and table.name not in self._tables:

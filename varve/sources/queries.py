@@ -108,3 +108,12 @@ def ledger_in_slices(connection: Connection, known_partners: DataFrame, count: i
     lower, upper = known_partners.agg(F.min("partner_id"), F.max("partner_id")).first()
     slices = Slices.even("partner_id", lower, upper, count)
     return JdbcSource(connection).read_table(known_partners.sparkSession, "stock_moves", slices)
+
+
+def ledger_in_balanced_slices(
+    spark: SparkSession, connection: Connection, split_column: str = "partner_id", max_slices: int = 32
+) -> DataFrame:
+    """The stock ledger in slices of about equal size, with the ``slice_no`` of the read that delivered each row."""
+    source = JdbcSource(connection, max_slices=max_slices)
+    slices = source.balanced_slices(spark, "stock_moves", split_column, None if split_column == "move_id" else "move_id")
+    return source.read_table(spark, "stock_moves", slices).withColumn("slice_no", F.spark_partition_id() + 1)
