@@ -98,7 +98,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     lines = F.split(whole_text(), "\n")
     remaining = F.filter(lines, lambda _, place: ~F.array_contains(names["places"], place))
     added = {name: F.col(names[name]) for name in verdict} | {"clean_text": F.array_join(remaining, "\n")}
-    return docs.join(verdicts, identity == F.col(names["row"])).withColumns(added).drop(*names.values())
+    joined = docs.withColumn(names["row"], identity).join(verdicts, names["row"])
+    return joined.withColumns(added).drop(*names.values())
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
