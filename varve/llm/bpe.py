@@ -16,8 +16,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from varve.llm.batches import bytes_of, lengths_of, lists, owners, places, run_sums, vectorised, whole_text
+from varve.llm.batches import bytes_of, lengths_of, lists, owners, places, run_sums, vectorised, whole_text, with_fields
 from varve.llm.pretokens import PreTokenCache, split_byte_level
 
 _GONE = -1
@@ -36,7 +37,8 @@ def encode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     def bpe_encode(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
 
-    return docs.withColumn("ids", vectorised(docs.sparkSession, bpe_encode, "array<int>")(whole_text()))
+    ids = vectorised(docs.sparkSession, bpe_encode, "array<int>", size=2**22)(whole_text())
+    return with_fields(docs, F.struct(ids.alias("ids")))
 
 
 def decode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
