@@ -20,10 +20,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import map_batches, private_name, vectorised, whole_text
+from varve.llm.batches import map_batches, vectorised, whole_text
 from varve.llm.pii_labelers import KINDS, LABELERS, RULES, SUSPECTS, Candidate, Pattern, Rule, Suspect, hinted
 from varve.runtime.sessions import literal_table
 from varve.runtime.workspace import Workspace
@@ -100,24 +100,24 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: f
     ``threshold``, likeliest and then leftmost first, unless one lies within an earlier span or overlaps one of its
     own kind. Each row is searched on its own.
     """
-    return docs.withColumn("spans", _spans_of(docs, classifier, threshold))
+
+    def personal_spans(texts: pa.Array) -> pa.Array:
+        found = _search(texts, classifier, threshold)
+        return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(_SPAN_TYPE))
+
+    return docs.withColumn("spans", vectorised(docs.sparkSession, personal_spans, _SPANS)(whole_text()))
 
 
 def redact(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.6) -> DataFrame:
     """Replace each span of ``text`` by its kind, such as ``[EMAIL]``. A text without any, null included, stays."""
-    name = private_name()
-    text, spans = F.make_valid_utf8("text"), F.col(name)
 
-    def replace(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        marker = F.when(span["end"] > done["end"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        end = F.greatest(done["end"], span["end"])
-        return F.struct(F.concat_ws("", done["text"], between, marker).alias("text"), end.alias("end"))
+    def redacted_texts(texts: pa.Array) -> pa.Array:
+        found = _search(texts, classifier, threshold)
+        changed = {row: _replaced(texts[row].as_py(), spans) for row, spans in found.items() if spans}
+        return pa.array(map(changed.get, range(len(texts))), pa.string())
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    replaced = F.aggregate(spans, nothing, replace, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
-    found = docs.withColumn(name, _spans_of(docs, classifier, threshold))
-    return found.withColumn("text", F.when(F.size(spans) > 0, replaced).otherwise(F.col("text"))).drop(name)
+    redacted = vectorised(docs.sparkSession, redacted_texts, "string")(whole_text())
+    return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -158,14 +158,19 @@ def _fit(votes: np.ndarray, features: np.ndarray, reliabilities: np.ndarray) ->
     return vote_weights, feature_weights
 
 
-def _spans_of(docs: DataFrame, classifier: SpanClassifier, threshold: float) -> Column:
-    def personal_spans(texts: pa.Array) -> pa.Array:
-        spans: list[list[Span]] = [[]] * len(texts)
-        for row, text, patterns in hinted(texts, (*RULES, *SUSPECTS)):
-            spans[row] = _decide(text, patterns, classifier, threshold)
-        return pa.array(spans, pa.list_(_SPAN_TYPE))
+def _search(texts: pa.Array, classifier: SpanClassifier, threshold: float) -> dict[int, list[Span]]:
+    """The spans of the texts that may have any, by row."""
+    worthwhile = hinted(texts, (*RULES, *SUSPECTS))
+    return {row: _decide(text, patterns, classifier, threshold) for row, text, patterns in worthwhile}
+
 
-    return vectorised(docs.sparkSession, personal_spans, _SPANS)(whole_text())
+def _replaced(text: str, spans: list[Span]) -> str:
+    parts, done = [], 0
+    for span in spans:
+        if span.end > done:
+            parts += text[done : span.start], f"[{span.kind.upper()}]"
+            done = span.end
+    return "".join(parts) + text[done:]
 
 
 def _decide(text: str, patterns: list[Pattern], classifier: SpanClassifier, threshold: float) -> list[Span]:
