@@ -77,28 +77,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
     )
-    stars = Workspace(edges.sparkSession).iterate(
-        links.distinct(), lambda current: _small_star(_large_star(current)), until=F.count_if("moved") == 0
-    )
-    return stars.drop("moved")
+    workspace = Workspace(edges.sparkSession)
+    return workspace.iterate(links.distinct(), lambda current: _small_star(_large_star(current)), until=_are_stars)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node that it knows."""
     known = links.select(F.col("node").alias("root"), F.col("root").alias("smaller"))
     seen = with_key_aggregates(links, ["root"], [F.min("smaller").alias("smaller")], facts=known)
-    return seen.select("node", F.coalesce("smaller", "root").alias("root"), F.isnotnull("smaller").alias("moved"))
+    return seen.select("node", F.coalesce("smaller", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
-    moved = F.bool_or("moved").alias("moved")
-    links = links.groupBy("node", "root").agg(moved)
     seen = with_key_aggregates(links, ["node"], [F.min("root").alias("smallest")])
-    stays = F.col("root") == F.col("smallest")
-    relinked = seen.select(
-        F.when(stays, F.col("node")).otherwise(F.col("root")).alias("node"),
-        F.col("smallest").alias("root"),
-        (F.col("moved") | ~stays).alias("moved"),
-    )
-    return relinked.groupBy("node", "root").agg(moved)
+    node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return seen.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node with a root is in any other link. That takes one shuffle, where one more pass takes several."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "id"))
+    tangled = (F.max("has_root") == 1) & (F.count("*") > 1)
+    return ends.groupBy("id").agg(tangled.alias("tangled")).where("tangled").isEmpty()

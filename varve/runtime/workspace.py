@@ -76,21 +76,25 @@ class Workspace:
         return self._write(in_session(rows, self._storing_session))[1]
 
     def iterate(
-        self, state: DataFrame, step: Callable[[DataFrame], DataFrame], until: Column, retire: Column | None = None
+        self,
+        state: DataFrame,
+        step: Callable[[DataFrame], DataFrame],
+        until: Column | Callable[[DataFrame], bool],
+        retire: Column | None = None,
     ) -> DataFrame:
-        """Apply ``step`` again and again, ``until`` that boolean aggregate is true of its result.
+        """Apply ``step`` again and again, ``until`` that boolean aggregate or function is true of its result.
 
-        Each pass is stored, so plans stay short and a lost executor costs part of one pass. The aggregate
+        Each pass is stored, so plans stay short and a lost executor costs part of one pass. An aggregate
         is taken while the pass is written, not by another scan. Rows for which ``retire`` is true are part of the
         result but of no further pass, so they are written only once.
         """
         earlier: list[str] = []
         while True:
-            seen = Observation()
-            path, state = self._write(step(state).observe(seen, until.alias("done")))
+            seen, state = Observation(), step(state)
+            path, state = self._write(state if callable(until) else state.observe(seen, until.alias("done")))
             if retire is None and earlier:
                 self.folder.remove(earlier.pop())
-            if seen.get["done"]:
+            if until(state) if callable(until) else seen.get["done"]:
                 break
             earlier.append(path)
             state = state if retire is None else state.where(~retire)
