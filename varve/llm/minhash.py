@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.batches import bytes_of, cut_bytes, lists, offsets, run_sums, struct, vectorised, whole_text, with_fields
@@ -124,7 +124,8 @@ class _Search:
         self._method, self._store = method, workspace.store
         self._sketches = distinct.select("id", "sketch")
 
-        banded = distinct.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
+        weight = F.least(F.col("n_shingles") + _MEMBER_SHINGLES, F.lit(method.block_shingles))
+        banded = distinct.select("id", weight.alias("weight"), F.explode("buckets").alias("bucket"))
         sizes = banded.groupBy("bucket").agg(F.min("id").alias("smallest"), F.count("*").alias("count"))
         shared = self._store(sizes.where(F.col("count") > 1))
         self._members = self._store(salted_join(banded, shared, ["bucket"], shared, "inner"))
@@ -138,48 +139,50 @@ class _Search:
 
     def components(self) -> DataFrame:
         """The ``root`` of every linked ``node`` other than the roots themselves."""
-        stars = self._members.select(F.col("smallest").alias("bucket"), "id", "n_shingles").distinct()
-        stars = stars.withColumns({"group": F.col("id"), "probes": F.col("id") == F.col("bucket")})
-        roots = connected_components(self._links(stars))
-
-        further = self._links(self._undecided(roots))
+        roots = connected_components(self._star_links())
+        further = self._further_links(roots)
         if further.isEmpty():
             return roots
         return connected_components(further.union(roots.select("node", "root")))
 
-    def _undecided(self, roots: DataFrame) -> DataFrame:
-        """The members of buckets that span several groups. A bucket of two has no pair left to compare."""
+    def _star_links(self) -> DataFrame:
+        """Each bucket's smallest id probes its members. The buckets that one id leads are taken together."""
+        members = self._store(self._members.select(F.col("smallest").alias("bucket"), "id", "weight").distinct())
+        probes = F.col("id") == F.col("bucket")
+        buckets = members.groupBy("bucket").agg(
+            F.sum(F.when(probes, F.col("weight"))).alias("probing"),
+            F.sum(F.when(~probes, F.col("weight"))).alias("resting"),
+            F.count("*").alias("count"),
+        )
+        return self._links(members.withColumn("group", F.col("id")), buckets, probes)
+
+    def _further_links(self, roots: DataFrame) -> DataFrame:
+        """In a bucket that spans several groups, all but the largest probe. A bucket of two has no pair left."""
         members = self._store(
             self._members.where(F.col("count") > 2)
             .join(roots, F.col("id") == F.col("node"), "left")
-            .select("bucket", "id", "n_shingles", F.coalesce("root", "id").alias("group"))
-        )
-        largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-        divided = self._store(
-            members.groupBy("bucket", "group")
-            .count()
-            .groupBy("bucket")
-            .agg(largest, F.sum("count").alias("count"), F.count("*").alias("groups"))
-            .where(F.col("groups") > 1)
+            .select("bucket", "id", "weight", F.coalesce("root", "id").alias("group"))
         )
-        members = salted_join(members, divided.select("bucket", "largest"), ["bucket"], divided, "inner")
-        return members.withColumn("probes", F.col("group") != F.col("largest")).drop("largest")
-
-    def _links(self, members: DataFrame) -> DataFrame:
-        """Links between groups, from comparing each member that ``probes`` with all others of its ``bucket``."""
-        method, members = self._method, self._store(members)
-        weight = (F.col("n_shingles") + _MEMBER_SHINGLES) / method.block_shingles
-        probes = F.col("probes")
-        blocks = self._store(
-            members.groupBy("bucket").agg(
-                F.ceil(F.sum(F.when(probes, F.least(weight, F.lit(1))))).alias("probing"),
-                F.ceil(F.sum(F.when(~probes, F.least(weight, F.lit(1))))).alias("resting"),
-                F.count("*").alias("count"),
-            )
+        groups = members.groupBy("bucket", "group").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+        largest = F.max(F.struct("count", "group", "weight"))
+        buckets = groups.groupBy("bucket").agg(
+            largest["group"].alias("largest"),
+            (F.sum("weight") - largest["weight"]).alias("probing"),
+            largest["weight"].alias("resting"),
+            F.sum("count").alias("count"),
         )
-        probing, resting, spread = F.col("probing"), F.coalesce("resting", F.lit(0)), F.xxhash64("id")
+        return self._links(members, buckets.where(F.col("probing") > 0), F.col("group") != F.col("largest"))
+
+    def _links(self, members: DataFrame, buckets: DataFrame, probes: Column) -> DataFrame:
+        """Links between groups, from comparing each member that ``probes`` with all others of its ``bucket``.
+
+        Only the ``buckets`` listed are searched. They have their ``count`` of members, and the weights of the
+        ``probing`` and of the ``resting`` ones.
+        """
+        method, buckets, spread = self._method, self._store(buckets), F.xxhash64("id")
+        probing, resting = (F.ceil(F.col(side) / method.block_shingles) for side in ("probing", "resting"))
         dealt = deal_to_tiles(
-            salted_join(members, blocks, ["bucket"], blocks),
+            salted_join(members, buckets, ["bucket"], buckets, "inner"),
             block=F.when(probes, F.pmod(spread, probing)).otherwise(probing + F.pmod(spread, resting)),
             partners=F.when(probes, probing + resting).otherwise(probing),
         )
