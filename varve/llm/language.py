@@ -27,7 +27,8 @@ from varve.llm.words import scramble
 UNDETERMINED = "und"
 
 _GRAM_LETTERS, _LETTER_BITS = 3, 21
-_GRAMS_AT_ONCE = 512
+# Few enough that their unpacked vectors stay in the processor's cache.
+_GRAMS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
