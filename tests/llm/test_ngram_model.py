@@ -4,13 +4,15 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose
 from tests.support import assert_matches_sql
 from varve.llm import queries
-from varve.llm.ngram_model import Smoothing, score_documents
+from varve.llm.ngram_model import Smoothing, _Block, _to_blocks, score_documents
 from varve.llm.statements import UNIGRAM_SCORES
 
 START, END = " start", " end"
@@ -49,6 +51,15 @@ def test_the_automaton_agrees_with_the_formula_on_odd_and_long_texts(spark, orde
     assert by_id(result, "score") == pytest.approx([model.score(text) for text in texts])
 
 
+def test_hashes_that_differ_only_in_their_low_bits_are_numbered_as_they_are_tallied():
+    rows = pa.record_batch({"doc_id": [0], "trains": [True], "text": ["a b c d e f"]})
+    block = _Block(next(_to_blocks([rows])), 0)
+    block.words = np.array([6, 2, 6, 4, 2, 2**63, 0, 6], np.uint64)
+    (keys, counts), (ranks, ends) = block.tally(1), block.number(1)
+    assert counts.tolist() == [1, 2, 1, 3, 1]
+    assert (keys[ranks] * 2).tolist() == block.words.tolist() and ranks[ends].tolist() == [0, 1, 2, 3, 4]
+
+
 def test_every_history_has_a_distribution():
     model = PlainModel(["a b a c", "b a", None], 3)
     for history in [(), (START,), ("a",), ("b", "a"), ("c", "b"), ("new", "a")]:

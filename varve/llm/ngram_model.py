@@ -11,7 +11,7 @@ The model keeps every n-gram and grows with the corpus, so it is never in one pl
    hashes. A shard adds the counts up and sends the totals back. However frequent an n-gram is, a block sends it once.
 3. From those totals a block builds the part of the automaton that its texts can reach, and traverses it.
 
-Words and n-grams are known by 64-bit fingerprints.
+Words and n-grams are known by 63-bit fingerprints.
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import map_batches, offsets, owners, places, run_sums, slices, whole_text
-from varve.llm.words import Words, extend, fingerprints, scramble
+from varve.llm.batches import map_batches, offsets, owners, run_sums, slices, whole_text
+from varve.llm.words import Words, fingerprints, scramble
 from varve.runtime.workspace import Workspace
 
 _BLOCK_BYTES = 2**22
 _SHARD_TOKENS = 2**21
-_LANE_TOKENS = 128
+_LANE_TOKENS = 125
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _START, _END = 0, 1
 _ROOT = 0
 
@@ -102,7 +103,7 @@ def score_documents(docs: DataFrame, trains: Column, order: int = 3, smoothing:
             "n_known": run_sums(automaton.is_known & is_token, block.lengths),
             "train_tokens": np.full(len(block.lengths), train_tokens),
             "base_score": run_sums(automaton.root_weights * is_token, block.lengths),
-            "score": run_sums(automaton.read(block.words) * is_token, block.lengths),
+            "score": run_sums(automaton.read() * is_token, block.lengths),
         }
         return pa.table(scores)
 
@@ -120,18 +121,15 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number in enumerate(batch["block"].to_pylist()):
-                block = _Block(batch, row)
-                ends, keys = block.grams(length)
-                keys, found = np.unique(keys, return_inverse=True)
-                counts = np.bincount(found[np.repeat(block.trains, block.lengths)[ends]], minlength=len(keys))
-                asked, firsts = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_index=True)
-                if len(asked):
-                    yield pa.record_batch({
-                        "block": np.full(len(asked), number),
-                        "shard": asked.astype(np.int64),
-                        "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, firsts[1:])],
-                        "counts": [_pack(part) for part in np.split(counts, firsts[1:])],
-                    })
+                keys, counts = _Block(batch, row).tally(length)
+                shard = keys // np.uint64(2**63 // shards + 1)
+                firsts = np.flatnonzero(_is_new(shard))
+                yield pa.record_batch({
+                    "block": np.full(len(firsts), number),
+                    "shard": shard[firsts].astype(np.int64),
+                    "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, firsts[1:])],
+                    "counts": [_pack(part) for part in np.split(counts, firsts[1:])],
+                })
 
     def answer(requests: pa.Table) -> pa.Table:
         keys = [np.cumsum(_unpack(part, np.uint64)) for part in requests["keys"].to_pylist()]
@@ -182,13 +180,34 @@ class _Block:
         self.codes = _unpack(stored["codes"][row].as_py(), np.int32)
         self.words = _unpack(stored["vocabulary"][row].as_py(), np.uint64)[self.codes]
 
-    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each run of ``length`` tokens within a text ends, and its hash."""
-        ends = np.flatnonzero(places(self.lengths) >= length - 1)
-        keys = np.zeros(len(ends), np.uint64)
-        for back in reversed(range(length)):
-            keys = extend(keys, self.words[ends - back])
-        return ends, keys
+    def tally(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the distinct n-grams of ``length`` tokens, and their counts in the training texts."""
+        flagged = np.sort(self._hashes(length) << 1 | np.repeat(self.trains, self.lengths))
+        keys = flagged >> 1
+        firsts = np.flatnonzero(_is_new(keys))
+        return keys[firsts], np.add.reduceat(flagged.view(np.int64) & 1, firsts)
+
+    def number(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rank in `tally` of the n-gram that ends at each token, and one place where each distinct one ends."""
+        keys, bits = self._hashes(length), len(self.words).bit_length()
+        # Sorting values is several times as fast as sorting indices, so each place rides in its hash's low bits.
+        order = (np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)) & 2**bits - 1).view(np.int64)
+        keys = keys[order]
+        if (keys[1:] < keys[:-1]).any():
+            by_low_bits = keys.argsort(kind="stable")
+            keys, order = keys[by_low_bits], order[by_low_bits]
+        is_new, ranks = _is_new(keys), np.empty(len(keys), np.int32)
+        ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        return ranks, order[is_new]
+
+    def _hashes(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` tokens that end at each token, or of as many as its text has up to there."""
+        keys, starts = self.words, offsets(self.lengths)[:-1]
+        for _ in range(1, length):
+            keys = np.roll(keys, 1) * _HASH_BASE
+            keys[starts] = 0
+            keys += self.words
+        return keys >> 1
 
 
 class _Automaton:
@@ -196,76 +215,80 @@ class _Automaton:
 
     The empty history and the block's distinct n-grams, short ones first, are numbered alike. An n-gram that was seen
     in training is an arc, from the state of its history, and unless it has the full order also the state it leads to.
+    A state's history is always the last tokens read, so its arc over the next one is found by its depth, unhashed.
     """
 
     def __init__(self, block: _Block, order: int, counts: np.ndarray, smoothing: Smoothing, mass: float):
         counts = np.concatenate([[0], counts])
-        backoff = smoothing.backoff(counts)
         chance = (counts + smoothing.added) / mass
-        self._keys = np.zeros(len(counts), np.uint64)
-        self._failure = np.zeros(len(counts), np.int32)
-
-        stop, ending_at = 1, np.zeros(len(block.words), np.int32)
-        for length in range(1, order + 1):
-            ends, keys = block.grams(length)
-            keys, found = np.unique(keys, return_inverse=True)
-            first, stop = stop, stop + len(keys)
-            example = np.zeros(len(keys), np.int64)
-            example[found] = ends
-            history, shorter = ending_at[example - 1], ending_at[example]
-            self._keys[first:stop], self._failure[first:stop], ending_at[ends] = keys, shorter, first + found
-            if length == 1:
-                self.is_known, self.root_weights = counts[ending_at] > 0, np.log10(chance[:stop])[ending_at]
-            else:
-                frequency = counts[first:stop] / np.maximum(counts[history], 1)
-                chance[first:stop] = (1 - backoff[history]) * frequency + backoff[history] * chance[shorter]
-
-        seen = np.flatnonzero(counts)
-        self._order = order
-        self._arcs = pd.Index(self._keys[seen])
-        self._arc_weights = np.log10(chance[seen])
-        self._targets = np.where(seen < first, seen, self._failure[seen])
         # At the root there is nowhere to fail to: the word is read as the unknown word.
-        backoff[_ROOT] = smoothing.added / mass
-        self._failure_weights = np.log10(backoff)
-
-    def read(self, words: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word after those before it.
-
-        The words are read in many lanes at once. A state depends on the last ``order - 1`` words only, so a lane
+        backoff = np.full(len(counts), smoothing.added / mass)
+        self._depths = np.zeros(len(counts), np.int16)
+        self._failure = np.zeros(len(counts), np.int64)
+        self._ending_at = np.zeros((order, len(block.words)), np.int64)
+
+        first, stop = 0, 1
+        for depth in range(order):
+            ranks, ends = block.number(depth + 1)
+            histories, first, stop = slice(first, stop), stop, stop + len(ends)
+            self._depths[first:stop], self._ending_at[depth] = depth + 1, first + ranks
+            if depth:
+                history, shorter = self._ending_at[depth - 1, ends - 1], self._ending_at[depth - 1, ends]
+                backoff[histories] = smoothing.backoff(counts[histories])
+                lent, frequency = backoff[history], counts[first:stop] / np.maximum(counts[history], 1)
+                chance[first:stop] = (1 - lent) * frequency + lent * chance[shorter]
+                self._failure[first:stop] = shorter
+        # No arc leads from one text into the next.
+        self._ending_at[1:, offsets(block.lengths)[:-1]] = _ROOT
+
+        self._is_arc = counts > 0
+        self._arc_weights, self._failure_weights = np.log10(chance), np.log10(backoff[:first])
+        self._targets = np.concatenate([np.arange(first), self._failure[first:]])
+        self.is_known, self.root_weights = self._is_arc[self._ending_at[0]], self._arc_weights[self._ending_at[0]]
+
+    def read(self) -> np.ndarray:
+        """The log10 probability of each of the block's tokens after those before it.
+
+        The tokens are read in many lanes at once. A state depends on the last ``order - 1`` tokens only, so a lane
         starts that much early and is then in the state that one long pass would have reached.
         """
-        weights = np.zeros(len(words))
-        starts = np.arange(0, len(words), _LANE_TOKENS)
+        order, n_tokens = self._ending_at.shape
+        weights, starts = np.zeros(n_tokens), np.arange(0, n_tokens, _LANE_TOKENS)
         states = np.full(len(starts), _ROOT)
-        for step in range(1 - self._order, _LANE_TOKENS):
-            at = (starts + step).clip(0)
-            at = at[at < len(words)]
-            gained = self._advance(states[: len(at)], words[at])
+        for step in range(1 - order, min(_LANE_TOKENS, n_tokens)):
+            lanes = slice(*starts.searchsorted([-step, n_tokens - step]))
+            gained = self._advance(states[lanes], starts[lanes] + step)
             if step >= 0:
-                weights[at] = gained
+                weights[step::_LANE_TOKENS] = gained
         return weights
 
-    def _advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Move each of ``states`` over its word, along failure arcs until one has an arc for it."""
-        weights, waiting = np.zeros(len(words)), np.arange(len(words))
+    def _advance(self, states: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Move each of ``states`` over the token ``at`` its place, along failure arcs until one has an arc for it."""
+        weights, waiting = np.zeros(len(at)), np.arange(len(at))
         while len(waiting):
-            arcs = self._arcs.get_indexer(extend(self._keys[states[waiting]], words[waiting]))
-            moving, arcs, waiting = waiting[arcs >= 0], arcs[arcs >= 0], waiting[arcs < 0]
-            weights[moving] += self._arc_weights[arcs]
-            states[moving] = self._targets[arcs]
-            failed = states[waiting]
-            weights[waiting] += self._failure_weights[failed]
-            states[waiting] = self._failure[failed]
-            waiting = waiting[failed != _ROOT]
+            current = states[waiting]
+            arcs = self._ending_at[self._depths[current], at[waiting]]
+            moves = self._is_arc[arcs]
+            weights[waiting] += np.where(moves, self._arc_weights[arcs], self._failure_weights[current])
+            states[waiting] = np.where(moves, self._targets[arcs], self._failure[current])
+            waiting = waiting[~moves & (current != _ROOT)]
         return weights
 
 
+def _is_new(ordered: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], ordered[1:] != ordered[:-1]])
+
+
 def _pack(values: np.ndarray) -> bytes:
-    """Integers compressed byte plane by byte plane, so that their leading zeros cost nothing."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    """Integers from 0 up, compressed byte plane by byte plane without the planes that are zero throughout."""
+    width = max(math.ceil(int(values.max()).bit_length() / 8), 1)
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T[:width]
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).data, 1)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), kind)
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros(planes.shape[1], kind)
+    for place, plane in enumerate(planes):
+        values.view(np.uint8)[place :: values.itemsize] = plane
+    return values
