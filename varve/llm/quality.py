@@ -2,7 +2,7 @@
 
 Lines are normalised and hashed, and the distinct documents that hold each are counted per host. A line above the
 limits is removed, and a document that is left with too little is rejected. Only hashes and counts are shuffled to
-decide this; texts move only if the caller asks for them, and then once.
+decide this; texts move only if the caller asks for them, and then at most once.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from varve.llm.batches import (
     whole_text,
     with_fields,
 )
+from varve.llm.sieve import may_be_among
 from varve.llm.words import Windows, Words, extend, fingerprints, scramble
 from varve.operators.skew import salted_join
 from varve.runtime.workspace import Workspace
@@ -69,46 +70,68 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     by their texts: exact copies and repeated rows count once, get the same verdict, and are left to de-duplication.
     Rows with a null ``host`` form one host. A null text has no words and fails; its ``clean_text`` is empty.
     """
+    verdicts, name = _verdicts(docs, rules, host), private_name()
+    verdict = F.col(name)
+    added = {field: verdict[field] for field in verdicts.drop("row", "places").columns}
+    joined = _with_verdict(docs, host, verdicts, name)
+    return joined.withColumns(added | {"clean_text": _text_without(verdict["places"])}).drop(name)
+
+
+def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
+    """The documents that pass, with their own columns and the boilerplate taken out of their ``text``.
+
+    Few texts are shuffled for this but those that go or lose a line.
+    """
+    verdicts, name = _verdicts(docs, rules, host).select("row", "places", "kept"), private_name()
+    affected = Workspace(docs.sparkSession).store(verdicts.where(~F.col("kept") | (F.size("places") > 0)))
+    concerned, verdict = may_be_among(_identity(host), affected.select("row")), F.col(name)
+    cleaned = (
+        _with_verdict(docs.where(concerned), host, affected, name)
+        .where(verdict.isNull() | verdict["kept"])
+        .withColumn("text", _text_without(F.coalesce(verdict["places"], F.array())))
+    )
+    return docs.where(~concerned).withColumn("text", whole_text()).union(cleaned.drop(name))
+
+
+def _identity(host: str) -> Column:
+    """All that a row's verdict depends on, with its id to spread copies over the tasks."""
+    return F.struct("doc_id", F.xxhash64(column(host)).alias("host"), F.xxhash64("text").alias("content"))
+
+
+def _with_verdict(docs: DataFrame, host: str, verdicts: DataFrame, name: str) -> DataFrame:
+    """Add each row's verdict, or null, as the struct ``name``. The join itself needs no text."""
+    key = private_name()
+    keyed = verdicts.select(F.col("row").alias(key), F.struct("*").dropFields("row").alias(name))
+    return docs.withColumn(key, _identity(host)).join(keyed, key, "left").drop(key)
+
+
+def _text_without(lines: Column) -> Column:
+    remaining = F.filter(F.split(whole_text(), "\n"), lambda _, place: ~F.array_contains(lines, place))
+    return F.array_join(remaining, "\n")
+
+
+def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
+    """The signals and verdict of each distinct ``row``, and the ``places`` of its boilerplate lines."""
     workspace = Workspace(docs.sparkSession)
-    identity = F.struct("doc_id", F.xxhash64(column(host)).alias("host"), F.xxhash64("text").alias("content"))
     measure = vectorised(docs.sparkSession, _measure, _MEASURES)
-    identified = docs.select(identity.alias("row"), "text")
+    identified = docs.select(_identity(host).alias("row"), "text")
     measured = workspace.store(with_fields(identified, measure(whole_text())).drop("text"))
 
     n_words, removed = F.col("n_words"), F.coalesce("removed", F.array())
     lost = F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, line: total + line["words"])
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     depleted = (n_words - lost < rules.min_words) | (100 * lost > rules.max_removed_percent * n_words)
-    verdict = {
-        **{name: F.col(name) for name in SIGNALS},
-        "base_failed": failed,
-        "kept": ~failed & ~depleted,
-        "n_boilerplate_lines": F.size(removed).cast("bigint"),
-        "n_boilerplate_words": lost,
-    }
-    names = {name: private_name() for name in ("row", "places", *verdict)}
-    verdicts = (
-        measured.drop("lines")
-        .distinct()
-        .join(_boilerplate(measured, rules, workspace), "row", "left")
-        .select("row", removed["place"], *verdict.values())
-        .toDF(*names.values())
+    judged = measured.drop("lines").distinct().join(_boilerplate(measured, rules, workspace), "row", "left")
+    return judged.select(
+        "row",
+        removed["place"].alias("places"),
+        *SIGNALS,
+        failed.alias("base_failed"),
+        (~failed & ~depleted).alias("kept"),
+        F.size(removed).cast("bigint").alias("n_boilerplate_lines"),
+        lost.alias("n_boilerplate_words"),
     )
 
-    lines = F.split(whole_text(), "\n")
-    remaining = F.filter(lines, lambda _, place: ~F.array_contains(names["places"], place))
-    added = {name: F.col(names[name]) for name in verdict} | {"clean_text": F.array_join(remaining, "\n")}
-    joined = docs.withColumn(names["row"], identity).join(verdicts, names["row"])
-    return joined.withColumns(added).drop(*names.values())
-
-
-def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
-    """The documents that pass, with their own columns and the boilerplate taken out of their ``text``."""
-    others = F.struct("*").withField("text", F.lit("")).alias("document")
-    judged = apply_quality_rules(docs.select(others, "doc_id", "text", column(host).alias("host")), rules, "host")
-    cleaned = F.col("document").withField("text", F.col("clean_text"))
-    return judged.where("kept").select(cleaned.alias("document")).select("document.*")
-
 
 def _boilerplate(measured: DataFrame, rules: QualityRules, workspace: Workspace) -> DataFrame:
     """The lines to be ``removed`` from each ``row`` that has any."""
