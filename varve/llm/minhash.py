@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.batches import bytes_of, cut_bytes, lists, offsets, run_sums, struct, vectorised, whole_text, with_fields
+from varve.llm.sieve import may_be_among
 from varve.llm.tiles import Tiles, deal_to_tiles, map_tiles
 from varve.llm.words import Windows, Words, extend, scramble
 from varve.operators.graphs import connected_components
@@ -128,12 +129,14 @@ class _Search:
         banded = distinct.select("id", weight.alias("weight"), F.explode("buckets").alias("bucket"))
         sizes = banded.groupBy("bucket").agg(F.min("id").alias("smallest"), F.count("*").alias("count"))
         shared = self._store(sizes.where(F.col("count") > 1))
+        banded = banded.where(may_be_among(F.col("bucket"), shared.select("bucket")))
         self._members = self._store(salted_join(banded, shared, ["bucket"], shared, "inner"))
 
         def shingle(batch: pa.Array) -> pa.Array:
             return pa.array([one.tobytes() for one in _shingle_sets(batch, method.words)], pa.binary())
 
-        candidates = texts.join(self._members.select("id").distinct(), "id", "semi")
+        ids = self._members.select("id")
+        candidates = texts.where(may_be_among(F.col("id"), ids)).join(ids.distinct(), "id", "semi")
         shingles = vectorised(texts.sparkSession, shingle, "binary")("text")
         self._sets = self._store(candidates.select("id", shingles.alias("shingles")))
 
