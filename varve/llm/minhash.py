@@ -113,9 +113,16 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The document with the smallest id of each group, unchanged. Of rows equal in id and text, one stays."""
-    dropped = near_duplicates(docs, method).where(~F.col("kept"))
-    return docs.join(dropped, "doc_id", "anti").dropDuplicates(["doc_id", "text"]).select(docs["*"])
+    """The document with the smallest id of each group, unchanged. Of rows equal in id and text, one stays.
+
+    Few texts are shuffled for this but those that go or share their id.
+    """
+    tallies = F.bool_and("kept").alias("kept"), F.count("*").alias("count")
+    per_id = near_duplicates(docs, method).groupBy("doc_id").agg(*tallies)
+    affected = Workspace(docs.sparkSession).store(per_id.where(~F.col("kept") | (F.col("count") > 1)))
+    concerned = may_be_among(F.col("doc_id"), affected.select("doc_id"))
+    staying = docs.where(concerned).join(affected.where(~F.col("kept")), "doc_id", "anti")
+    return docs.where(~concerned).union(staying.dropDuplicates(["doc_id", "text"]).select(docs["*"]))
 
 
 class _Search:
