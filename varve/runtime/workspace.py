@@ -20,6 +20,8 @@ from varve.runtime.storage import Storage, as_literal_glob
 
 # Nothing reads the shuffle files behind a stored table again, so they need not wait for garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch on its way to Python is held twice outside the executor's heap, and once more by the worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -104,7 +106,7 @@ class Workspace:
 
     @cached_property
     def _storing_session(self) -> SparkSession:
-        return with_settings(self.spark, _FREE_SHUFFLES)
+        return with_settings(self.spark, _FREE_SHUFFLES | _SMALL_BATCHES)
 
     def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
         path = self.path(f"table-{next(self._numbers)}")
