@@ -143,7 +143,8 @@ class _Search:
             return pa.array([one.tobytes() for one in _shingle_sets(batch, method.words)], pa.binary())
 
         ids = self._members.select("id")
-        candidates = texts.where(may_be_among(F.col("id"), ids)).join(ids.distinct(), "id", "semi")
+        # Hashing the ids spares sorting the texts. A broadcast would give each task two Python workers, which then stay.
+        candidates = texts.where(may_be_among(F.col("id"), ids)).join(ids.distinct().hint("shuffle_hash"), "id", "semi")
         shingles = vectorised(texts.sparkSession, shingle, "binary")("text")
         self._sets = self._store(candidates.select("id", shingles.alias("shingles")))
 
