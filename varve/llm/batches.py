@@ -39,7 +39,9 @@ def vectorised(
 
     def run(values: pa.Array) -> pa.Array:
         answers = pa.concat_arrays([kernel(values[part]) for part in slices(values, size, rows)])
-        pa.default_memory_pool().release_unused()
+        # Workers outlive their tasks. What NumPy has freed is held by the system's allocator, not by Arrow's.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         return answers
 
     run.__name__ = kernel.__name__
