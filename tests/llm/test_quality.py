@@ -31,10 +31,30 @@ def test_lines_go_only_where_their_host_repeats_them(spark):
     assert by_id(result, "n_boilerplate_lines") == [2] + [1] * 11 + [0] * 5
 
 
-def test_a_large_host_may_repeat_a_line_in_a_small_share_of_its_documents(spark):
-    texts = [f"{prose(seed, 30)}\n{NOTICE if seed < 8 else ''}" for seed in range(40)]
+def test_a_large_host_may_repeat_only_a_short_line_in_a_small_share_of_its_documents(spark):
+    clean = [f"{prose(seed, 30)}\n{'And so it was.' if seed < 8 else ''}" for seed in range(40)]
+    endings = [f"\n{NOTICE}"] * 8 + ["\nSign up for our letter"] * 8 + ["\nRead more"] * 9 + [""] * 15
+    texts = [text + ending for text, ending in zip(clean, endings, strict=True)]
     result = apply_quality_rules(documents(spark, texts), QualityRules(max_line_share=0.2))
-    assert by_id(result, "clean_text") == texts
+    assert by_id(result, "clean_text") == clean
+
+
+def test_a_long_line_has_the_same_limit_in_a_small_and_in_a_hot_host(spark):
+    bodies = [*(prose(seed, 30) for seed in range(5)), "hardly anything"]
+    planted, others = [f"{body}\n{NOTICE}" for body in bodies], [prose(seed, 12) for seed in range(10, 4010)]
+    docs = documents(spark, planted * 2 + others, ["small"] * 6 + ["hot"] * 4006)
+    verdicts = [(row.clean_text, row.kept) for row in sorted(apply_quality_rules(docs).collect())]
+
+    assert verdicts[:6] == verdicts[6:12] == list(zip(bodies, [True] * 5 + [False]))
+    assert verdicts[12:] == [(text, True) for text in others]
+
+
+def test_near_copies_keep_their_common_lines_but_lose_their_hosts_boilerplate(spark):
+    lines = [prose(seed, 20) for seed in range(100, 110)]
+    copies = ["\n".join([*lines[: n % 10], f"{lines[n % 10]} {prose(n, 2)}", *lines[n % 10 + 1 :]]) for n in range(30)]
+    clean = [*copies, *(prose(seed, 30) for seed in range(200, 205))]
+    result = keep_good_documents(documents(spark, [f"{text}\n{NOTICE}" for text in clean]))
+    assert by_id(result, "text") == clean
 
 
 def test_depleted_documents_go_and_exact_copies_are_left_to_deduplication(spark):

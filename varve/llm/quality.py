@@ -1,8 +1,9 @@
 """Quality rules: signals within a document, and boilerplate lines found by their frequency across documents.
 
 Lines are normalised and hashed, and the distinct documents that hold each are counted per host. A line above the
-limits is removed, and a document that is left with too little is rejected. Only hashes and counts are shuffled to
-decide this; texts move only if the caller asks for them, and then at most once.
+limits is counted again with each group of near copies as one document. If it is still above them it is removed, and
+a document that is left with too little is rejected. Counting shuffles only hashes; the search for near copies moves
+the texts of its candidates.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from varve.llm.batches import (
     whole_text,
     with_fields,
 )
+from varve.llm.minhash import near_duplicates
 from varve.llm.sieve import may_be_among
 from varve.llm.words import Windows, Words, extend, fingerprints, scramble
 from varve.operators.skew import salted_join
@@ -44,9 +46,10 @@ _MEASURES = ", ".join(f"{name} bigint" for name in SIGNALS) + ", lines array<str
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A line is boilerplate if more than ``max_line_documents`` of its host's documents hold it, and these are
-    more than ``max_line_share`` of them. A document needs ``min_words``, before and after its boilerplate goes; at
-    most ``max_repeat_percent`` of its words may repeat, and at most ``max_removed_percent`` be boilerplate.
+    """A line is boilerplate if more than ``max_line_documents`` of its host's documents hold it, however many the
+    host has. Lines of up to ``short_line_words`` also coincide by chance, so they must moreover be in more than
+    ``max_line_share`` of them. A document needs ``min_words``, before and after its boilerplate goes; at most
+    ``max_repeat_percent`` of its words may repeat, and at most ``max_removed_percent`` be boilerplate.
     """
 
     max_line_documents: int = 5
@@ -54,6 +57,7 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_removed_percent: int = 80
+    short_line_words: int = 4
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -68,6 +72,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
 
     Lines are compared without case, punctuation and spacing, and with all numbers alike. Documents are told apart
     by their texts: exact copies and repeated rows count once, get the same verdict, and are left to de-duplication.
+    Near copies count once too, so they keep the lines that they share only with each other.
     Rows with a null ``host`` form one host. A null text has no words and fails; its ``clean_text`` is empty.
     """
     verdicts, name = _verdicts(docs, rules, host), private_name()
@@ -121,7 +126,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     lost = F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, line: total + line["words"])
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     depleted = (n_words - lost < rules.min_words) | (100 * lost > rules.max_removed_percent * n_words)
-    judged = measured.drop("lines").distinct().join(_boilerplate(measured, rules, workspace), "row", "left")
+    boilerplate = _boilerplate(identified, measured, rules, workspace)
+    judged = measured.drop("lines").distinct().join(boilerplate, "row", "left")
     return judged.select(
         "row",
         removed["place"].alias("places"),
@@ -133,24 +139,43 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     )
 
 
-def _boilerplate(measured: DataFrame, rules: QualityRules, workspace: Workspace) -> DataFrame:
+def _boilerplate(texts: DataFrame, measured: DataFrame, rules: QualityRules, workspace: Workspace) -> DataFrame:
     """The lines to be ``removed`` from each ``row`` that has any."""
-    lines = measured.select("row", "row.host", F.inline("lines"))
+    lines, key = measured.select("row", "row.host", F.inline("lines")), ["host", "line"]
     tallies = F.count_distinct("row.content").alias("documents"), F.count("*").alias("count")
     repeated = F.col("count") > rules.max_line_documents
-    per_line = workspace.store(lines.groupBy("host", "line").agg(*tallies).where(repeated))
+    short = (F.min("words") <= rules.short_line_words).alias("short")
+    per_line = workspace.store(lines.groupBy(*key).agg(*tallies, short).where(repeated))
     per_host = workspace.store(measured.groupBy("row.host").agg(*tallies).where(repeated))
 
-    limits = per_host.select("host", (F.col("documents") * rules.max_line_share).alias("limit"))
-    frequent = salted_join(per_line.where(F.col("documents") > rules.max_line_documents), limits, ["host"], per_host)
-    frequent = frequent.where(F.col("documents") > F.col("limit")).select("host", "line")
+    shares = per_host.select("host", (F.col("documents") * rules.max_line_share).alias("by_chance"))
+    limit = F.greatest(F.lit(rules.max_line_documents), F.when(F.col("short"), F.col("by_chance")))
+    frequent = salted_join(per_line.where(F.col("documents") > rules.max_line_documents), shares, ["host"], per_host)
+    frequent = frequent.where(F.col("documents") > limit).select(*key, limit.alias("limit"))
+    held = workspace.store(salted_join(lines, frequent, key, per_line, "inner"))
+
+    widespread = (
+        _with_copy_group(held, texts, workspace)
+        .groupBy(*key, "limit")
+        .agg(F.count_distinct("component_id").alias("groups"))
+        .where(F.col("groups") > F.col("limit"))
+    )
     return (
-        salted_join(lines, frequent, ["host", "line"], per_line, "inner")
+        salted_join(held, widespread.select(*key), key, per_line, "inner")
         .groupBy("row")
         .agg(F.collect_set(F.struct("place", "words")).alias("removed"))
     )
 
 
+def _with_copy_group(held: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add the ``component_id`` that a ``row`` shares with its near copies. Few other ``texts`` are searched."""
+    number = F.xxhash64("row")
+    holders = texts.where(may_be_among(F.col("row"), held.select("row"))).select(number.alias("doc_id"), "text")
+    # Storing them keeps the bitmap and the search from taking a Python worker each in one task.
+    groups = near_duplicates(workspace.store(holders)).select("doc_id", "component_id").distinct()
+    return held.join(groups, number == F.col("doc_id"))
+
+
 def _measure(texts: pa.Array) -> pa.Array:
     """The signals of each text, and the hash, place and words of each of its lines that has a word."""
     split = pc.split_pattern(texts, "\n")
