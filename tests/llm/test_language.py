@@ -60,6 +60,23 @@ def test_the_filter_drops_unknown_scripts_and_leaves_the_rest_unchanged(spark, p
     assert keep_known_languages(docs, prototypes).collect() == docs.where("doc_id = 0").collect()
 
 
+def test_the_filter_drops_other_languages_of_a_known_script(spark, frame, test_data):
+    # The sentences are made up for the test: Italian, mislabelled Dutch, Finnish and English.
+    added = frame(
+        "doc_id bigint, lang string, text string",
+        (-1, None, "Il tempo era bello e i bambini giocavano in giardino con i loro amici mentre la nonna cucinava."),
+        (-2, "de", "Het weer was mooi en de kinderen speelden met hun vrienden in de tuin terwijl oma kookte."),
+        (-3, None, "Sää oli kaunis ja lapset leikkivät puutarhassa ystäviensä kanssa, kun isoäiti valmisti illallista."),
+        (-4, None, TRAINING[0][1]),
+    )
+    known = queries.read_table(spark, str(test_data / "sf0.1")).select(added.columns)
+    kept = {row.doc_id for row in keep_known_languages(known.union(added), learn_prototypes(known)).collect()}
+    good = queries.read_table(spark, str(test_data / "sf0.1"), "labels").where("quality = 1").join(known, "doc_id")
+
+    assert {number for number in kept if number < 0} == {-4}
+    assert {row.doc_id for row in good.collect() if len(row.text.split()) >= 10} <= kept
+
+
 def test_a_tie_goes_to_the_first_language(spark, frame):
     twins = learn_prototypes(frame("lang string, text string", ("nn", "god dag"), ("nb", "god dag")))
     assert by_id(identify_language(documents(spark, ["god dag"]), twins), "lang_pred") == ["nb"]

@@ -18,17 +18,32 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.llm.batches import map_batches, owners, run_sums, slices, struct, vectorised, whole_text, with_fields
+from varve.llm.batches import (
+    map_batches,
+    owners,
+    private_name,
+    run_sums,
+    slices,
+    struct,
+    vectorised,
+    whole_text,
+    with_fields,
+)
+from varve.llm.sieve import may_be_among
 from varve.llm.words import scramble
+from varve.runtime.workspace import Workspace
 
 UNDETERMINED = "und"
 
 _GRAM_LETTERS, _LETTER_BITS = 3, 21
 # Few enough that their unpacked vectors stay in the processor's cache.
 _GRAMS_AT_ONCE = 64
+# Other languages of a script reach about 0.4 of the usual score, and a language's own untidy texts 0.5 or more.
+_SHARE_OF_USUAL = 0.45
+_FEWEST_EXAMPLES = 5
 
 
 @dataclass(frozen=True)
@@ -112,10 +127,42 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, prototypes: Prototypes, min_score: float | None = None) -> DataFrame:
-    """The documents, unchanged, that resemble a learnt language: by default, more than chance would."""
-    kept = F.col("score") > (prototypes.chance if min_score is None else min_score)
-    judged = identify_language(docs.select(F.struct("*").alias("document"), "text"), prototypes)
-    return judged.where(kept).select("document.*")
+    """The documents, unchanged, that resemble a learnt language with a score above ``min_score``.
+
+    Scores rise with length, so the default is a share of the median among the documents that ``lang`` labels with
+    the same language and that have as many letters, within a factor of two. Where these are too few, the next
+    shorter ones stand in. It is never less than chance, which is also what holds without labels.
+
+    Only scores are stored for this, and few texts are shuffled but those that go.
+    """
+    if min_score is not None:
+        judged = identify_language(docs.select(F.struct("*").alias("document"), "text"), prototypes)
+        return judged.where(F.col("score") > min_score).select("document.*")
+
+    workspace, key = Workspace(docs.sparkSession), private_name()
+    identity = F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
+    label = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    letters = F.length(F.regexp_replace(whole_text(), r"\P{L}+", ""))
+    band = F.floor(F.log2(F.greatest(letters, F.lit(1))))
+    described = docs.select(identity.alias(key), label.cast("string").alias("label"), band.alias("band"), "text")
+    judged = workspace.store(identify_language(described, prototypes).drop("text"))
+
+    compared = judged.join(F.broadcast(_thresholds(judged, prototypes.chance)), ["lang_pred", "band"])
+    rejected = workspace.store(compared.where(F.col("score") <= F.col("threshold")).select(key).distinct())
+    concerned = may_be_among(identity, rejected)
+    return docs.where(~concerned).union(docs.where(concerned).join(rejected, identity == F.col(key), "anti"))
+
+
+def _thresholds(judged: DataFrame, chance: float) -> DataFrame:
+    """The ``threshold`` of each predicted language and ``band`` of length. Rounding bounds the medians' memory."""
+    example = F.when(F.col("label") == F.col("lang_pred"), F.round("score", 3))
+    median = F.when(F.count(example) >= _FEWEST_EXAMPLES, F.median(example))
+    usual = F.last("median", ignorenulls=True).over(Window.partitionBy("lang_pred").orderBy("band"))
+    return (
+        judged.groupBy("lang_pred", "band")
+        .agg(median.alias("median"))
+        .select("lang_pred", "band", F.greatest(F.lit(chance), _SHARE_OF_USUAL * usual).alias("threshold"))
+    )
 
 
 def _check_size(languages: int, max_languages: int) -> None:
