@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.llm.bpe import ByteBpe
 from varve.llm.language import keep_known_languages, learn_prototypes
 from varve.llm.minhash import drop_near_duplicates
+from varve.llm.packing import cut_pieces, pack
 from varve.llm.pii import learn_span_classifier, redact
+from varve.llm.pretokens import tokenizer_file
 from varve.llm.quality import keep_good_documents
-from varve.llm.queries import packing_manifest, read_table
+from varve.llm.queries import BPE_FILE, read_table
 from varve.runtime.workspace import Workspace
 
 
@@ -39,8 +42,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and return the place of each of their pieces in sequences of 1,024 tokens."""
-    return packing_manifest(docs)
+    """Tokenise the documents, and return each of their pieces with its ``ids`` and place in a sequence of 1,024.
+
+    ``varve.llm.packing.assemble`` makes one row per sequence of this result, without the texts.
+    """
+    pieces = cut_pieces(docs, ByteBpe(tokenizer_file(BPE_FILE)))
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"))
 
 
 STAGES = [

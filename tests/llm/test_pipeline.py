@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_odd_tables import with_clashes
+from varve.llm.packing import assemble
 from varve.runtime.workspace import Workspace
 
 
@@ -30,6 +33,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, library_bpe):
     assert [piece.length for piece in sorted(pieces)] == [len(library_bpe.encode(text).ids) + 1 for text in expected]
 
 
+def test_the_packed_result_holds_every_token_in_its_place(spark, library_bpe):
+    texts = [prose(1, 900), prose(2, 40), prose(3, 15)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, texts), "unused")
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble(packed).collect()}
+
+    found = [[] for _ in texts]
+    for piece in sorted(packed.collect()):
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+    assert found == [[*library_bpe.encode(text).ids, 0] for text in texts]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
