@@ -76,6 +76,20 @@ def test_a_database_is_ingested_at_one_instant(spark, lake, monkeypatch):
     assert rows_of(read_as_of(lake.table("erp", "T")), "ID") == bag((7,))
 
 
+@pytest.mark.parametrize(("instant", "files"), [(["--one-instant"], 4), ([], 1)])
+def test_a_keyless_table_is_sliced_only_at_one_instant(spark, lake, instant, files):
+    url, ids = f"jdbc:derby:memory:{uuid.uuid4().hex}", [*range(100), 5, None]
+    insert = "INSERT INTO t VALUES " + ", ".join(f"(1, {'NULL' if n is None else n}, 'x')" for n in ids)
+    create = "CREATE TABLE t (company INT, id INT, remark CLOB)"
+    Connection(f"{url};create=true", dialect=DERBY).execute(spark, create, insert)
+    source = ["--url", url, "--dialect", "derby", "--max-slices", "4", *instant]
+
+    assert main(["ingest", "--lake-root", lake.root, "--database", "erp", *source]) == 0
+    copied = read_as_of(lake.table("erp", "T"))
+    assert rows_of(copied, "ID") == bag(*((n,) for n in ids))
+    assert len(copied.inputFiles()) == files
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

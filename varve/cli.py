@@ -152,8 +152,13 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Iterator[Source
     else:
         live = _connection(options)
         with frozen(spark, live) if options.one_instant else contextlib.nullcontext(live) as connection:
-            named = dict(options.split_column)
-            yield JdbcSource(connection, options.schema, split_columns=named, max_slices=options.max_slices)
+            yield JdbcSource(
+                connection,
+                options.schema,
+                split_columns=dict(options.split_column),
+                split_any_column=options.one_instant,
+                max_slices=options.max_slices,
+            )
 
 
 def _connection(options: argparse.Namespace) -> Connection:
