@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the last return the
 columns of the documents, with ``n_chars`` following the text. Every result is written as Parquet to the folder in
-``spark.checkpoint.dir`` and read back, so a lost executor costs part of one stage.
+``spark.checkpoint.dir`` and read back, so a lost executor costs part of one stage. It is removed once the next
+stage's result is written.
 """
 
 from __future__ import annotations
@@ -61,9 +62,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of the folder, and return the result of the last."""
-    workspace, docs = Workspace(spark), read_table(spark, sf_dir)
+    previous, docs = None, read_table(spark, sf_dir)
     for _, stage in STAGES:
+        workspace = Workspace(spark)
         docs = workspace.store(stage(spark, docs, sf_dir))
+        if previous:
+            previous.close()
+        previous = workspace
     return docs
 
 

@@ -1,12 +1,25 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_odd_tables import with_clashes
+from tests.support import files_under, local_path
 from varve.llm.packing import assemble
-from varve.runtime.workspace import Workspace
+from varve.runtime.workspace import Workspace, shared_folder
+
+
+def scratch_files(spark) -> set[Path]:
+    return set(local_path(shared_folder(spark)).rglob("*.parquet"))
+
+
+def columns_in(files: set[Path]) -> set[str]:
+    return {name for file in files for name in pq.read_schema(file).names}
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, library_bpe):
@@ -53,3 +66,24 @@ def test_most_of_a_corpus_is_packed_and_no_text_twice(spark, corpus, corpus_docu
     packed = {row.doc_id for row in corpus_pipeline.run(spark, corpus).collect()}
     texts = [doc["text"] for doc in corpus_documents if doc["doc_id"] in packed]
     assert 0.75 * len(corpus_documents) < len(texts) == len(set(texts))
+
+
+@pytest.mark.parametrize(("stage", "kept"), [(corpus_pipeline.filter_quality, 9), (corpus_pipeline.deduplicate, 8)])
+def test_a_filter_leaves_only_its_decisions_in_scratch_space(spark, stage, kept):
+    texts = [f"{prose(seed, 60)}\nFollow us for more" for seed in range(8)]
+    earlier = scratch_files(spark)
+    result = stage(spark, documents(spark, [*texts, f"also {texts[0]}"]), "unused")
+
+    assert not columns_in(scratch_files(spark) - earlier) & {"text", "lines", "line", "shingles", "sketch", "bucket"}
+    assert earlier <= scratch_files(spark)
+    assert sorted(row.doc_id for row in result.collect()) == list(range(kept))
+
+
+def test_a_run_leaves_no_copy_of_the_texts_and_spares_its_input(spark, tmp_path):
+    documents(spark, [prose(seed, 60) for seed in range(8)]).write.parquet(str(tmp_path / "documents.parquet"))
+    earlier, given = scratch_files(spark), files_under(str(tmp_path))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+
+    assert "text" not in columns_in(scratch_files(spark) - earlier)
+    assert earlier <= scratch_files(spark) and files_under(str(tmp_path)) == given
+    assert sorted(piece.doc_id for piece in packed.collect()) == list(range(8))

@@ -94,6 +94,26 @@ def test_the_cache_stays_bounded_and_keeps_what_is_used_most():
     assert computed == [b"rare", b"of", b"rare"]
 
 
+@pytest.fixture(scope="session")
+def metered_pool() -> pa.MemoryPool:
+    """A pool must outlive its buffers, also those that a failed test's traceback holds."""
+    return pa.proxy_memory_pool(pa.default_memory_pool())
+
+
+def test_a_full_cache_answers_in_little_working_memory(metered_pool):
+    words = [b"%d" % number for number in range(280_000)]
+    cache, usual_pool = PreTokenCache(lambda keys: keys), pa.default_memory_pool()
+    cache(pa.array(words[:250_000]))
+    pa.set_memory_pool(metered_pool)
+    try:
+        answers = cache(pa.array(words[:240_000:-1])).to_pylist()
+    finally:
+        pa.set_memory_pool(usual_pool)
+        del cache
+    assert answers == words[:240_000:-1]
+    assert metered_pool.max_memory() < 24 * 2**20
+
+
 @settings(max_examples=200, deadline=None)
 @given(TEXTS)
 def test_any_batch_gets_the_library_unigram_counts(unigram, library_count, texts):

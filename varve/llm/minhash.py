@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,14 +80,16 @@ class MinHash:
         return float(self.estimate(bits * (1 - unflipped) / 2 + 5 * math.sqrt(from_sampling + from_folding)))
 
 
-def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
+def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), workspace: Workspace | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest id that links lead to, and that document is the one kept. Shingles come from the
     whole ``text`` with A to Z in lower case; a text of fewer words than a shingle is one shingle. A document without
     words or text is linked with nothing and kept, and so is one without an id. Repeated rows get equal results.
+
+    The result is read from working tables in ``workspace``, by default a new one.
     """
-    workspace = Workspace(docs.sparkSession)
+    workspace = workspace or Workspace(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), whole_text().alias("text"))
 
     def sign(batch: pa.Array) -> pa.Array:
@@ -115,11 +118,13 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The document with the smallest id of each group, unchanged. Of rows equal in id and text, one stays.
 
-    Few texts are shuffled for this but those that go or share their id.
+    Few texts are shuffled for this but those that go or share their id. The search's working tables are removed as
+    soon as those ids are stored.
     """
     tallies = F.bool_and("kept").alias("kept"), F.count("*").alias("count")
-    per_id = near_duplicates(docs, method).groupBy("doc_id").agg(*tallies)
-    affected = Workspace(docs.sparkSession).store(per_id.where(~F.col("kept") | (F.col("count") > 1)))
+    with closing(Workspace(docs.sparkSession)) as scratch:
+        per_id = near_duplicates(docs, method, scratch).groupBy("doc_id").agg(*tallies)
+        affected = Workspace(docs.sparkSession).store(per_id.where(~F.col("kept") | (F.col("count") > 1)))
     concerned = may_be_among(F.col("doc_id"), affected.select("doc_id"))
     staying = docs.where(concerned).join(affected.where(~F.col("kept")), "doc_id", "anti")
     return docs.where(~concerned).union(staying.dropDuplicates(["doc_id", "text"]).select(docs["*"]))

@@ -35,6 +35,8 @@ from varve.runtime.workspace import Workspace
 SEQUENCE_TOKENS = 1024
 
 _ID = np.dtype("<u4")
+# Ids take up to four times the bytes of their text, and both the worker and the executor hold a batch of them.
+_TEXT_BATCH_BYTES = 2_000_000
 _PIECES = "array<struct<start:bigint,length:bigint,doc_tokens:bigint,ids:binary>>"
 _SLOT = "length bigint, first_rank bigint, end_rank bigint, repeats bigint, first_sequence bigint, first_offset bigint"
 
@@ -73,7 +75,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     Repeated pieces each get a place of their own.
     """
     spark = pieces.sparkSession
-    pieces = Workspace(spark).store(pieces)
+    pieces = Workspace(spark, _TEXT_BATCH_BYTES).store(pieces)
     fits = F.col("length").between(1, capacity)
     histogram = dict(pieces.groupBy(F.when(fits, F.col("length"))).count().collect())
     if None in histogram:

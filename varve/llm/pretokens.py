@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
 from varve.llm.batches import bytes_of, cut_bytes, lengths_of, offsets
@@ -36,16 +37,28 @@ class PreTokenCache:
 
     def __call__(self, pre_tokens: pa.Array) -> pa.Array:
         known = len(self._keys)
-        coded = pa.concat_arrays([self._keys, pre_tokens]).dictionary_encode()
-        keys, asked = coded.dictionary, coded.indices[known:]
+        keys, asked = self._coded(pre_tokens)
         answers = pa.concat_arrays([self._answers, self._compute(keys[known:])])
 
-        uses = np.bincount(asked.to_numpy(), minlength=len(keys)).astype(float)
+        uses = np.bincount(asked, minlength=len(keys)).astype(float)
         uses[:known] += 0.97 * self._uses
         kept = np.sort(np.argsort(-uses)[: self._capacity])
         self._keys, self._answers, self._uses = keys.take(kept), answers.take(kept), uses[kept]
         return answers.take(asked)
 
+    def _coded(self, pre_tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The known keys followed by the new ones, and each pre-token's place among them.
+
+        A hash table is many times the size of its keys, so the known ones only probe that of the batch.
+        """
+        coded = pre_tokens.dictionary_encode()
+        met = pc.index_in(self._keys, coded.dictionary).fill_null(-1).to_numpy()
+        place = np.full(len(coded.dictionary), -1, np.int32)
+        place[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self._keys) + np.arange(len(new))
+        return pa.concat_arrays([self._keys, coded.dictionary.take(new)]), place[coded.indices.to_numpy()]
+
 
 def cut_at(data: np.ndarray, begins: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pre-tokens that start where ``begins`` is true, and how many lie in each text between ``bounds``."""

@@ -8,6 +8,7 @@ the texts of its candidates.
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,7 +76,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     Near copies count once too, so they keep the lines that they share only with each other.
     Rows with a null ``host`` form one host. A null text has no words and fails; its ``clean_text`` is empty.
     """
-    verdicts, name = _verdicts(docs, rules, host), private_name()
+    verdicts, name = _verdicts(docs, rules, host, Workspace(docs.sparkSession)), private_name()
     verdict = F.col(name)
     added = {field: verdict[field] for field in verdicts.drop("row", "places").columns}
     joined = _with_verdict(docs, host, verdicts, name)
@@ -85,10 +86,13 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The documents that pass, with their own columns and the boilerplate taken out of their ``text``.
 
-    Few texts are shuffled for this but those that go or lose a line.
+    Few texts are shuffled for this but those that go or lose a line. The working tables are removed as soon as the
+    verdicts on those texts are stored.
     """
-    verdicts, name = _verdicts(docs, rules, host).select("row", "places", "kept"), private_name()
-    affected = Workspace(docs.sparkSession).store(verdicts.where(~F.col("kept") | (F.size("places") > 0)))
+    with closing(Workspace(docs.sparkSession)) as scratch:
+        verdicts = _verdicts(docs, rules, host, scratch).select("row", "places", "kept")
+        affected = Workspace(docs.sparkSession).store(verdicts.where(~F.col("kept") | (F.size("places") > 0)))
+    name = private_name()
     concerned, verdict = may_be_among(_identity(host), affected.select("row")), F.col(name)
     cleaned = (
         _with_verdict(docs.where(concerned), host, affected, name)
@@ -115,9 +119,8 @@ def _text_without(lines: Column) -> Column:
     return F.array_join(remaining, "\n")
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
+def _verdicts(docs: DataFrame, rules: QualityRules, host: str, workspace: Workspace) -> DataFrame:
     """The signals and verdict of each distinct ``row``, and the ``places`` of its boilerplate lines."""
-    workspace = Workspace(docs.sparkSession)
     measure = vectorised(docs.sparkSession, _measure, _MEASURES)
     identified = docs.select(_identity(host).alias("row"), "text")
     measured = workspace.store(with_fields(identified, measure(whole_text())).drop("text"))
@@ -172,7 +175,7 @@ def _with_copy_group(held: DataFrame, texts: DataFrame, workspace: Workspace) ->
     number = F.xxhash64("row")
     holders = texts.where(may_be_among(F.col("row"), held.select("row"))).select(number.alias("doc_id"), "text")
     # Storing them keeps the bitmap and the search from taking a Python worker each in one task.
-    groups = near_duplicates(workspace.store(holders)).select("doc_id", "component_id").distinct()
+    groups = near_duplicates(workspace.store(holders), workspace=workspace).select("doc_id", "component_id").distinct()
     return held.join(groups, number == F.col("doc_id"))
 
 
